@@ -59,7 +59,7 @@ def _norm(v):
             return None
         return round(v, 6)
     if isinstance(v, decimal.Decimal):
-        return round(float(v), 6)
+        return v
     if isinstance(v, dt.datetime):
         return v.replace(tzinfo=None)
     if hasattr(v, "item"):
