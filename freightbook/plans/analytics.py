@@ -497,4 +497,48 @@ def tracker_late_rows(spark, source_dir, days: int = 7) -> DataFrame:
     return late.select("row_no", "trip_id", "started_at", "prior_max")
 
 
+
+
+# --- added views ---------------------------------------------------------------
+
+
+def leg_share_by_business_line(spark, source_dir) -> DataFrame:
+    """Prorated freight per business line of the leg's truck and month, over billable shipments.
+
+    A leg whose truck has two valid assignments on the shipment date counts in
+    both lines, as the report lists it under both; legs without a line form
+    the NULL group.
+    """
+    t = tables_of(spark, source_dir)
+    lines = (
+        leg_business_line_of(t)
+        .filter(F.col("valid_from").isNotNull())
+        .select("leg_id", "business_line", "business_type_id")
+        .dropDuplicates(["leg_id", "business_type_id"])
+    )
+    s = _billable(t.shipment).filter(F.col("ts").isNotNull()).select(F.col("id").alias("_sid"), month_start("ts").alias("month"))
+    shares = leg_charges_of(t).filter(F.col("component_id") == 1)
+    shares = shares.join(s, shares["shipment_id"] == s["_sid"], "inner")
+    per_leg = shares.groupBy("leg_id", "month").agg(F.sum("share").cast("decimal(38,9)").alias("_share"))
+    rows = per_leg.join(lines, "leg_id", "left")
+    return rows.groupBy("month", "business_line").agg(
+        F.sum("_share").cast("decimal(38,9)").alias("freight_share"), F.countDistinct("leg_id").alias("legs")
+    )
+
+
+def invoice_coverage_by_customer(spark, source_dir) -> DataFrame:
+    """Per customer and month of billable shipments: billed amount, the part already invoiced, and its share."""
+    t = tables_of(spark, source_dir)
+    s = _billable(t.shipment).filter(F.col("ts").isNotNull())
+    inv = latest_invoice(t.installment, t.invoice_installment)
+    s = attach(s, inv, "receivable_id", "receivable_id", {"invoice_id": "invoice_id"})
+    out = s.groupBy("customer_id", month_start("ts").alias("month")).agg(
+        F.count(F.lit(1)).alias("shipments"),
+        _money_sum("amount_receivable").alias("amount"),
+        F.sum(F.when(F.col("invoice_id").isNotNull(), F.col("amount_receivable"))).cast(MONEY_SUM).alias("invoiced_amount"),
+    )
+    share = (F.coalesce(F.col("invoiced_amount"), F.lit(0)) / F.col("amount")).cast("double")
+    return out.withColumn("invoiced_share", F.when(F.col("amount") != 0, share))
+
+
 __all__ = [n for n in dir() if not n.startswith("_") and callable(globals()[n]) and globals()[n].__module__ == __name__]

@@ -572,4 +572,42 @@ WITH report AS ({BILLING_REPORT})
 SELECT (SELECT count(*) FROM ({BILLING_REPORT.replace('SELECT DISTINCT * FROM q', 'SELECT * FROM q')})) AS combined_rows,
        (SELECT count(*) FROM report) AS distinct_rows"""
 
+LEG_SHARE_BY_BUSINESS_LINE = f"""
+WITH shares AS (
+    SELECT l.id AS leg_id, {month('s.ts')} AS month,
+           sum({exact_share('c.amount', 'l.leg_total', 's.amount_receivable')}) AS share
+    FROM road_leg l JOIN shipment s ON s.id = l.shipment_id
+    JOIN charge c ON c.shipment_id = l.shipment_id AND c.component_id = 1
+    WHERE s.status IN ('01', '02') AND s.ts IS NOT NULL
+    GROUP BY 1, 2
+),
+lines AS (
+    SELECT DISTINCT l.id AS leg_id, va.business_type_id, bt.name AS business_line
+    FROM road_leg l JOIN shipment s ON s.id = l.shipment_id
+    JOIN vehicle v ON v.plate = l.plate
+    JOIN vehicle_assignment va ON va.vehicle_id = v.id AND va.valid_from <= CAST(s.ts AS DATE)
+         AND (va.valid_to >= CAST(s.ts AS DATE) OR va.valid_to IS NULL)
+    LEFT JOIN business_type bt ON bt.id = va.business_type_id
+)
+SELECT month, business_line, CAST(sum(share) AS DECIMAL(38,9)) AS freight_share, count(DISTINCT shares.leg_id) AS legs
+FROM shares LEFT JOIN lines USING (leg_id)
+GROUP BY month, business_line"""
+
+INVOICE_COVERAGE_BY_CUSTOMER = f"""
+WITH inv AS (
+    SELECT i.receivable_id, max(ii.invoice_id) AS invoice_id
+    FROM invoice_installment ii JOIN installment i ON i.id = ii.installment_id GROUP BY 1
+),
+g AS (
+    SELECT s.customer_id, {month('s.ts')} AS month, count(*) AS shipments,
+           CAST(sum(s.amount_receivable) AS DECIMAL(25,2)) AS amount,
+           CAST(sum(CASE WHEN inv.invoice_id IS NOT NULL THEN s.amount_receivable END) AS DECIMAL(25,2)) AS invoiced_amount
+    FROM shipment s LEFT JOIN inv ON inv.receivable_id = s.receivable_id
+    WHERE s.status IN ('01', '02') AND s.ts IS NOT NULL
+    GROUP BY 1, 2
+)
+SELECT *, CASE WHEN amount <> 0 THEN CAST(coalesce(invoiced_amount, 0) AS DOUBLE) / CAST(amount AS DOUBLE) END AS invoiced_share
+FROM g"""
+
+
 __all__ = [n for n in dir() if n.isupper() and not n.startswith("_")]

@@ -69,6 +69,8 @@ JOBS = [
     (analytics.plate_mismatch_by_truck, "PLATE_MISMATCH_BY_TRUCK"),
     (analytics.backdated_shipments, "BACKDATED_SHIPMENTS"),
     (analytics.tracker_late_rows, "TRACKER_LATE_ROWS"),
+    (analytics.leg_share_by_business_line, "LEG_SHARE_BY_BUSINESS_LINE"),
+    (analytics.invoice_coverage_by_customer, "INVOICE_COVERAGE_BY_CUSTOMER"),
 ]
 
 
