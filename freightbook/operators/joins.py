@@ -98,15 +98,18 @@ def widen_components(
     """Long (key, attr, value) rows to one row per key with an array per wanted attr.
 
     Each output column ``name`` holds the distinct values of ``value`` among the
-    key's rows with ``attr == id`` as an array of one-field structs, so NULL
-    values survive (``collect_set`` would drop a bare NULL).  An empty array
-    means the attribute is absent.  ``explode_components`` turns the arrays
-    into every combination, as one left join per attribute would.
-    One shuffle on ``key``; partial aggregation runs map-side.
+    key's rows with ``attr == id`` (a NULL value included: the values are
+    collected as one-field structs, which ``collect_set`` keeps, then
+    unwrapped).  An empty array means the attribute is absent.
+    ``explode_components`` turns the arrays into every combination, as one
+    left join per attribute would.  One shuffle on ``key``; partial
+    aggregation runs map-side.
     """
     wanted = long_df.filter(F.col(attr).isin(list(mapping)))
     aggs = [
-        F.collect_set(F.when(F.col(attr) == F.lit(cid), F.struct(F.col(value).alias("v")))).alias(name)
+        F.transform(
+            F.collect_set(F.when(F.col(attr) == F.lit(cid), F.struct(F.col(value).alias("v")))), lambda s: s.getField("v")
+        ).alias(name)
         for cid, name in mapping.items()
     ]
     return wanted.groupBy(key).agg(*aggs)
@@ -119,7 +122,7 @@ def explode_components(df: DataFrame, names: Sequence[str]) -> DataFrame:
     rows are never dropped; several values multiply rows.
     """
     for name in names:
-        df = df.withColumn(name, F.explode_outer(F.col(name))).withColumn(name, F.col(name).getField("v"))
+        df = df.withColumn(name, F.explode_outer(F.col(name)))
     return df
 
 

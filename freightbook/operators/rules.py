@@ -11,7 +11,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -96,7 +96,7 @@ def lookup_operation(df: DataFrame, rules: DataFrame, tax_col: str = "branch_tax
     """Add ``operation``, ``_suffix`` and ``_trip_flag`` from the rule with the same key.
 
     Exact, case-sensitive match on both parts; a miss or a NULL part gives
-    'NÃO DEFINIDO'.  Rule keys must be unique (``check_unique_rules``), so the
+    'NÃO DEFINIDO'.  Rule keys must be unique (``unique_rules``), so the
     join never fans out.  The rule table is broadcast: its size is that of the
     rule list.
     """
@@ -113,11 +113,20 @@ def lookup_operation(df: DataFrame, rules: DataFrame, tax_col: str = "branch_tax
     return out.drop("_r_tax", "_r_label", "_r_operation")
 
 
-def check_unique_rules(rules: DataFrame) -> None:
-    """Raise if two rules share a key; runs one job over the (small) rule table."""
-    dup = rules.groupBy("branch_tax_id", "customer_label").count().filter("count > 1").limit(1).collect()
-    if dup:
-        raise ValueError(f"operation rules repeat the key {tuple(dup[0])[:2]}")
+def unique_rules(rules: DataFrame) -> DataFrame:
+    """The rule table with a check that no two rules share a key.
+
+    The check is part of the plan: it runs over every rule row when the
+    (broadcast) rule table is built, so a repeated key fails the job whether
+    or not a row would match it, without a separate job.
+    """
+    keys = ["branch_tax_id", "customer_label"]
+    counted = rules.withColumn("_rules_per_key", F.count(F.lit(1)).over(Window.partitionBy(*keys)))
+    ok = F.when(
+        F.col("_rules_per_key") > 1,
+        F.raise_error(F.concat(F.lit("operation rules repeat the key "), F.coalesce(F.col("branch_tax_id"), F.lit("NULL")))),
+    )
+    return counted.withColumn("operation", F.coalesce(ok.cast("string"), F.col("operation"))).drop("_rules_per_key")
 
 
 def posting_label(operation, note, suffix, trip_flag) -> Column:

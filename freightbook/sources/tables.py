@@ -85,12 +85,35 @@ def read_table(spark: SparkSession, source, name: str, declared: T.StructType |
     return df
 
 
+# Checked table frames per (session, source): sources are immutable snapshots,
+# so the file listing and schema check of a table are done once per session.
+_READ_CACHE: dict[tuple, DataFrame] = {}
+
+
+def _cached_read(spark: SparkSession, source, name: str) -> DataFrame:
+    if isinstance(source, ParquetSource):
+        key = (id(spark), spark.sparkContext.applicationId, source.root, name)
+        df = _READ_CACHE.get(key)
+        if df is None:
+            df = _READ_CACHE[key] = read_table(spark, source, name)
+        return df
+    return read_table(spark, source, name)
+
+
+def forget_tables(source_root: str | None = None) -> None:
+    """Drop cached table frames (all, or those of one folder) so they are listed again."""
+    for key in [k for k in _READ_CACHE if source_root is None or k[2] == source_root]:
+        del _READ_CACHE[key]
+
+
 class FreightTables:
-    """Lazy, cached access to the twelve freight tables of one source.
+    """Lazy access to the twelve freight tables of one source.
 
-    ``tables.shipment`` reads and checks the table on first use.  A table can
-    be replaced (``tables.with_table('tracker_trip', df)``) to run the same
-    jobs over another export or a built input.
+    ``tables.shipment`` reads and checks the table on first use; Parquet
+    folders are treated as immutable snapshots and their checked frames are
+    shared within a session (``forget_tables`` drops them).  A table can be
+    replaced (``tables.with_table('tracker_trip', df)``) to run the same jobs
+    over another export or a built input.
     """
 
     def __init__(self, spark: SparkSession, source, overrides: dict | None = None):
@@ -100,7 +123,7 @@ class FreightTables:
 
     def table(self, name: str) -> DataFrame:
         if name not in self._frames:
-            self._frames[name] = read_table(self.spark, self.source, name)
+            self._frames[name] = _cached_read(self.spark, self.source, name)
         return self._frames[name]
 
     def __getattr__(self, name: str) -> DataFrame:
@@ -124,4 +147,4 @@ def lit_table(spark: SparkSession, rows: list[tuple], schema) -> DataFrame:
     return spark.createDataFrame(rows, schema)
 
 
-__all__ = ["FreightTables", "JdbcSource", "ParquetSource", "empty_like", "lit_table", "read_table"]
+__all__ = ["FreightTables", "JdbcSource", "ParquetSource", "empty_like", "forget_tables", "lit_table", "read_table"]

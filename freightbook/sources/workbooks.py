@@ -56,7 +56,8 @@ def list_inputs(spark: SparkSession, folder: str, prefix: str, extensions: Seque
     """Files directly in ``folder`` whose name starts with ``prefix`` and ends with an extension.
 
     Both tests are case-sensitive.  No match, or a missing folder, gives an
-    empty frame rather than an error.  Returns (path, file_name, length).
+    empty frame rather than an error; zero-byte files are skipped by Spark's
+    file source.  Returns (path, file_name, length).
     """
     schema = "path string, file_name string, length long"
     try:

@@ -175,3 +175,13 @@ def test_tracker_snapshot_requires_columns(spark):
     bad = spark.createDataFrame([(1, "1")], "row_no long, trip_id string")
     with pytest.raises(ValueError, match="plate"):
         tracker_snapshot(bad)
+
+
+def test_repeated_rule_key_fails(spark):
+    from freightbook.operators.rules import unique_rules
+
+    rules = unique_rules(rules_frame(spark, LABEL_RULES + [("B1", "L1", "OTHER", "OTHER", False)]))
+    df = spark.createDataFrame([("B9", "L9", "VG - 1")], "branch_tax_id string, customer_label string, note string")
+    with pytest.raises(Exception, match="repeat the key"):
+        classify(df, rules).collect()
+    assert classify(df, unique_rules(rules_frame(spark, LABEL_RULES))).first()["posting_label"] == "NÃO DEFINIDO"
