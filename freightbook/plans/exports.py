@@ -101,6 +101,39 @@ def read_periods(spark: SparkSession, root: str) -> DataFrame:
     return df.select(F.col(PERIOD_COLUMN).cast("date").alias(PERIOD_COLUMN), *REPORT_COLUMNS)
 
 
+REPORT_PERIOD_COLUMN = "report_period"
+
+
+def period_name(start: dt.date, end: dt.date) -> str:
+    """Name of a report period: 'YYYY-MM-DD_YYYY-MM-DD'."""
+    return f"{start:%Y-%m-%d}_{end:%Y-%m-%d}"
+
+
+def save_report(report: DataFrame, root: str, params: ReportParams) -> str:
+    """Store a report under the name of its period; saving the same period again replaces it.
+
+    Reports of several periods share ``root`` as partitions of
+    ``report_period``; dynamic partition overwrite swaps in only this one.
+    Returns the period name.
+    """
+    start, end = params.period()
+    name = period_name(start, end)
+    spark = report.sparkSession
+    previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
+    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
+    try:
+        report.withColumn(REPORT_PERIOD_COLUMN, F.lit(name)).write.mode("overwrite").partitionBy(REPORT_PERIOD_COLUMN).parquet(root)
+    finally:
+        spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
+    return name
+
+
+def load_report(spark: SparkSession, root: str, start: dt.date, end: dt.date) -> DataFrame:
+    """A stored report of one period (partition pruning reads only its files)."""
+    df = spark.read.parquet(root).filter(F.col(REPORT_PERIOD_COLUMN) == period_name(start, end))
+    return df.select(*REPORT_COLUMNS)
+
+
 def write_by_month(report: DataFrame, root: str) -> None:
     """Write the report as Parquet partitioned by month of its shipment date."""
     report.withColumn("month", report_month()).write.mode("overwrite").partitionBy("month").parquet(root)

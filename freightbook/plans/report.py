@@ -77,7 +77,11 @@ class ReportParams:
     statuses: tuple[str, ...] = BILLABLE_STATUSES
 
     def period(self) -> tuple[dt.date, dt.date]:
-        return validate_period(self.start, self.end)
+        """Both bounds parsed; an unparsable bound or a start after the end raises ValueError."""
+        start, end = validate_period(self.start, self.end)
+        if start > end:
+            raise ValueError(f"report period starts after it ends: {start} > {end}")
+        return start, end
 
 
 def status_in(col: str, codes: Sequence[str]):

@@ -185,3 +185,33 @@ def test_repeated_rule_key_fails(spark):
     with pytest.raises(Exception, match="repeat the key"):
         classify(df, rules).collect()
     assert classify(df, unique_rules(rules_frame(spark, LABEL_RULES))).first()["posting_label"] == "NÃO DEFINIDO"
+
+
+def test_report_period_is_validated(spark, small_dir):
+    from freightbook.plans.report import ReportParams, build_billing_report
+    from freightbook.sources.tables import FreightTables
+
+    t = FreightTables(spark, small_dir)
+    with pytest.raises(ValueError, match="starts after"):
+        build_billing_report(t, ReportParams(start="31/12/2024", end="01/01/2024"))
+    with pytest.raises(ValueError, match="day-first"):
+        build_billing_report(t, ReportParams(start="2024-01-01", end="31/12/2024"))
+
+
+def test_saved_report_is_replaced_by_rerun(spark, small_dir):
+    import tempfile
+
+    from freightbook.plans.exports import load_report, save_report
+    from freightbook.plans.report import ReportParams, build_billing_report
+    from freightbook.sources.tables import FreightTables
+
+    t = FreightTables(spark, small_dir)
+    root = tempfile.mkdtemp(prefix="saved-report-")
+    first, second = ReportParams(start="01/01/2024", end="30/06/2024"), ReportParams(start="01/07/2024", end="31/12/2024")
+    for p in (first, second, first):
+        save_report(build_billing_report(t, p), root, p)
+    for p in (first, second):
+        lo, hi = p.period()
+        got = sorted(map(tuple, load_report(spark, root, lo, hi).collect()), key=str)
+        want = sorted(map(tuple, build_billing_report(t, p).collect()), key=str)
+        assert got == want
