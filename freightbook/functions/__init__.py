@@ -12,9 +12,11 @@ from freightbook.functions.dates import (
 from freightbook.functions.labels import customer_label, full_label
 from freightbook.functions.money import format_brl
 from freightbook.functions.text import (
+    coerce_numeric,
     extract_trip,
     has_service_day,
     marker_word,
+    normalize_id,
     normalize_note,
     normalize_plate,
     note_service_day,
@@ -26,6 +28,7 @@ from freightbook.functions.text import (
 
 __all__ = [
     "as_date",
+    "coerce_numeric",
     "customer_label",
     "extract_trip",
     "format_brl",
@@ -35,6 +38,7 @@ __all__ = [
     "in_period",
     "marker_word",
     "month_start",
+    "normalize_id",
     "normalize_note",
     "normalize_plate",
     "note_service_day",

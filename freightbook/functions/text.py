@@ -95,6 +95,22 @@ def tracker_trip_key(col) -> Column:
     return F.when(valid, F.concat(whole, fraction))
 
 
+def normalize_id(col) -> Column:
+    """Digit-id text for comparisons: NULL to '', strip, drop spaces, dots and hyphens.
+
+    Commas and leading zeros stay (' 1.234-5 ' -> '12345', '007' -> '007',
+    '1,5' -> '1,5').  Trip matching uses ``tracker_trip_key``, which reads the
+    id as an exact number instead.
+    """
+    c = F.coalesce(as_col(col).cast("string"), F.lit(""))
+    return F.translate(strip_blanks(c), " .-", "")
+
+
+def coerce_numeric(col) -> Column:
+    """An exported id as an exact number (decimal(38,6)); text that is not a number gives NULL."""
+    return strip_blanks(as_col(col)).try_cast("decimal(38,6)")
+
+
 def trip_text(col) -> Column:
     """Decimal text of an extracted trip number, the form tracker keys are compared with."""
     return as_col(col).cast("string")

@@ -6,6 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from freightbook.functions.common import as_col
+from freightbook.operators.columns import is_zero_or_null
 
 SHARE_TYPE = "decimal(38,9)"
 ON_ZERO_MODES = ("zero", "error")
@@ -32,7 +33,7 @@ def prorate(amount, part, whole, on_zero: str = "error") -> Column:
     else:
         at_zero = zero
     return (
-        F.when(p.isNull() | (p == 0), zero)
+        F.when(is_zero_or_null(p), zero)
         .when(a.isNull() | w.isNull(), zero)
         .when(w == 0, at_zero)
         .otherwise(quotient)

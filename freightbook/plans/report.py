@@ -41,6 +41,7 @@ from freightbook.operators.joins import (
     require_parent,
     widen_components,
 )
+from freightbook.operators.columns import map_columns
 from freightbook.operators.proration import prorate
 from freightbook.sources.tables import FreightTables
 
@@ -172,7 +173,7 @@ def combined_rows(t: FreightTables, params: ReportParams) -> DataFrame:
 
 def present(df: DataFrame) -> DataFrame:
     """Money as text, and trip and service day read from the note."""
-    out = df.withColumns({c: format_brl(F.col(c)) for c in MONEY_COLUMNS if c in df.columns})
+    out = map_columns(df, MONEY_COLUMNS, format_brl)
     own_day = F.concat(F.substring("shipment_date", 1, 2), F.lit("/"), F.substring("shipment_date", 4, 2))
     out = out.withColumns(
         {

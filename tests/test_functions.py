@@ -97,3 +97,23 @@ def test_customer_label(spark):
     got = [r[0] for r in df.select(customer_label("n", "t")).collect()]
     assert got == [(long_name + " 12.345")[:100], None, None, "Açaí 9"]
     assert len(got[0]) == 100
+
+
+def test_normalize_id_and_coerce(spark):
+    from freightbook.functions import coerce_numeric, normalize_id
+
+    assert one_column(spark, [" 1.234-5 ", "007", "1,5", None], normalize_id) == ["12345", "007", "1,5", ""]
+    got = one_column(spark, ["123", " 123.0 ", "12d", "n/d", None], coerce_numeric)
+    assert got == [Decimal("123"), Decimal("123"), None, None, None]
+
+
+def test_derive_and_map_columns(spark):
+    from freightbook.operators.columns import derive, is_zero_or_null, map_columns
+
+    df = spark.createDataFrame([(1, 0), (2, None), (3, 5)], "a long, b long")
+    once = derive(df, c=F.col("a") * 2, tag="x")
+    twice = derive(once, c=F.col("a") * 2, tag="x")
+    assert once.columns == twice.columns == ["a", "b", "c", "tag"]
+    mapped = map_columns(df, ["b", "missing"], lambda c: F.coalesce(c, F.lit(-1)))
+    assert [r["b"] for r in mapped.orderBy("a").collect()] == [0, -1, 5]
+    assert [r[0] for r in df.orderBy("a").select(is_zero_or_null("b")).collect()] == [True, True, False]
