@@ -4,9 +4,11 @@ State: a streaming aggregation keeps, per trip key, the tracker row with
 the smallest row number seen so far (``min(struct(row_no, plate))``), in
 Spark's checkpointed state store, so a later row never replaces the first
 one whichever batch brings it.  Each micro-batch emits the trip keys it
-touched (update mode); ``foreachBatch`` joins them with the static legs
-and writes the refreshed outcomes to ``changes/batch=<id>``, replacing that
-folder if the batch is replayed after a restart.  The current result is
+touched (update mode); ``foreachBatch`` joins them with the legs and
+writes the refreshed outcomes to ``changes/batch=<id>``, replacing that
+folder if the batch is replayed after a restart.  The legs with a trip are
+stored once, partitioned by a hash bucket of the trip key, so a micro-batch
+reads only the buckets of the keys it touched instead of every leg.  The current result is
 the base outcomes (before any tracker row) overlaid by the latest change
 per (shipment, leg): an upsert keyed by shipment and leg.
 """
@@ -45,6 +47,10 @@ def first_rows_per_trip(tracker_stream: DataFrame) -> DataFrame:
     return first.select("trip_key", F.col("_first.plate").alias("tracker_plate"))
 
 
+def _bucket(key, buckets: int):
+    return F.pmod(F.xxhash64(key), F.lit(buckets)).cast("int")
+
+
 def start_tracker_reconciliation(
     legs: DataFrame,
     tracker_stream: DataFrame,
@@ -52,23 +58,32 @@ def start_tracker_reconciliation(
     checkpoint: str,
     names: SystemNames = SystemNames(),
     trigger: dict | None = None,
+    buckets: int = 256,
 ):
     """Start the streaming query; ``legs`` has shipment_id, leg_id, trip_id and plate.
 
-    Writes the base outcomes once, then one change folder per micro-batch.
-    Returns the ``StreamingQuery``.
+    Writes the base outcomes and the bucketed legs once, then one change
+    folder per micro-batch.  Returns the ``StreamingQuery``.
     """
     spark = legs.sparkSession
     legs = legs.select("shipment_id", "leg_id", "trip_id", normalize_plate("plate").alias("plate_key"))
-    base_path = os.path.join(store, "base")
+    base_path, legs_path = os.path.join(store, "base"), os.path.join(store, "legs")
     if not _exists(spark, base_path):
         base_outcomes(legs, names).write.mode("overwrite").parquet(base_path)
-    keyed_legs = legs.filter(F.col("trip_id").isNotNull()).withColumn("_trip_key", trip_text(F.col("trip_id")))
+    if not _exists(spark, legs_path):
+        keyed = legs.filter(F.col("trip_id").isNotNull()).withColumn("_trip_key", trip_text(F.col("trip_id")))
+        keyed.withColumn("_bucket", _bucket(F.col("_trip_key"), buckets)).write.mode("overwrite").partitionBy("_bucket").parquet(legs_path)
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        hit = keyed_legs.join(batch, keyed_legs["_trip_key"] == batch["trip_key"], "inner").withColumn("matched", F.lit(True))
-        changed = _outcomes(hit, names).select(*OUTCOME_COLUMNS)
-        changed.write.mode("overwrite").parquet(os.path.join(store, "changes", f"batch={batch_id}"))
+        batch = batch.withColumn("_bucket", _bucket(F.col("trip_key"), buckets)).persist()
+        try:
+            touched = [r[0] for r in batch.select("_bucket").distinct().collect()]
+            keyed_legs = spark.read.parquet(legs_path).filter(F.col("_bucket").isin(touched))
+            hit = keyed_legs.join(batch, (keyed_legs["_bucket"] == batch["_bucket"]) & (keyed_legs["_trip_key"] == batch["trip_key"]), "inner")
+            changed = _outcomes(hit.withColumn("matched", F.lit(True)), names).select(*OUTCOME_COLUMNS)
+            changed.write.mode("overwrite").parquet(os.path.join(store, "changes", f"batch={batch_id}"))
+        finally:
+            batch.unpersist()
 
     writer = first_rows_per_trip(tracker_stream).writeStream.outputMode("update").foreachBatch(upsert)
     writer = writer.option("checkpointLocation", checkpoint)
