@@ -26,6 +26,23 @@ def require_parent(df: DataFrame, parent: DataFrame, left_key: str, right_key: s
     return df.join(keys, F.col(left_key) == F.col("_parent_key"), "left_semi")
 
 
+NULL_SPREAD = 64
+
+
+def _null_salt(keys: Sequence[Column], spread: Column) -> Column:
+    """0 for rows whose keys are all present, 1..NULL_SPREAD otherwise.
+
+    Rows with a NULL key can never match, but a shuffled join would send all
+    of them to the one partition NULL hashes to; the salt, joined against a
+    constant 0 on the other side, spreads them without changing any match.
+    """
+    any_null = None
+    for k in keys:
+        c = k.isNull()
+        any_null = c if any_null is None else any_null | c
+    return F.when(any_null, F.pmod(F.xxhash64(spread), F.lit(NULL_SPREAD)) + 1).otherwise(F.lit(0)).cast("int")
+
+
 def attach(
     df: DataFrame,
     dim: DataFrame,
@@ -33,12 +50,14 @@ def attach(
     right_key: str | Sequence[str] = "id",
     columns: Mapping[str, str] | None = None,
     how: str = "left",
+    spread_nulls_by: Column | None = None,
 ) -> DataFrame:
     """Join ``dim`` onto ``df`` by key equality and add the chosen dim columns.
 
     ``columns`` maps dim column -> output name (default: every non-key column
     under its own name).  With ``how='left'`` rows without a match keep NULLs;
-    several matches fan out.
+    several matches fan out.  ``spread_nulls_by`` (a column hashed per row)
+    spreads rows with a NULL key over the shuffle instead of piling them up.
     """
     lk = [left_key] if isinstance(left_key, str) else list(left_key)
     rk = [right_key] if isinstance(right_key, str) else list(right_key)
@@ -50,6 +69,11 @@ def attach(
     for l_name, t in zip(lk, tmp):
         c = df[l_name] == right[t]
         cond = c if cond is None else cond & c
+    if spread_nulls_by is not None:
+        df = df.withColumn("_lsalt", _null_salt([df[k] for k in lk], spread_nulls_by))
+        right = right.withColumn("_rsalt", F.lit(0))
+        cond = cond & (df["_lsalt"] == right["_rsalt"])
+        return df.join(right, cond, how).drop(*tmp, "_lsalt", "_rsalt")
     return df.join(right, cond, how).drop(*tmp)
 
 
@@ -63,12 +87,14 @@ def join_effective(
     valid_to: str = "valid_to",
     columns: Mapping[str, str] | None = None,
     how: str = "left",
+    spread_nulls_by: Column | None = None,
 ) -> DataFrame:
     """Effective-dated join: same key and ``valid_from <= at <= valid_to`` (NULL end = open).
 
     Both bounds inclusive.  A NULL start or NULL ``at`` never matches; several
     valid periods return one row each.  Plans as an equi-join on the key with
     a residual range condition, so it shuffles on the key, not a cross join.
+    ``spread_nulls_by`` spreads rows with a NULL key as in ``attach``.
     """
     if columns is None:
         columns = {c: c for c in dim.columns if c != right_key}
@@ -85,6 +111,11 @@ def join_effective(
         & (right[tmp_from] <= at_col)
         & (right[tmp_to].isNull() | (right[tmp_to] >= at_col))
     )
+    if spread_nulls_by is not None:
+        df = df.withColumn("_lsalt", _null_salt([df[left_key]], spread_nulls_by))
+        right = right.withColumn("_rsalt", F.lit(0))
+        cond = (df[left_key] == right[tmp_key]) & (df["_lsalt"] == right["_rsalt"]) & cond
+        return df.join(right, cond, how).drop(tmp_key, tmp_from, tmp_to, "_lsalt", "_rsalt")
     return df.join(right, cond, how).drop(tmp_key, tmp_from, tmp_to)
 
 

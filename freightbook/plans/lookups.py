@@ -109,10 +109,11 @@ def leg_business_line_of(t: FreightTables) -> DataFrame:
     s = t.shipment.select(F.col("id").alias("_sid"), as_date("ts").alias("_day"), "status")
     legs = t.road_leg.select(F.col("id").alias("leg_id"), F.col("shipment_id"), "plate")
     out = legs.join(s, legs["shipment_id"] == s["_sid"], "inner").drop("_sid")
-    out = attach(out, t.vehicle, "plate", "plate", {"id": "vehicle_id"})
+    out = attach(out, t.vehicle, "plate", "plate", {"id": "vehicle_id"}, spread_nulls_by=F.col("leg_id"))
     out = join_effective(
         out, t.vehicle_assignment, "vehicle_id", "vehicle_id", F.col("_day"),
         columns={"business_type_id": "business_type_id", "valid_from": "valid_from"},
+        spread_nulls_by=F.col("leg_id"),
     )
     return attach(out, t.business_type, "business_type_id", "id", {"name": "business_line"})
 

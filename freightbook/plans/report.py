@@ -115,7 +115,9 @@ def shipment_attributes(t: FreightTables, s: DataFrame) -> DataFrame:
     """Shipment-level report values: date, waybill and its branch, site and latest invoice."""
     s = s.withColumn("_day", as_date("ts"))
     s = attach(s, t.business_type, "business_type_id", "id", {"name": "operating_site"})
-    s = attach(s, t.waybill, "waybill_id", "id", {"waybill_no": "waybill_no", "branch_id": "_wb_branch_id"})
+    s = attach(
+        s, t.waybill, "waybill_id", "id", {"waybill_no": "waybill_no", "branch_id": "_wb_branch_id"}, spread_nulls_by=F.col("id")
+    )
     s = attach(s, t.branch, "_wb_branch_id", "id", {"tax_id": "branch_tax_id"})
     receivables = s.select(F.col("receivable_id").alias("_rid")).filter(F.col("_rid").isNotNull())
     inst = t.installment.join(receivables, t.installment["receivable_id"] == receivables["_rid"], "left_semi")
@@ -129,7 +131,9 @@ def legs_with_business_line(t: FreightTables, s: DataFrame) -> DataFrame:
         F.col("id").alias("leg_id"), F.col("shipment_id").alias("_leg_sid"), "plate", "leg_total"
     )
     out = s.join(legs, s["id"] == legs["_leg_sid"], "left").drop("_leg_sid")
-    out = attach(out, t.vehicle, "plate", "plate", {"id": "vehicle_id"})
+    # Legs without a plate or a known vehicle are common; their NULL keys are spread.
+    row = F.struct(F.col("id"), F.col("leg_id"))
+    out = attach(out, t.vehicle, "plate", "plate", {"id": "vehicle_id"}, spread_nulls_by=row)
     out = join_effective(
         out,
         t.vehicle_assignment,
@@ -137,6 +141,7 @@ def legs_with_business_line(t: FreightTables, s: DataFrame) -> DataFrame:
         "vehicle_id",
         F.col("_day"),
         columns={"business_type_id": "_line_id"},
+        spread_nulls_by=row,
     )
     return attach(out, t.business_type, "_line_id", "id", {"name": "business_line"})
 

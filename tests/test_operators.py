@@ -215,3 +215,16 @@ def test_saved_report_is_replaced_by_rerun(spark, small_dir):
         got = sorted(map(tuple, load_report(spark, root, lo, hi).collect()), key=str)
         want = sorted(map(tuple, build_billing_report(t, p).collect()), key=str)
         assert got == want
+
+
+def test_null_spreading_changes_no_match(spark):
+    facts = spark.createDataFrame([(i, None if i % 3 == 0 else i % 5) for i in range(60)], "k long, v long")
+    dim = spark.createDataFrame([(1, "a"), (2, "b"), (2, "c")], "id long, name string")
+    plain = sorted(map(tuple, attach(facts, dim, "v", "id", {"name": "name"}).collect()), key=str)
+    spread = sorted(map(tuple, attach(facts, dim, "v", "id", {"name": "name"}, spread_nulls_by=F.col("k")).collect()), key=str)
+    assert plain == spread and len(plain) == 60 + 8
+    eff = spark.createDataFrame([(2, dt.date(2024, 1, 1), None)], "vehicle_id long, valid_from date, valid_to date")
+    f2 = facts.withColumn("d", F.lit(dt.date(2024, 6, 1)))
+    a = join_effective(f2, eff, "v", "vehicle_id", F.col("d"), columns={"valid_from": "vf"})
+    b = join_effective(f2, eff, "v", "vehicle_id", F.col("d"), columns={"valid_from": "vf"}, spread_nulls_by=F.col("k"))
+    assert sorted(map(tuple, a.collect()), key=str) == sorted(map(tuple, b.collect()), key=str)
