@@ -62,6 +62,7 @@ def in_period(col, start: dt.date, end: dt.date) -> Column:
     reader as a pushed filter on the raw column.
     """
     c = as_col(col)
-    lo = dt.datetime.combine(start, dt.time())
-    hi = dt.datetime.combine(end + dt.timedelta(days=1), dt.time())
-    return (c >= F.lit(lo).cast("timestamp_ntz")) & (c < F.lit(hi).cast("timestamp_ntz"))
+    # Bounds are written as wall-clock text, so no session or Python time zone shifts them.
+    lo = F.lit(f"{start.isoformat()} 00:00:00").cast("timestamp_ntz")
+    hi = F.lit(f"{(end + dt.timedelta(days=1)).isoformat()} 00:00:00").cast("timestamp_ntz")
+    return (c >= lo) & (c < hi)
