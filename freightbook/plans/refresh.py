@@ -1,16 +1,19 @@
 """Keeping a stored audited report current when a new tracker export arrives.
 
-The audited report is stored as Parquet partitioned by a hash bucket of the
-trip number.  A refresh recomputes the plate check of every stored row
-against the new export, finds the buckets holding a changed check, and
-rewrites only those partitions (dynamic partition overwrite); every other
-file is left untouched.  The new content of the affected buckets is first
-materialised in the checkpoint folder, because a path cannot be
-overwritten while it is being read.
+The audited report is stored once with a stable ``row_id``.  A refresh
+recomputes the plate check of every current row against the new export and
+writes only the rows whose check changed, as (row_id, plate_check) in a new
+``changes/version=<n>`` folder; the stored rows are never rewritten.
+Reading overlays the latest change of each row on the stored rows (merge on
+read, the changes side is small and broadcast by AQE).  ``compact_audit``
+folds the changes into a fresh copy when they have piled up.
 """
 
 from __future__ import annotations
 
+import os
+import time
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,42 +22,66 @@ from freightbook.plans.audit import AUDIT_COLUMNS
 from freightbook.plans.report import REPORT_COLUMNS
 from freightbook.session import reliable_checkpoint
 
-BUCKET_COLUMN = "trip_bucket"
 AUDITED_COLUMNS = [*REPORT_COLUMNS, *AUDIT_COLUMNS]
+ROW_ID = "row_id"
+CHANGE_SCHEMA = "row_id long, plate_check string, version long"
+
+
+def _base(root: str) -> str:
+    return os.path.join(root, "rows")
+
+
+def _changes(root: str) -> str:
+    return os.path.join(root, "changes")
 
 
-def trip_bucket(buckets: int):
-    """Bucket of a row by trip number; rows without a trip share bucket -1."""
-    return F.when(F.col("trip_id").isNull(), F.lit(-1)).otherwise(F.pmod(F.xxhash64("trip_id"), F.lit(buckets))).cast("int")
+def _has_changes(spark: SparkSession, root: str) -> bool:
+    path = _changes(root)
+    if path.startswith(("/", "file:")):
+        return os.path.isdir(path[len("file:") :] if path.startswith("file:") else path)
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
 
 
-def store_audit(audited: DataFrame, root: str, buckets: int = 64) -> None:
-    """Write an audited report partitioned by trip bucket, replacing any stored one."""
-    audited.select(*AUDITED_COLUMNS).withColumn(BUCKET_COLUMN, trip_bucket(buckets)).write.mode("overwrite").partitionBy(
-        BUCKET_COLUMN
-    ).parquet(root)
+def store_audit(audited: DataFrame, root: str) -> None:
+    """Store an audited report with a stable row id, replacing any stored one and its changes."""
+    rows = audited.select(*AUDITED_COLUMNS).withColumn(ROW_ID, F.monotonically_increasing_id())
+    rows.write.mode("overwrite").parquet(_base(root))
+    empty = audited.sparkSession.createDataFrame([], CHANGE_SCHEMA)
+    empty.write.mode("overwrite").partitionBy("version").parquet(_changes(root))
+
+
+def current_audit(spark: SparkSession, root: str) -> DataFrame:
+    """Stored rows with the latest changed plate check of each row applied (row_id kept)."""
+    rows = spark.read.parquet(_base(root))
+    if not _has_changes(spark, root):
+        return rows
+    changes = spark.read.schema(CHANGE_SCHEMA).parquet(_changes(root))
+    latest = changes.groupBy(ROW_ID).agg(F.max_by("plate_check", "version").alias("_latest_check"))
+    out = rows.join(latest, ROW_ID, "left")
+    return out.withColumn("plate_check", F.coalesce(F.col("_latest_check"), F.col("plate_check"))).drop("_latest_check")
 
 
 def read_audit(spark: SparkSession, root: str) -> DataFrame:
-    return spark.read.parquet(root).select(*AUDITED_COLUMNS)
+    """The stored audited report as it stands now."""
+    return current_audit(spark, root).select(*AUDITED_COLUMNS)
 
 
-def refresh_audit(spark: SparkSession, root: str, tracker: DataFrame, names: SystemNames = SystemNames()) -> DataFrame:
-    """Bring every stored plate check up to date with ``tracker``; returns the buckets rewritten.
+def refresh_audit(spark: SparkSession, root: str, tracker: DataFrame, names: SystemNames = SystemNames()) -> int:
+    """Bring every stored plate check up to date with ``tracker``; returns the number of rows changed.
 
-    Rows keep their values and multiplicities; only plate_check can change.
+    Only changed checks are written; rows keep their values and multiplicities.
     """
-    old = spark.read.parquet(root).withColumnRenamed("plate_check", "_old_check")
-    spread = F.xxhash64(*[F.col(c) for c in [*REPORT_COLUMNS, "_old_check"]])
-    fresh = reconcile(old, tracker, "trip_id", "plate", names, spread=spread).drop("check_code")
-    fresh = fresh.withColumn("_changed", ~F.col("plate_check").eqNullSafe(F.col("_old_check")))
-    fresh = reliable_checkpoint(fresh)
-    touched = fresh.filter("_changed").select(BUCKET_COLUMN).distinct()
-    rewrite = fresh.join(touched, BUCKET_COLUMN, "left_semi").select(*AUDITED_COLUMNS, BUCKET_COLUMN)
-    previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    try:
-        rewrite.write.mode("overwrite").partitionBy(BUCKET_COLUMN).parquet(root)
-    finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
-    return touched
+    old = current_audit(spark, root).withColumnRenamed("plate_check", "_old_check")
+    fresh = reconcile(old, tracker, "trip_id", "plate", names, spread=F.col(ROW_ID))
+    changed = fresh.filter(~F.col("plate_check").eqNullSafe(F.col("_old_check"))).select(ROW_ID, "plate_check")
+    changed = reliable_checkpoint(changed)
+    version = time.time_ns()
+    changed.write.mode("overwrite").parquet(os.path.join(_changes(root), f"version={version}"))
+    return spark.read.parquet(os.path.join(_changes(root), f"version={version}")).count()
+
+
+def compact_audit(spark: SparkSession, root: str, new_root: str) -> None:
+    """Write the current audit as a fresh store at ``new_root`` with no pending changes."""
+    store_audit(read_audit(spark, root), new_root)
