@@ -73,3 +73,27 @@ def test_write_and_read_folder(spark):
     got = sorted((r["source_file"][5], r["i"], r["s"], r["n"]) for r in back)
     assert got == sorted(rows)
     assert all(r["row_no"] == r["i"] for r in back)
+
+
+def test_report_export_reads_back_exactly(spark, odd_dir):
+    from collections import Counter
+
+    from freightbook.plans.exports import export_report_workbooks
+    from freightbook.plans.folders import LONG_REPORT_COLUMNS
+    from freightbook.plans.report import REPORT_COLUMNS, ReportParams, build_billing_report
+    from freightbook.sources.tables import FreightTables
+
+    report = build_billing_report(FreightTables(spark, odd_dir), ReportParams(start="01/01/2023", end="31/12/2025", customer_text=""))
+    folder = tempfile.mkdtemp(prefix="wb-report-")
+    manifest = export_report_workbooks(report, folder).collect()
+    decoded = read_workbooks(spark, list_inputs(spark, folder, "billing_report_"))
+    assert all(r["header"] == REPORT_COLUMNS for r in file_status(decoded).collect())
+    types = {c: ("long" if c in LONG_REPORT_COLUMNS else "string") for c in REPORT_COLUMNS}
+    back = sheet_rows(decoded, types, blank_as_null=False).select(*REPORT_COLUMNS)
+    assert Counter(map(tuple, back.collect())) == Counter(map(tuple, report.collect()))
+    assert sum(r["row_count"] for r in manifest) == report.count()
+    # Within each file the rows follow the report order: date text, then waybill number.
+    for r in decoded.filter("row_no > 0").groupBy("source_file").agg(F.collect_list(F.struct("row_no", F.col("cells")["shipment_date"].alias("d"), F.col("cells")["waybill_no"].alias("w"))).alias("rows")).collect():
+        rows = sorted(r["rows"], key=lambda x: x["row_no"])
+        keys = [(x["d"] is None, x["d"] or "", x["w"] is None, int(x["w"]) if x["w"] else 0) for x in rows]
+        assert keys == sorted(keys)
