@@ -195,3 +195,29 @@ def unmatched(df: DataFrame, ref: DataFrame, left_key: str, right_key: str) -> D
     """Rows of ``df`` whose key has no row in ``ref`` (left-anti join)."""
     keys = ref.select(F.col(right_key).alias("_ref_key"))
     return df.join(keys, F.col(left_key) == F.col("_ref_key"), "left_anti")
+
+
+# Largest key set broadcast for a semi join: one long per key, about 100 MB
+# as a hashed relation; larger sets are joined by shuffle.
+BROADCAST_KEY_LIMIT = 4_000_000
+
+
+class KeySet:
+    """A materialised set of keys with its exact size, used to cut large tables early.
+
+    ``restrict`` semi-joins a table on the keys: broadcast when the set holds
+    at most ``limit`` keys (checked, not estimated), shuffled otherwise.
+    """
+
+    def __init__(self, keys: DataFrame, column: str, limit: int = BROADCAST_KEY_LIMIT):
+        self.keys = keys.select(F.col(column).alias("_key")).filter(F.col("_key").isNotNull()).distinct()
+        self.size = self.keys.count()
+        self.limit = limit
+
+    @property
+    def broadcast(self) -> bool:
+        return self.size <= self.limit
+
+    def restrict(self, df: DataFrame, key: str) -> DataFrame:
+        keys = F.broadcast(self.keys) if self.broadcast else self.keys
+        return df.join(keys, df[key] == keys["_key"], "left_semi")

@@ -5,12 +5,14 @@ of shipment, road leg, vehicle business line and charge components, with
 each component prorated over the legs, money rendered as Brazilian text, and
 the trip number and service day read from the note.
 
-Plan shape (see ``explain``): the shipment filters reach the Parquet scan;
+Plan shape (see ``explain``): the shipment filters reach the Parquet scan
+and the qualifying shipments are written once to the checkpoint folder;
 dimension tables (branch, business type, the matched parties) are small and
-AQE broadcasts them; charges are cut to the qualifying shipments by a semi
-join and widened with one aggregation on shipment id; the leg, charge and
-shipment-level joins share the shipment-id partitioning; the duplicate
-removal aggregates partially before its shuffle.
+AQE broadcasts them; charges and instalments are cut to the qualifying
+shipments by a semi join, broadcast when the counted key set is small and
+shuffled otherwise; charges are widened with one aggregation on shipment
+id; the leg, charge and shipment-level joins share the shipment-id
+partitioning; the duplicate removal aggregates partially before its shuffle.
 """
 
 from __future__ import annotations
@@ -33,6 +35,7 @@ from freightbook.functions import (
     validate_period,
 )
 from freightbook.operators.joins import (
+    KeySet,
     attach,
     component_counts,
     explode_components,
@@ -43,6 +46,7 @@ from freightbook.operators.joins import (
 )
 from freightbook.operators.columns import map_columns
 from freightbook.operators.proration import prorate
+from freightbook.session import reliable_checkpoint
 from freightbook.sources.tables import FreightTables
 
 # Charge components of the report, by component id, in report order.
@@ -113,14 +117,14 @@ def qualifying_shipments(t: FreightTables, params: ReportParams) -> DataFrame:
 
 def shipment_attributes(t: FreightTables, s: DataFrame) -> DataFrame:
     """Shipment-level report values: date, waybill and its branch, site and latest invoice."""
+    receivables = KeySet(s, "receivable_id")
     s = s.withColumn("_day", as_date("ts"))
     s = attach(s, t.business_type, "business_type_id", "id", {"name": "operating_site"})
     s = attach(
         s, t.waybill, "waybill_id", "id", {"waybill_no": "waybill_no", "branch_id": "_wb_branch_id"}, spread_nulls_by=F.col("id")
     )
     s = attach(s, t.branch, "_wb_branch_id", "id", {"tax_id": "branch_tax_id"})
-    receivables = s.select(F.col("receivable_id").alias("_rid")).filter(F.col("_rid").isNotNull())
-    inst = t.installment.join(receivables, t.installment["receivable_id"] == receivables["_rid"], "left_semi")
+    inst = receivables.restrict(t.installment, "receivable_id")
     invoices = latest_invoice(inst, t.invoice_installment)
     return attach(s, invoices, "receivable_id", "receivable_id", {"invoice_id": "invoice_id"})
 
@@ -148,17 +152,26 @@ def legs_with_business_line(t: FreightTables, s: DataFrame) -> DataFrame:
 
 def shipment_charges(t: FreightTables, s: DataFrame, components: dict[int, str] = COMPONENTS) -> DataFrame:
     """Charges of the qualifying shipments widened to one array column per component."""
-    ids = s.select(F.col("id").alias("_sid"))
-    ch = t.charge.join(ids, t.charge["shipment_id"] == ids["_sid"], "left_semi")
+    ch = KeySet(s, "id").restrict(t.charge, "shipment_id")
     return widen_components(ch, "shipment_id", "component_id", "amount", components)
 
 
+def materialized_shipments(t: FreightTables, params: ReportParams) -> DataFrame:
+    """Qualifying shipments written once to the checkpoint folder.
+
+    The report reads them three times (rows, charges, instalments); the
+    materialised copy is read instead of re-filtering the shipment table, and
+    its exact size decides whether its keys are broadcast.
+    """
+    return reliable_checkpoint(qualifying_shipments(t, params))
+
+
 def combined_rows(t: FreightTables, params: ReportParams) -> DataFrame:
     """All report rows after every join and fan-out, before duplicate removal (typed values)."""
-    s = qualifying_shipments(t, params)
-    s = shipment_attributes(t, s)
+    base = materialized_shipments(t, params)
+    s = shipment_attributes(t, base)
     rows = legs_with_business_line(t, s)
-    charges = shipment_charges(t, s)
+    charges = shipment_charges(t, base)
     rows = attach(rows, charges, "id", "shipment_id", {n: n for n in COMPONENTS.values()})
     rows = explode_components(rows, list(COMPONENTS.values()))
     return rows.select(
@@ -200,11 +213,9 @@ def combined_row_count(t: FreightTables, params: ReportParams) -> DataFrame:
     Each leg-level row fans out into the product over components of
     max(1, rows of that component).  Returns one row: combined_rows.
     """
-    s = qualifying_shipments(t, params)
-    s = shipment_attributes(t, s)
-    rows = legs_with_business_line(t, s)
-    ids = s.select(F.col("id").alias("_sid"))
-    ch = t.charge.join(ids, t.charge["shipment_id"] == ids["_sid"], "left_semi")
+    base = materialized_shipments(t, params)
+    rows = legs_with_business_line(t, shipment_attributes(t, base))
+    ch = KeySet(base, "id").restrict(t.charge, "shipment_id")
     counts = component_counts(ch, "shipment_id", "component_id", COMPONENTS)
     rows = attach(rows, counts, "id", "shipment_id", {n: n for n in COMPONENTS.values()})
     fan = F.lit(1).cast("decimal(38,0)")

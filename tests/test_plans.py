@@ -20,7 +20,9 @@ def test_report_plan_shape(spark, small_dir):
 
 
 def test_shipment_filters_are_pushed(spark, small_dir):
-    df = build_billing_report(FreightTables(spark, small_dir), ReportParams())
+    from freightbook.plans.report import qualifying_shipments
+
+    df = qualifying_shipments(FreightTables(spark, small_dir), ReportParams())
     text = df._jdf.queryExecution().sparkPlan().toString()
     assert "PushedFilters: [In(status" in text or "PushedFilters: [IsNotNull(ts)" in text
     assert "GreaterThanOrEqual(ts," in text
