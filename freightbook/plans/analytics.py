@@ -37,7 +37,7 @@ from freightbook.plans.lookups import (
     operations_of,
     reconciliation_of,
 )
-from freightbook.plans.report import BILLABLE_STATUSES, COMPONENTS, ReportParams, build_billing_report, qualifying_shipments, status_in
+from freightbook.plans.report import BILLABLE_STATUSES, COMPONENTS, ReportParams, build_billing_report, materialized_shipments, status_in
 
 MONEY_SUM = "decimal(25,2)"
 
@@ -263,12 +263,17 @@ def charge_component_totals(spark, source_dir) -> DataFrame:
 
 
 def freight_share_by_truck_month(spark, source_dir, start=STANDARD_START, end=STANDARD_END, text=STANDARD_CUSTOMER_TEXT) -> DataFrame:
-    """Prorated freight per month and normalised truck plate for a customer text and period."""
+    """Prorated freight per month and normalised truck plate for a customer text and period.
+
+    The qualifying shipments are materialised once; only their legs and
+    freight charges are read into the leg-by-charge product.
+    """
     t = tables_of(spark, source_dir)
     params = ReportParams(start=start, end=end, customer_text=text)
-    s = qualifying_shipments(t, params).select(F.col("id").alias("_qid"), month_start("ts").alias("month"))
-    shares = leg_charges_of(t).filter(F.col("component_id") == 1)
-    rows = shares.join(s, shares["shipment_id"] == s["_qid"], "inner")
+    s = materialized_shipments(t, params).select("id", "amount_receivable", month_start("ts").alias("month"))
+    shares = leg_charges_of(t, shipments=s, components=[1])
+    months = s.select(F.col("id").alias("_qid"), "month")
+    rows = shares.join(months, shares["shipment_id"] == months["_qid"], "inner")
     return rows.groupBy("month", normalize_plate("plate").alias("plate_key")).agg(
         F.sum("share").cast("decimal(38,9)").alias("freight_share"),
         F.countDistinct("leg_id").alias("legs"),

@@ -25,7 +25,7 @@ from freightbook.functions import (
     tracker_trip_key,
     validate_period,
 )
-from freightbook.operators.joins import attach, explode_components, join_effective, latest_invoice, widen_components
+from freightbook.operators.joins import KeySet, attach, explode_components, join_effective, latest_invoice, widen_components
 from freightbook.operators.proration import prorate
 from freightbook.operators.reconcile import SystemNames, reconcile, tracker_snapshot, lookup_trip
 from freightbook.operators.rules import STANDARD_RULES, lookup_operation, posting_label, resolve_rules, unique_rules
@@ -172,12 +172,23 @@ def shipment_customer_label(spark, source_dir) -> DataFrame:
     return customer_label_of(t, t.shipment.select("id", "customer_id")).select("id", "customer_label")
 
 
-def leg_charges_of(t: FreightTables, on_zero: str = "zero") -> DataFrame:
-    """Each leg of an existing shipment with each report-component charge row and its share."""
-    s = t.shipment.select(F.col("id").alias("_sid"), "amount_receivable")
-    legs = t.road_leg.select(F.col("id").alias("leg_id"), "shipment_id", "plate", "leg_total")
+def leg_charges_of(t: FreightTables, on_zero: str = "zero", shipments: DataFrame | None = None, components=COMPONENTS) -> DataFrame:
+    """Each leg of an existing shipment with each wanted charge row and its share.
+
+    With ``shipments`` (a frame with id and amount_receivable) only those
+    shipments' legs and charges are read: both tables are cut by a semi join
+    on the counted key set before the leg-by-charge product is formed.
+    """
+    if shipments is None:
+        s = t.shipment.select(F.col("id").alias("_sid"), "amount_receivable")
+        legs_src, charge_src = t.road_leg, t.charge
+    else:
+        s = shipments.select(F.col("id").alias("_sid"), "amount_receivable")
+        keys = KeySet(shipments, "id")
+        legs_src, charge_src = keys.restrict(t.road_leg, "shipment_id"), keys.restrict(t.charge, "shipment_id")
+    legs = legs_src.select(F.col("id").alias("leg_id"), "shipment_id", "plate", "leg_total")
     legs = legs.join(s, legs["shipment_id"] == s["_sid"], "inner").drop("_sid")
-    ch = t.charge.filter(F.col("component_id").isin(list(COMPONENTS))).select(
+    ch = charge_src.filter(F.col("component_id").isin(list(components))).select(
         F.col("shipment_id").alias("_csid"), "component_id", "amount"
     )
     out = legs.join(ch, legs["shipment_id"] == ch["_csid"], "inner").drop("_csid")
