@@ -90,6 +90,14 @@ CLUSTER_SETTINGS: dict[str, str] = {
 }
 
 
+# Settings that must be given when the application starts (spark-submit
+# --conf): checkpoints of finished reports are removed once no DataFrame
+# refers to them, so the shared folder does not grow with every run.
+SUBMIT_SETTINGS: dict[str, str] = {
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+}
+
+
 def apply_cluster_settings(spark: SparkSession, overrides: dict[str, str] | None = None) -> None:
     """Set ``CLUSTER_SETTINGS`` (and any overrides) on a session."""
     for key, value in {**CLUSTER_SETTINGS, **(overrides or {})}.items():
