@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from freightbook.functions import (
     as_date,
+    parse_dmy_text,
     customer_label,
     extract_trip,
     full_label,
@@ -546,4 +547,30 @@ def invoice_coverage_by_customer(spark, source_dir) -> DataFrame:
     return out.withColumn("invoiced_share", F.when(F.col("amount") != 0, share))
 
 
+# Aging buckets of instalments not yet invoiced: (label, first day past due, last day past due).
+AGING_BUCKETS = (("0-30", 0, 30), ("31-60", 31, 60), ("61-90", 61, 90), ("91+", 91, None))
+
+
+def receivable_aging(spark, source_dir, as_of: str = "31/12/2025") -> DataFrame:
+    """Instalments no invoice bills yet, by days past due at ``as_of`` (day-first), with their amounts.
+
+    Buckets: 'not_due' (due after ``as_of``), '0-30', '31-60', '61-90',
+    '91+' days past due, and 'no_due_date'.
+    """
+    day = parse_dmy_text(as_of)
+    t = tables_of(spark, source_dir)
+    billed = t.invoice_installment.select(F.col("installment_id").alias("_billed"))
+    open_inst = t.installment.join(billed, t.installment["id"] == billed["_billed"], "left_anti")
+    past_due = F.datediff(F.lit(day), F.col("due_date"))
+    bucket = F.when(F.col("due_date").isNull(), F.lit("no_due_date")).when(past_due < 0, F.lit("not_due"))
+    for label, lo, hi in AGING_BUCKETS:
+        cond = past_due >= lo if hi is None else past_due.between(lo, hi)
+        bucket = bucket.when(cond, F.lit(label))
+    return open_inst.groupBy(bucket.alias("bucket")).agg(
+        F.count(F.lit(1)).alias("installments"),
+        F.countDistinct("receivable_id").alias("receivables"),
+        _money_sum("amount").alias("amount"),
+    )
+
+
 __all__ = [n for n in dir() if not n.startswith("_") and callable(globals()[n]) and globals()[n].__module__ == __name__]

@@ -609,5 +609,17 @@ g AS (
 SELECT *, CASE WHEN amount <> 0 THEN CAST(coalesce(invoiced_amount, 0) AS DOUBLE) / CAST(amount AS DOUBLE) END AS invoiced_share
 FROM g"""
 
+RECEIVABLE_AGING = """
+SELECT CASE WHEN due_date IS NULL THEN 'no_due_date'
+            WHEN DATE '2025-12-31' - due_date < 0 THEN 'not_due'
+            WHEN DATE '2025-12-31' - due_date <= 30 THEN '0-30'
+            WHEN DATE '2025-12-31' - due_date <= 60 THEN '31-60'
+            WHEN DATE '2025-12-31' - due_date <= 90 THEN '61-90'
+            ELSE '91+' END AS bucket,
+       count(*) AS installments, count(DISTINCT receivable_id) AS receivables,
+       CAST(sum(amount) AS DECIMAL(25,2)) AS amount
+FROM installment i
+WHERE NOT EXISTS (SELECT 1 FROM invoice_installment ii WHERE ii.installment_id = i.id)
+GROUP BY 1"""
 
 __all__ = [n for n in dir() if n.isupper() and not n.startswith("_")]

@@ -71,6 +71,7 @@ JOBS = [
     (analytics.tracker_late_rows, "TRACKER_LATE_ROWS"),
     (analytics.leg_share_by_business_line, "LEG_SHARE_BY_BUSINESS_LINE"),
     (analytics.invoice_coverage_by_customer, "INVOICE_COVERAGE_BY_CUSTOMER"),
+    (analytics.receivable_aging, "RECEIVABLE_AGING"),
 ]
 
 
