@@ -209,8 +209,10 @@ class KeySet:
     at most ``limit`` keys (checked, not estimated), shuffled otherwise.
     """
 
-    def __init__(self, keys: DataFrame, column: str, limit: int = BROADCAST_KEY_LIMIT):
-        self.keys = keys.select(F.col(column).alias("_key")).filter(F.col("_key").isNotNull()).distinct()
+    def __init__(self, keys: DataFrame, column: str, limit: int = BROADCAST_KEY_LIMIT, unique: bool = False):
+        """``unique`` says the column holds no value twice, so no deduplicating shuffle is needed."""
+        keys = keys.select(F.col(column).alias("_key")).filter(F.col("_key").isNotNull())
+        self.keys = keys if unique else keys.distinct()
         self.size = self.keys.count()
         self.limit = limit
 

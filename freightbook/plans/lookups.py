@@ -184,7 +184,7 @@ def leg_charges_of(t: FreightTables, on_zero: str = "zero", shipments: DataFrame
         legs_src, charge_src = t.road_leg, t.charge
     else:
         s = shipments.select(F.col("id").alias("_sid"), "amount_receivable")
-        keys = KeySet(shipments, "id")
+        keys = KeySet(shipments, "id", unique=True)
         legs_src, charge_src = keys.restrict(t.road_leg, "shipment_id"), keys.restrict(t.charge, "shipment_id")
     legs = legs_src.select(F.col("id").alias("leg_id"), "shipment_id", "plate", "leg_total")
     legs = legs.join(s, legs["shipment_id"] == s["_sid"], "inner").drop("_sid")

@@ -152,7 +152,7 @@ def legs_with_business_line(t: FreightTables, s: DataFrame) -> DataFrame:
 
 def shipment_charges(t: FreightTables, s: DataFrame, components: dict[int, str] = COMPONENTS) -> DataFrame:
     """Charges of the qualifying shipments widened to one array column per component."""
-    ch = KeySet(s, "id").restrict(t.charge, "shipment_id")
+    ch = KeySet(s, "id", unique=True).restrict(t.charge, "shipment_id")
     return widen_components(ch, "shipment_id", "component_id", "amount", components)
 
 
@@ -215,7 +215,7 @@ def combined_row_count(t: FreightTables, params: ReportParams) -> DataFrame:
     """
     base = materialized_shipments(t, params)
     rows = legs_with_business_line(t, shipment_attributes(t, base))
-    ch = KeySet(base, "id").restrict(t.charge, "shipment_id")
+    ch = KeySet(base, "id", unique=True).restrict(t.charge, "shipment_id")
     counts = component_counts(ch, "shipment_id", "component_id", COMPONENTS)
     rows = attach(rows, counts, "id", "shipment_id", {n: n for n in COMPONENTS.values()})
     fan = F.lit(1).cast("decimal(38,0)")

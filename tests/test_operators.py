@@ -228,3 +228,18 @@ def test_null_spreading_changes_no_match(spark):
     a = join_effective(f2, eff, "v", "vehicle_id", F.col("d"), columns={"valid_from": "vf"})
     b = join_effective(f2, eff, "v", "vehicle_id", F.col("d"), columns={"valid_from": "vf"}, spread_nulls_by=F.col("k"))
     assert sorted(map(tuple, a.collect()), key=str) == sorted(map(tuple, b.collect()), key=str)
+
+
+def test_key_set_broadcasts_only_below_its_limit(spark):
+    from freightbook.operators.joins import KeySet
+
+    keys = spark.createDataFrame([(i,) for i in [1, 2, 2, 3, None]], "k long")
+    big = spark.createDataFrame([(i % 7, i) for i in range(50)], "k long, v long")
+    small_set, large_set = KeySet(keys, "k"), KeySet(keys, "k", limit=2)
+    assert small_set.size == 3 and small_set.broadcast and not large_set.broadcast
+    want = sorted(r["v"] for r in big.collect() if r["k"] in (1, 2, 3))
+    for ks in (small_set, large_set):
+        out = ks.restrict(big, "k")
+        assert sorted(r["v"] for r in out.collect()) == want
+        plan = out._jdf.queryExecution().executedPlan().toString()
+        assert ("BroadcastHashJoin" in plan) == ks.broadcast or "AdaptiveSparkPlan" in plan
