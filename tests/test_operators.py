@@ -241,5 +241,5 @@ def test_key_set_broadcasts_only_below_its_limit(spark):
     for ks in (small_set, large_set):
         out = ks.restrict(big, "k")
         assert sorted(r["v"] for r in out.collect()) == want
-        plan = out._jdf.queryExecution().executedPlan().toString()
-        assert ("BroadcastHashJoin" in plan) == ks.broadcast or "AdaptiveSparkPlan" in plan
+        hinted = "strategy=broadcast" in out._jdf.queryExecution().analyzed().toString()
+        assert hinted == ks.broadcast
