@@ -66,3 +66,14 @@ def test_without_tracker_nothing_is_checked(spark, small_dir):
     out = audit_report(build_billing_report(t, ReportParams()), standard_rules(t), None)
     assert {r[0] for r in out.select("plate_check").distinct().collect()} <= {"Validação não realizada"}
     assert out.filter(F.col("operation").isNull()).count() == 0
+
+
+def test_audit_outcomes_sum_to_rows(spark, odd_dir):
+    from freightbook.operators.quality import audit_summary
+
+    t = FreightTables(spark, odd_dir)
+    audited = audit_report(build_billing_report(t, ReportParams(start="01/01/2023", end="31/12/2025", customer_text="")), standard_rules(t), t.tracker_trip)
+    r = audit_summary(audited).first()
+    outcomes = r["plates_ok"] + r["trip_not_in_tracker"] + r["trip_not_in_note"] + r["plate_missing"] + r["plate_mismatch"]
+    assert outcomes == r["report_rows"] > 0
+    assert r["trips_found"] == r["report_rows"] - r["trip_not_in_note"]
