@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from freightbook.operators.quality import audit_summary
-from freightbook.operators.reconcile import SystemNames
+from freightbook.operators.reconcile import SystemNames, tracker_snapshot
 from freightbook.plans.audit import AUDIT_COLUMNS, REQUIRED_REPORT_COLUMNS, audit_report
 from freightbook.plans.report import REPORT_COLUMNS
 from freightbook.sources.workbooks import file_status, list_inputs, read_workbooks, sheet_rows, write_workbooks
@@ -67,6 +67,12 @@ def read_tracker_export(spark: SparkSession, folder: str, prefix: str = TRACKER_
     )
 
 
+def tracker_snapshot_of_folder(spark: SparkSession, folder: str, prefix: str = TRACKER_PREFIX) -> DataFrame | None:
+    """One row per trip key from the first tracker export of ``folder`` (by path), or None without one."""
+    rows = read_tracker_export(spark, folder, prefix)
+    return None if rows is None else tracker_snapshot(rows)
+
+
 def _gate(status: DataFrame) -> DataFrame:
     """Per file: accepted flag and reason (decode error or missing required columns)."""
     required = F.array(*[F.lit(c) for c in REQUIRED_REPORT_COLUMNS])

@@ -97,3 +97,24 @@ def test_report_export_reads_back_exactly(spark, odd_dir):
         rows = sorted(r["rows"], key=lambda x: x["row_no"])
         keys = [(x["d"] is None, x["d"] or "", x["w"] is None, int(x["w"]) if x["w"] else 0) for x in rows]
         assert keys == sorted(keys)
+
+
+def test_tracker_snapshot_uses_first_export(spark):
+    from freightbook.plans.folders import TrackerExportError, read_tracker_export, tracker_snapshot_of_folder
+
+    folder = tempfile.mkdtemp(prefix="wb-grid-")
+    assert tracker_snapshot_of_folder(spark, folder) is None
+    # Two made-up tracker exports; only the first by path counts.
+    first = spark.createDataFrame([(1, "10", "abc-1"), (2, "10", "zzz9"), (3, "11.0", " x y ")], "r long, Id string, Placa string")
+    later = spark.createDataFrame([(1, "10", "other")], "r long, Id string, Placa string")
+    write_workbooks(first, folder, F.lit("a"), [F.col("r")], ["Id", "Placa"], lambda k: "Grid_1.xlsx")
+    write_workbooks(later, folder, F.lit("b"), [F.col("r")], ["Id", "Placa"], lambda k: "Grid_2.xlsx")
+    snap = {r["trip_key"]: (r["first_row_no"], r["plate"], r["rows_with_key"], r["plates_differ"]) for r in tracker_snapshot_of_folder(spark, folder).collect()}
+    assert snap == {"10": (1, "ABC1", 2, True), "11": (3, "XY", 1, False)}
+    bad = tempfile.mkdtemp(prefix="wb-grid-bad-")
+    write_workbooks(first.withColumnRenamed("Placa", "Plate"), bad, F.lit("a"), [F.col("r")], ["Id", "Plate"], lambda k: "Grid_1.xlsx")
+    try:
+        read_tracker_export(spark, bad)
+        raise AssertionError("a tracker export without Placa must be rejected")
+    except TrackerExportError as exc:
+        assert "Placa" in str(exc)
