@@ -87,6 +87,29 @@ def resolve_rules(spark: SparkSession, rules: Sequence[OperationRule], branch: D
     return out.select("branch_tax_id", "customer_label", "operation", "suffix", "trip_flag")
 
 
+MAX_RULES = 10_000
+
+
+def materialize_rules(rules: DataFrame) -> DataFrame:
+    """Resolve a rule table once and keep it as a local table.
+
+    Its size is bounded by the rule list (at most ``MAX_RULES`` rows are
+    accepted), so it is collected with one small job, checked for repeated
+    keys, and every audit plan then broadcasts the local rows instead of
+    re-resolving the keys from the branch and party tables.
+    """
+    rows = rules.select(*RULE_SCHEMA.fieldNames()).limit(MAX_RULES + 1).collect()
+    if len(rows) > MAX_RULES:
+        raise ValueError(f"more than {MAX_RULES} operation rules")
+    seen = set()
+    for r in rows:
+        key = (r["branch_tax_id"], r["customer_label"])
+        if key in seen and None not in key:
+            raise ValueError(f"operation rules repeat the key {key}")
+        seen.add(key)
+    return rules.sparkSession.createDataFrame([tuple(r) for r in rows], RULE_SCHEMA)
+
+
 def rules_frame(spark: SparkSession, rows: Sequence[tuple]) -> DataFrame:
     """A rule table given directly as (branch_tax_id, customer_label, operation, suffix, trip_flag)."""
     return spark.createDataFrame(list(rows), RULE_SCHEMA)

@@ -28,7 +28,7 @@ from freightbook.functions import (
 from freightbook.operators.joins import KeySet, attach, explode_components, join_effective, latest_invoice, widen_components
 from freightbook.operators.proration import prorate
 from freightbook.operators.reconcile import SystemNames, reconcile, tracker_snapshot, lookup_trip
-from freightbook.operators.rules import STANDARD_RULES, lookup_operation, posting_label, resolve_rules, unique_rules
+from freightbook.operators.rules import STANDARD_RULES, lookup_operation, materialize_rules, posting_label, resolve_rules
 from freightbook.plans.report import BILLABLE_STATUSES, COMPONENTS, name_contains, status_in
 from freightbook.sources.tables import FreightTables
 
@@ -259,7 +259,7 @@ def note_marker_word(spark, source_dir) -> DataFrame:
 
 def standard_rules(t: FreightTables) -> DataFrame:
     """Rule table of the standard audit, keyed from the branch and party tables."""
-    return unique_rules(resolve_rules(t.spark, STANDARD_RULES, t.branch, t.party))
+    return materialize_rules(resolve_rules(t.spark, STANDARD_RULES, t.branch, t.party))
 
 
 def operations_of(t: FreightTables, rules: DataFrame | None = None) -> DataFrame:

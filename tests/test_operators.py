@@ -243,3 +243,12 @@ def test_key_set_broadcasts_only_below_its_limit(spark):
         assert sorted(r["v"] for r in out.collect()) == want
         hinted = "strategy=broadcast" in out._jdf.queryExecution().analyzed().toString()
         assert hinted == ks.broadcast
+
+
+def test_materialized_rules_reject_repeated_keys(spark):
+    from freightbook.operators.rules import materialize_rules
+
+    ok = materialize_rules(rules_frame(spark, LABEL_RULES))
+    assert ok.count() == 2
+    with pytest.raises(ValueError, match="repeat the key"):
+        materialize_rules(rules_frame(spark, LABEL_RULES + [("B2", "L2", "X", "X", True)]))
