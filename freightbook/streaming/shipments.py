@@ -21,6 +21,7 @@ from freightbook.functions import month_start
 from freightbook.plans.report import BILLABLE_STATUSES
 
 TOTAL_COLUMNS = ["month", "shipments", "billable", "billable_amount"]
+STORE_SCHEMA = "month date, shipments long, billable long, billable_amount decimal(25,2), batch long"
 
 
 def monthly_totals(shipments: DataFrame) -> DataFrame:
@@ -49,6 +50,6 @@ def start_monthly_totals(shipment_stream: DataFrame, store: str, checkpoint: str
 
 def read_monthly_totals(spark: SparkSession, store: str) -> DataFrame:
     """Current totals: the row of the latest batch for each month."""
-    rows = spark.read.parquet(store)
+    rows = spark.read.schema(STORE_SCHEMA).parquet(store)
     latest = rows.groupBy("month").agg(F.max_by(F.struct(*TOTAL_COLUMNS[1:]), F.col("batch")).alias("_t"))
     return latest.select("month", *[F.col("_t").getField(c).alias(c) for c in TOTAL_COLUMNS[1:]])

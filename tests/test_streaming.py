@@ -56,3 +56,13 @@ def test_monthly_totals_restart(spark, odd_dir):
     start_monthly_totals(stream, store, ckpt, trigger={"availableNow": True}).awaitTermination()
     got = Counter(tuple(r) for r in read_monthly_totals(spark, store).collect())
     assert got == Counter(tuple(r) for r in monthly_totals(s).collect())
+
+
+def test_monthly_totals_of_an_empty_stream(spark):
+    root = tempfile.mkdtemp(prefix="stream-empty-")
+    src, store, ckpt = (os.path.join(root, p) for p in ("src", "store", "ckpt"))
+    os.makedirs(src)
+    os.makedirs(store)
+    stream = spark.readStream.schema(SCHEMAS["shipment"]).parquet(src)
+    start_monthly_totals(stream, store, ckpt, trigger={"availableNow": True}).awaitTermination()
+    assert read_monthly_totals(spark, store).count() == 0
