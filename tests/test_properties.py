@@ -77,3 +77,33 @@ def test_audit_outcomes_sum_to_rows(spark, odd_dir):
     outcomes = r["plates_ok"] + r["trip_not_in_tracker"] + r["trip_not_in_note"] + r["plate_missing"] + r["plate_mismatch"]
     assert outcomes == r["report_rows"] > 0
     assert r["trips_found"] == r["report_rows"] - r["trip_not_in_note"]
+
+
+money = st.decimals(min_value=-10**12, max_value=10**12, places=2, allow_nan=False, allow_infinity=False)
+
+
+@settings(max_examples=25, deadline=None)
+@given(st.lists(st.tuples(money, money, money), min_size=1, max_size=40))
+def test_prorate_matches_exact_decimal(spark, rows):
+    from decimal import ROUND_HALF_UP, Decimal, localcontext
+
+    from freightbook.operators.proration import prorate
+
+    df = spark.createDataFrame(rows, "a decimal(15,2), p decimal(15,2), w decimal(15,2)")
+    got = [r[0] for r in df.select(prorate("a", "p", "w", "zero")).collect()]
+    with localcontext() as ctx:
+        ctx.prec = 80
+        for (a, p, w), g in zip(rows, got):
+            want = Decimal(0) if p == 0 or w == 0 else (a * p / w).quantize(Decimal("1e-9"), rounding=ROUND_HALF_UP)
+            assert g == want, (a, p, w, g, want)
+
+
+@settings(max_examples=25, deadline=None)
+@given(st.lists(st.floats(min_value=-1e14, max_value=1e14, allow_nan=False, allow_infinity=False), min_size=1, max_size=40))
+def test_money_text_matches_python_rounding(spark, values):
+    from freightbook.functions import format_brl
+
+    df = spark.createDataFrame([(v,) for v in values], "x double")
+    got = [r[0] for r in df.select(format_brl("x")).collect()]
+    want = [f"{v:,.2f}".translate(str.maketrans(",.", ".,")) for v in values]
+    assert got == want
