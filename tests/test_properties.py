@@ -107,3 +107,26 @@ def test_money_text_matches_python_rounding(spark, values):
     got = [r[0] for r in df.select(format_brl("x")).collect()]
     want = [f"{v:,.2f}".translate(str.maketrans(",.", ".,")) for v in values]
     assert got == want
+
+
+# Notes made up from the characters that matter to the extraction rules.
+note_parts = st.sampled_from(["VG", "vg", "AVG", " ", "\t", " ", "-", "–", "0", "7", "12", "x", "ISENÇÃO", "*", "/"])
+notes = st.lists(note_parts, max_size=14).map("".join)
+
+
+@settings(max_examples=30, deadline=None)
+@given(st.lists(notes, min_size=1, max_size=30))
+def test_trip_and_marker_word_match_plain_python(spark, values):
+    import re
+
+    from freightbook.functions import extract_trip, marker_word, normalize_note
+
+    df = spark.createDataFrame([(v,) for v in values], "note string")
+    got = df.select(extract_trip("note").alias("t"), marker_word(normalize_note("note")).alias("w")).collect()
+    for v, r in zip(values, got):
+        m = re.search(r"VG\s*[-–]\s*([0-9]+)", v)
+        trip = int(m.group(1)) if m and int(m.group(1)) < 2**63 else None
+        assert r["t"] == trip, (v, r["t"], trip)
+        words = v.upper().strip().split()
+        word = next((words[i - 1] for i, w in enumerate(words) if w == "VG" and i > 0), None)
+        assert r["w"] == word, (v, r["w"], word)
