@@ -118,3 +118,16 @@ def test_tracker_snapshot_uses_first_export(spark):
         raise AssertionError("a tracker export without Placa must be rejected")
     except TrackerExportError as exc:
         assert "Placa" in str(exc)
+
+
+def test_export_keeps_undated_rows(spark):
+    from freightbook.plans.exports import export_report_workbooks
+    from freightbook.plans.report import REPORT_COLUMNS
+
+    row = {c: None for c in REPORT_COLUMNS}
+    rows = [dict(row, shipment_date="05-02-2024", note="a"), dict(row, note="no date")]
+    schema = ", ".join(f"{c} {'long' if c in ('waybill_no', 'invoice_id', 'trip_id') else 'string'}" for c in REPORT_COLUMNS)
+    df = spark.createDataFrame([tuple(r[c] for c in REPORT_COLUMNS) for r in rows], schema)
+    manifest = {r["file_name"]: (r["month"], r["row_count"]) for r in export_report_workbooks(df, tempfile.mkdtemp(prefix="wb-undated-")).collect()}
+    assert manifest["billing_report_2024-02.xlsx"][1] == 1
+    assert manifest["billing_report_undated.xlsx"] == (None, 1)
