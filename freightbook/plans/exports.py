@@ -45,7 +45,7 @@ def export_report_workbooks(report: DataFrame, out_dir: str, prefix: str = "bill
         name_of=lambda key: f"{prefix}_{key}.xlsx",
     )
     return manifest.select(
-        F.try_to_date(F.concat(F.col("group_key"), F.lit("-01")), F.lit("yyyy-MM-dd")).alias("month"),
+        F.try_to_date(F.concat(F.col("group_key"), F.lit("-01")), "yyyy-MM-dd").alias("month"),
         "row_count",
         "file_name",
     )
