@@ -93,6 +93,28 @@ def run_period(t: FreightTables, root: str, first: dt.date, last: dt.date, custo
     write_period(report, root, first)
 
 
+def run_periods(t: FreightTables, root: str, first: dt.date, last: dt.date, customer_text: str) -> None:
+    """Backfill every calendar month from ``first`` to ``last`` in one job.
+
+    One report over the whole span, each row stored under the first day of
+    its shipment's month; dynamic partition overwrite replaces exactly those
+    months.  Equal to running each month alone: the shipment date is one of
+    the values duplicates are removed over, so rows of different months
+    never merge.  ``first`` and ``last`` must be the first and last day of
+    months.
+    """
+    if first.day != 1 or (last + dt.timedelta(days=1)).day != 1:
+        raise ValueError("a backfill runs whole months: first must be a month's first day and last a month's last day")
+    report = build_billing_report(t, ReportParams(start=first, end=last, customer_text=customer_text))
+    spark = report.sparkSession
+    previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
+    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
+    try:
+        report.withColumn(PERIOD_COLUMN, report_month()).write.mode("overwrite").partitionBy(PERIOD_COLUMN).parquet(root)
+    finally:
+        spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
+
+
 def read_periods(spark: SparkSession, root: str) -> DataFrame:
     """All stored periods, one row per report row with its period."""
     if not os.path.isdir(root.replace("file:", "")) and root.startswith(("/", "file:")):

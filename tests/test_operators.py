@@ -252,3 +252,21 @@ def test_materialized_rules_reject_repeated_keys(spark):
     assert ok.count() == 2
     with pytest.raises(ValueError, match="repeat the key"):
         materialize_rules(rules_frame(spark, LABEL_RULES + [("B2", "L2", "X", "X", True)]))
+
+
+def test_backfill_equals_monthly_runs(spark, small_dir):
+    import tempfile
+    from collections import Counter
+
+    from freightbook.plans.exports import month_periods, read_periods, run_period, run_periods
+    from freightbook.sources.tables import FreightTables
+
+    t = FreightTables(spark, small_dir)
+    one_by_one, at_once = tempfile.mkdtemp(prefix="months-"), tempfile.mkdtemp(prefix="backfill-")
+    periods = month_periods(2024)[:4]
+    for first, last in periods:
+        run_period(t, one_by_one, first, last, "tupiranga")
+    run_periods(t, at_once, periods[0][0], periods[-1][1], "tupiranga")
+    assert Counter(map(tuple, read_periods(spark, at_once).collect())) == Counter(map(tuple, read_periods(spark, one_by_one).collect()))
+    with pytest.raises(ValueError, match="whole months"):
+        run_periods(t, at_once, dt.date(2024, 1, 2), dt.date(2024, 1, 31), "x")
