@@ -573,4 +573,10 @@ def receivable_aging(spark, source_dir, as_of: str = "31/12/2025") -> DataFrame:
     )
 
 
+def plate_check_by_month(spark, source_dir) -> DataFrame:
+    """Plate check outcomes of all shipment legs per month of the shipment (NULL month for no date)."""
+    rec = reconciliation_of(tables_of(spark, source_dir))
+    return rec.groupBy(month_start("ts").alias("month"), "check_code").agg(F.count(F.lit(1)).alias("legs"))
+
+
 __all__ = [n for n in dir() if not n.startswith("_") and callable(globals()[n]) and globals()[n].__module__ == __name__]

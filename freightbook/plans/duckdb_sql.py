@@ -622,4 +622,9 @@ FROM installment i
 WHERE NOT EXISTS (SELECT 1 FROM invoice_installment ii WHERE ii.installment_id = i.id)
 GROUP BY 1"""
 
+PLATE_CHECK_BY_MONTH = _RECONCILED.replace(
+    "SELECT s.id AS shipment_id, l.id AS leg_id, l.plate,", "SELECT s.id AS shipment_id, l.id AS leg_id, l.plate, s.ts,"
+) + f"""
+SELECT {month('ts')} AS month, check_code, count(*) AS legs FROM checked GROUP BY 1, 2"""
+
 __all__ = [n for n in dir() if n.isupper() and not n.startswith("_")]

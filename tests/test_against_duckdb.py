@@ -72,6 +72,7 @@ JOBS = [
     (analytics.leg_share_by_business_line, "LEG_SHARE_BY_BUSINESS_LINE"),
     (analytics.invoice_coverage_by_customer, "INVOICE_COVERAGE_BY_CUSTOMER"),
     (analytics.receivable_aging, "RECEIVABLE_AGING"),
+    (analytics.plate_check_by_month, "PLATE_CHECK_BY_MONTH"),
 ]
 
 
