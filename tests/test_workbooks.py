@@ -131,3 +131,13 @@ def test_export_keeps_undated_rows(spark):
     manifest = {r["file_name"]: (r["month"], r["row_count"]) for r in export_report_workbooks(df, tempfile.mkdtemp(prefix="wb-undated-")).collect()}
     assert manifest["billing_report_2024-02.xlsx"][1] == 1
     assert manifest["billing_report_undated.xlsx"] == (None, 1)
+
+
+def test_listing_ignores_audited_subfolder(spark):
+    folder = tempfile.mkdtemp(prefix="wb-sub-")
+    os.makedirs(os.path.join(folder, "audited"))
+    for name in ["CONSULTA_a.xlsx", os.path.join("audited", "CONSULTA_a.xlsx")]:
+        with open(os.path.join(folder, name), "wb") as f:
+            f.write(b"x")
+    paths = [r["path"] for r in list_inputs(spark, folder, "CONSULTA").collect()]
+    assert len(paths) == 1 and "/audited/" not in paths[0]
