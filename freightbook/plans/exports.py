@@ -161,6 +161,40 @@ def write_by_month(report: DataFrame, root: str) -> None:
     report.withColumn("month", report_month()).write.mode("overwrite").partitionBy("month").parquet(root)
 
 
+# Blanks around values are part of the data (notes, plates), so nothing is trimmed.
+CSV_OPTIONS = {
+    "sep": ";",
+    "header": "true",
+    "encoding": "UTF-8",
+    "escape": '"',
+    "multiLine": "true",
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
+    "nullValue": "\\N",
+}
+CSV_SCHEMA = ", ".join(
+    f"{c} {'long' if c in ('waybill_no', 'invoice_id', 'trip_id') else 'string'}" for c in REPORT_COLUMNS
+)
+
+
+def write_report_csv(report: DataFrame, root: str) -> None:
+    """Write the report as semicolon-separated text with a header, partitioned by month.
+
+    For reports larger than a spreadsheet holds.  The money text already uses
+    the comma as decimal mark, hence the semicolon; notes with line breaks or
+    quotes are quoted, and NULL is written as ``\\N`` so it stays apart from
+    empty text.  ``read_report_csv`` gives the rows back exactly, except that
+    a text consisting of exactly ``\\N`` would read back as NULL.
+    """
+    out = report.withColumn("month", report_month())
+    out.write.mode("overwrite").options(**CSV_OPTIONS).partitionBy("month").csv(root)
+
+
+def read_report_csv(spark: SparkSession, root: str) -> DataFrame:
+    """Read a report written by ``write_report_csv`` with its declared column types."""
+    return spark.read.options(**CSV_OPTIONS).schema(CSV_SCHEMA + ", month date").csv(root).select(*REPORT_COLUMNS)
+
+
 def billing_report_full_span(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every customer with a trade name, 2023 to 2025, written by month and read back."""
     params = ReportParams(start="01/01/2023", end="31/12/2025", customer_text="")

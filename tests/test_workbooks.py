@@ -141,3 +141,16 @@ def test_listing_ignores_audited_subfolder(spark):
             f.write(b"x")
     paths = [r["path"] for r in list_inputs(spark, folder, "CONSULTA").collect()]
     assert len(paths) == 1 and "/audited/" not in paths[0]
+
+
+def test_report_csv_round_trip(spark, odd_dir):
+    from collections import Counter
+
+    from freightbook.plans.exports import read_report_csv, write_report_csv
+    from freightbook.plans.report import ReportParams, build_billing_report
+    from freightbook.sources.tables import FreightTables
+
+    report = build_billing_report(FreightTables(spark, odd_dir), ReportParams(start="01/01/2023", end="31/12/2025", customer_text=""))
+    root = os.path.join(tempfile.mkdtemp(prefix="csv-report-"), "report")
+    write_report_csv(report, root)
+    assert Counter(map(tuple, read_report_csv(spark, root).collect())) == Counter(map(tuple, report.collect()))
