@@ -32,6 +32,7 @@ def _parser() -> argparse.ArgumentParser:
     audit = sub.add_parser("audit", help="audited billing report")
     report_args(audit)
     audit.add_argument("--no-tracker", action="store_true", help="skip the plate check")
+    audit.add_argument("--replace", action="store_true", help="replace an existing output folder")
     report_args(sub.add_parser("workbooks", help="monthly report spreadsheets"))
     folder = sub.add_parser("audit-folder", help="audit a folder of report spreadsheets")
     folder.add_argument("--source", required=True, help="freight tables, for the operation rules")
@@ -62,7 +63,8 @@ def main(argv: list[str] | None = None) -> int:
             print(f"saved period {save_report(report, args.out, params)} under {args.out}")
         elif args.command == "audit":
             tracker = None if args.no_tracker else tables.tracker_trip
-            audit_report(report, standard_rules(tables), tracker).write.mode("overwrite").parquet(args.out)
+            mode = "overwrite" if args.replace else "errorifexists"
+            audit_report(report, standard_rules(tables), tracker).write.mode(mode).parquet(args.out)
             print(f"audited report written to {args.out}")
         else:
             for row in export_report_workbooks(report, args.out).orderBy("month").collect():

@@ -156,9 +156,13 @@ def load_report(spark: SparkSession, root: str, start: dt.date, end: dt.date) ->
     return df.select(*REPORT_COLUMNS)
 
 
-def write_by_month(report: DataFrame, root: str) -> None:
-    """Write the report as Parquet partitioned by month of its shipment date."""
-    report.withColumn("month", report_month()).write.mode("overwrite").partitionBy("month").parquet(root)
+def write_by_month(report: DataFrame, root: str, replace: bool = False) -> None:
+    """Write the report as Parquet partitioned by month of its shipment date.
+
+    An existing ``root`` is an error unless ``replace`` is set.
+    """
+    mode = "overwrite" if replace else "errorifexists"
+    report.withColumn("month", report_month()).write.mode(mode).partitionBy("month").parquet(root)
 
 
 # Blanks around values are part of the data (notes, plates), so nothing is trimmed.
@@ -177,17 +181,18 @@ CSV_SCHEMA = ", ".join(
 )
 
 
-def write_report_csv(report: DataFrame, root: str) -> None:
+def write_report_csv(report: DataFrame, root: str, replace: bool = False) -> None:
     """Write the report as semicolon-separated text with a header, partitioned by month.
 
-    For reports larger than a spreadsheet holds.  The money text already uses
+    For reports larger than a spreadsheet holds; an existing ``root`` is an
+    error unless ``replace`` is set.  The money text already uses
     the comma as decimal mark, hence the semicolon; notes with line breaks or
     quotes are quoted, and NULL is written as ``\\N`` so it stays apart from
     empty text.  ``read_report_csv`` gives the rows back exactly, except that
     a text consisting of exactly ``\\N`` would read back as NULL.
     """
     out = report.withColumn("month", report_month())
-    out.write.mode("overwrite").options(**CSV_OPTIONS).partitionBy("month").csv(root)
+    out.write.mode("overwrite" if replace else "errorifexists").options(**CSV_OPTIONS).partitionBy("month").csv(root)
 
 
 def read_report_csv(spark: SparkSession, root: str) -> DataFrame:
@@ -199,6 +204,6 @@ def billing_report_full_span(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every customer with a trade name, 2023 to 2025, written by month and read back."""
     params = ReportParams(start="01/01/2023", end="31/12/2025", customer_text="")
     report = build_billing_report(FreightTables(spark, source_dir), params)
-    root = work_dir(spark, "billing_report_full_span")
+    root = os.path.join(work_dir(spark, "billing_report_full_span"), "report")
     write_by_month(report, root)
     return spark.read.parquet(root).select(*REPORT_COLUMNS)

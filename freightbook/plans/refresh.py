@@ -44,12 +44,17 @@ def _has_changes(spark: SparkSession, root: str) -> bool:
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
 
 
-def store_audit(audited: DataFrame, root: str) -> None:
-    """Store an audited report with a stable row id, replacing any stored one and its changes."""
+def store_audit(audited: DataFrame, root: str, replace: bool = False) -> None:
+    """Store an audited report with a stable row id.
+
+    An existing store at ``root`` is an error unless ``replace`` is set, which
+    replaces its rows and its changes.
+    """
+    mode = "overwrite" if replace else "errorifexists"
     rows = audited.select(*AUDITED_COLUMNS).withColumn(ROW_ID, F.monotonically_increasing_id())
-    rows.write.mode("overwrite").parquet(_base(root))
+    rows.write.mode(mode).parquet(_base(root))
     empty = audited.sparkSession.createDataFrame([], CHANGE_SCHEMA)
-    empty.write.mode("overwrite").partitionBy("version").parquet(_changes(root))
+    empty.write.mode(mode).partitionBy("version").parquet(_changes(root))
 
 
 def current_audit(spark: SparkSession, root: str) -> DataFrame:

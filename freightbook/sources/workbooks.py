@@ -224,15 +224,17 @@ def write_workbooks(
     Rows are hash-partitioned on the group and sorted within each partition,
     so each task streams its groups one after the other into their files.
     The manifest (group_key, file_name, row_count, path) is written as
-    Parquet next to the files and read back, so the write runs exactly once.
+    Parquet to a new ``_manifest-<id>`` folder next to the files and read
+    back, so the write runs exactly once.  A workbook of the same name from
+    an earlier export is replaced.
     """
     local = _local(out_dir)
     os.makedirs(local, exist_ok=True)
     keyed = df.withColumn("_group_key", group.cast("string"))
     parts = keyed.repartition("_group_key").sortWithinPartitions(F.col("_group_key"), *order_by)
     manifest = parts.select("_group_key", *columns).mapInArrow(_writer(list(columns), out_dir, name_of, "_group_key"), MANIFEST_SCHEMA)
-    manifest_path = os.path.join(out_dir, "_manifest")
-    manifest.write.mode("overwrite").parquet(manifest_path)
+    manifest_path = os.path.join(out_dir, f"_manifest-{uuid.uuid4().hex[:12]}")
+    manifest.write.mode("errorifexists").parquet(manifest_path)
     return df.sparkSession.read.parquet(manifest_path)
 
 

@@ -69,10 +69,10 @@ def start_tracker_reconciliation(
     legs = legs.select("shipment_id", "leg_id", "trip_id", normalize_plate("plate").alias("plate_key"))
     base_path, legs_path = os.path.join(store, "base"), os.path.join(store, "legs")
     if not _exists(spark, base_path):
-        base_outcomes(legs, names).write.mode("overwrite").parquet(base_path)
+        base_outcomes(legs, names).write.mode("errorifexists").parquet(base_path)
     if not _exists(spark, legs_path):
         keyed = legs.filter(F.col("trip_id").isNotNull()).withColumn("_trip_key", trip_text(F.col("trip_id")))
-        keyed.withColumn("_bucket", _bucket(F.col("_trip_key"), buckets)).write.mode("overwrite").partitionBy("_bucket").parquet(legs_path)
+        keyed.withColumn("_bucket", _bucket(F.col("_trip_key"), buckets)).write.mode("errorifexists").partitionBy("_bucket").parquet(legs_path)
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
         batch = batch.withColumn("_bucket", _bucket(F.col("trip_key"), buckets)).persist()
