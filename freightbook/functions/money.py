@@ -15,7 +15,10 @@ def format_brl(col) -> Column:
     exact binary value, ties to even (2.675 -> '2,67', 0.125 -> '0,12',
     -0.001 -> '-0,00').  NULL, NaN and text that does not parse give '0,00'.
     ``format_number`` groups with ',' and uses '.' for decimals; the two are
-    then swapped.
+    then swapped.  ``format_number`` rounds the double's shortest decimal
+    form, which agrees with its exact binary value below 2**45 (all money
+    amounts); above it a value close to a rounding boundary can round the
+    other way.
     """
     x = as_col(col).try_cast("double")
     x = F.coalesce(F.nanvl(x, F.lit(0.0)), F.lit(0.0))
