@@ -14,12 +14,19 @@ def format_brl(col) -> Column:
     The value is taken as the nearest double and rounded to two decimals on its
     exact binary value, ties to even (2.675 -> '2,67', 0.125 -> '0,12',
     -0.001 -> '-0,00').  NULL, NaN and text that does not parse give '0,00'.
-    ``format_number`` groups with ',' and uses '.' for decimals; the two are
-    then swapped.  ``format_number`` rounds the double's shortest decimal
-    form, which agrees with its exact binary value below 2**45 (all money
-    amounts); above it a value close to a rounding boundary can round the
-    other way.
+
+    The double is split into its whole part and its fraction, both exact
+    below 2**53; the fraction's decimal form is then within 1e-17 of its
+    binary value, so rounding it half to even in decimal rounds the exact
+    value.  The sum is formatted as a decimal (grouping ',' and point '.'),
+    and the two marks are swapped.
     """
     x = as_col(col).try_cast("double")
     x = F.coalesce(F.nanvl(x, F.lit(0.0)), F.lit(0.0))
-    return F.translate(F.format_number(x, 2), ",.", ".,")
+    a = F.abs(x)
+    whole = F.floor(a)
+    cents = F.bround((a - whole).cast("decimal(38,20)"), 2)
+    total = (whole.cast("decimal(38,0)") + cents).cast("decimal(38,2)")
+    negative = (x < 0) | ((x == 0) & (F.atan2(x, F.lit(-1.0)) < 0))
+    text = F.format_number(total, 2)
+    return F.translate(F.when(negative, F.concat(F.lit("-"), text)).otherwise(text), ",.", ".,")

@@ -98,10 +98,9 @@ def test_prorate_matches_exact_decimal(spark, rows):
             assert g == want, (a, p, w, g, want)
 
 
-# Below 2**45 (about 3.5e13, beyond any decimal(15,2) amount) the double's shortest decimal,
-# which format_number rounds, never crosses a rounding boundary away from its exact binary value.
-@settings(max_examples=25, deadline=None)
-@given(st.lists(st.floats(min_value=-(2.0**45), max_value=2.0**45, allow_nan=False, allow_infinity=False), min_size=1, max_size=40))
+# Whole part and fraction of a double are exact below 2**53, the range the money text is exact in.
+@settings(max_examples=40, deadline=None)
+@given(st.lists(st.floats(min_value=-(2.0**53), max_value=2.0**53, allow_nan=False, allow_infinity=False), min_size=1, max_size=40))
 def test_money_text_matches_python_rounding(spark, values):
     from freightbook.functions import format_brl
 
