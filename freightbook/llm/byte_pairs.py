@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
 #: Ids and comparisons that a task remembers of each kind (up to twice as many); bounds its memory.
-REMEMBERED = 300_000
+REMEMBERED = 200_000
 
 #: Unicode's White_Space characters, for a character class.
 _SPACE = r"\t-\r \x85\xa0  -     　"

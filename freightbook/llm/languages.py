@@ -29,6 +29,9 @@ CODES = SYMBOLS**3
 #: Texts that are turned into profiles at a time, by their bytes.
 _CHUNK_BYTES = 1 << 18
 
+#: Texts and trigram vectors that are multiplied at a time; they bound the memory of a task.
+_TEXTS, _VECTORS = 128, 2048
+
 
 @cache
 def _symbols() -> np.ndarray:
@@ -111,11 +114,14 @@ def text_profiles(texts: list[str | None]) -> np.ndarray:
     distinct = np.flatnonzero(seen)
     place = np.cumsum(seen) - 1
     out = np.zeros((len(texts), DIMENSIONS), np.float32)
-    for at in range(0, len(texts), 64):
-        mine = (owner >= at) & (owner < at + 64)
-        n = min(64, len(texts) - at)
+    for at in range(0, len(texts), _TEXTS if len(distinct) else len(texts)):
+        mine = (owner >= at) & (owner < at + _TEXTS)
+        n = min(_TEXTS, len(texts) - at)
         counts = np.bincount((owner[mine] - at) * len(distinct) + place[codes[mine]], minlength=n * len(distinct))
-        out[at : at + n] = counts.reshape(n, -1).astype(np.float32) @ _trigram_vectors(distinct) if len(distinct) else 0
+        counts = counts.reshape(n, -1).astype(np.float32)
+        for code in range(0, len(distinct), _VECTORS):
+            vectors = _trigram_vectors(distinct[code : code + _VECTORS])
+            out[at : at + n] += counts[:, code : code + _VECTORS] @ vectors
     return out
 
 
