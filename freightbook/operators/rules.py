@@ -17,6 +17,7 @@ from pyspark.sql import types as T
 
 from freightbook.functions.labels import customer_label
 from freightbook.functions.text import marker_word, normalize_note
+from freightbook.session import reliable_checkpoint
 
 UNDEFINED = "NÃO DEFINIDO"
 # Prefix that marks a tax-exemption note; accents are required.
@@ -87,27 +88,13 @@ def resolve_rules(spark: SparkSession, rules: Sequence[OperationRule], branch: D
     return out.select("branch_tax_id", "customer_label", "operation", "suffix", "trip_flag")
 
 
-MAX_RULES = 10_000
-
-
 def materialize_rules(rules: DataFrame) -> DataFrame:
-    """Resolve a rule table once and keep it as a local table.
+    """Resolve a rule table once, with a check that no two rules share a key.
 
-    Its size is bounded by the rule list (at most ``MAX_RULES`` rows are
-    accepted), so it is collected with one small job, checked for repeated
-    keys, and every audit plan then broadcasts the local rows instead of
-    re-resolving the keys from the branch and party tables.
+    Audit plans then read the stored rules instead of resolving the keys from the branch and party
+    tables each time.  Spark broadcasts them if they are small.
     """
-    rows = rules.select(*RULE_SCHEMA.fieldNames()).limit(MAX_RULES + 1).collect()
-    if len(rows) > MAX_RULES:
-        raise ValueError(f"more than {MAX_RULES} operation rules")
-    seen = set()
-    for r in rows:
-        key = (r["branch_tax_id"], r["customer_label"])
-        if key in seen and None not in key:
-            raise ValueError(f"operation rules repeat the key {key}")
-        seen.add(key)
-    return rules.sparkSession.createDataFrame([tuple(r) for r in rows], RULE_SCHEMA)
+    return reliable_checkpoint(unique_rules(rules.select(*RULE_SCHEMA.fieldNames())))
 
 
 def rules_frame(spark: SparkSession, rows: Sequence[tuple]) -> DataFrame:
@@ -120,8 +107,7 @@ def lookup_operation(df: DataFrame, rules: DataFrame, tax_col: str = "branch_tax
 
     Exact, case-sensitive match on both parts; a miss or a NULL part gives
     'NÃO DEFINIDO'.  Rule keys must be unique (``unique_rules``), so the
-    join never fans out.  The rule table is broadcast: its size is that of the
-    rule list.
+    join never fans out.
     """
     r = rules.select(
         F.col("branch_tax_id").alias("_r_tax"),
@@ -131,7 +117,7 @@ def lookup_operation(df: DataFrame, rules: DataFrame, tax_col: str = "branch_tax
         F.col("trip_flag").alias("_trip_flag"),
     ).filter(F.col("_r_tax").isNotNull() & F.col("_r_label").isNotNull())
     cond = (df[tax_col] == r["_r_tax"]) & (df[label_col] == r["_r_label"])
-    out = df.join(F.broadcast(r), cond, "left")
+    out = df.join(r, cond, "left")
     out = out.withColumn("operation", F.coalesce(F.col("_r_operation"), F.lit(UNDEFINED)))
     return out.drop("_r_tax", "_r_label", "_r_operation")
 
@@ -146,7 +132,7 @@ def unique_rules(rules: DataFrame) -> DataFrame:
     keys = ["branch_tax_id", "customer_label"]
     counted = rules.withColumn("_rules_per_key", F.count(F.lit(1)).over(Window.partitionBy(*keys)))
     ok = F.when(
-        F.col("_rules_per_key") > 1,
+        (F.col("_rules_per_key") > 1) & F.col("branch_tax_id").isNotNull() & F.col("customer_label").isNotNull(),
         F.raise_error(F.concat(F.lit("operation rules repeat the key "), F.coalesce(F.col("branch_tax_id"), F.lit("NULL")))),
     )
     return counted.withColumn("operation", F.coalesce(ok.cast("string"), F.col("operation"))).drop("_rules_per_key")

@@ -519,8 +519,8 @@ def leg_share_by_business_line(spark, source_dir) -> DataFrame:
     lines = (
         leg_business_line_of(t)
         .filter(F.col("valid_from").isNotNull())
-        .select("leg_id", "business_line", "business_type_id")
-        .dropDuplicates(["leg_id", "business_type_id"])
+        .select("leg_id", "business_line")
+        .distinct()
     )
     s = _billable(t.shipment).filter(F.col("ts").isNotNull()).select(F.col("id").alias("_sid"), month_start("ts").alias("month"))
     shares = leg_charges_of(t).filter(F.col("component_id") == 1)

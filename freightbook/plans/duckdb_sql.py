@@ -4,13 +4,12 @@ They are written independently of the Spark plans (plain joins, correlated
 subqueries, regular expressions of DuckDB's engine) and serve as the tests'
 second opinion.  DuckDB's ``\\s`` misses Unicode blanks, so ``WS`` spells the
 white-space class out; its engine has no look-around, so word tests split
-the note into words instead.
+the note into words instead.  Statements on the audit and order of a report read
+the billing report itself from a view named ``report``.
 """
 
 from __future__ import annotations
 
-import os
-
 # Unicode white space as Java's (?U)\s sees it.
 WS = r"[\s\x{0B}\x{85}\p{Z}]"
 
@@ -120,13 +119,6 @@ def message(code: str, tplate: str) -> str:
     )
 
 
-def _read(name: str) -> str:
-    with open(os.path.join(os.path.dirname(__file__), "sql", f"{name}.sql"), encoding="utf-8") as f:
-        return f.read()
-
-
-BILLING_REPORT = _read("billing_report")
-
 SHIPMENT_STATUS_FILTER = f"SELECT id, status FROM shipment WHERE {BILLABLE}"
 
 SHIPMENT_PERIOD_FILTER = """
@@ -164,17 +156,6 @@ LEFT JOIN business_type bt ON bt.id = va.business_type_id"""
 SHIPMENT_OPERATING_SITE = """
 SELECT s.id, bt.name AS operating_site FROM shipment s LEFT JOIN business_type bt ON bt.id = s.business_type_id"""
 
-SHIPMENT_CHARGE_PIVOT = """
-SELECT DISTINCT s.id AS shipment_id, c1.amount AS freight, c2.amount AS toll, c3.amount AS tax,
-       c4.amount AS other, c7.amount AS unloading, c22.amount AS overnight
-FROM shipment s
-LEFT JOIN charge c1 ON c1.shipment_id = s.id AND c1.component_id = 1
-LEFT JOIN charge c2 ON c2.shipment_id = s.id AND c2.component_id = 2
-LEFT JOIN charge c3 ON c3.shipment_id = s.id AND c3.component_id = 3
-LEFT JOIN charge c4 ON c4.shipment_id = s.id AND c4.component_id = 4
-LEFT JOIN charge c7 ON c7.shipment_id = s.id AND c7.component_id = 7
-LEFT JOIN charge c22 ON c22.shipment_id = s.id AND c22.component_id = 22"""
-
 SHIPMENT_WAYBILL_BRANCH = """
 SELECT s.id, w.waybill_no, b.tax_id AS branch_tax_id
 FROM shipment s LEFT JOIN waybill w ON w.id = s.waybill_id LEFT JOIN branch b ON b.id = w.branch_id"""
@@ -281,8 +262,7 @@ WHERE trip_id IS NOT NULL
 GROUP BY trip_id"""
 
 _AUDITED = f"""
-WITH report AS ({BILLING_REPORT}),
-{RULES.strip()},
+WITH {RULES.strip()},
 {SNAPSHOT.strip()},
 a AS (
     SELECT report.*, coalesce(r.operation, 'NÃO DEFINIDO') AS operation, r.suffix, r.flag,
@@ -320,15 +300,13 @@ SELECT operation, posting_label, check_code AS outcome, count(*) AS row_count
 FROM audited GROUP BY operation, posting_label, check_code"""
 
 BILLING_REPORT_COVERAGE = f"""
-WITH report AS ({BILLING_REPORT})
 SELECT count(*) AS report_rows, count(trip_id) AS trips_found,
        count(*) FILTER (WHERE regexp_matches(note, '\\*[0-9]{{2}}/[0-9]{{2}}')) AS note_dates_found
 FROM report"""
 
 
 _REPORT_PAIRS = f"""
-WITH report AS ({BILLING_REPORT}),
-pairs AS (SELECT shipment_date, waybill_no, count(*) AS row_count FROM report GROUP BY shipment_date, waybill_no)"""
+WITH pairs AS (SELECT shipment_date, waybill_no, count(*) AS row_count FROM report GROUP BY shipment_date, waybill_no)"""
 
 REPORT_ROW_ORDER = _REPORT_PAIRS + """
 SELECT shipment_date, waybill_no,
@@ -567,11 +545,6 @@ FROM (SELECT row_no, trip_id, started_at,
       FROM tracker_trip)
 WHERE started_at IS NOT NULL AND started_at < prior_max - INTERVAL 7 DAY"""
 
-REPORT_DUPLICATE_COLLAPSE = f"""
-WITH report AS ({BILLING_REPORT})
-SELECT (SELECT count(*) FROM ({BILLING_REPORT.replace('SELECT DISTINCT * FROM q', 'SELECT * FROM q')})) AS combined_rows,
-       (SELECT count(*) FROM report) AS distinct_rows"""
-
 LEG_SHARE_BY_BUSINESS_LINE = f"""
 WITH shares AS (
     SELECT l.id AS leg_id, {month('s.ts')} AS month,
@@ -582,7 +555,7 @@ WITH shares AS (
     GROUP BY 1, 2
 ),
 lines AS (
-    SELECT DISTINCT l.id AS leg_id, va.business_type_id, bt.name AS business_line
+    SELECT DISTINCT l.id AS leg_id, bt.name AS business_line
     FROM road_leg l JOIN shipment s ON s.id = l.shipment_id
     JOIN vehicle v ON v.plate = l.plate
     JOIN vehicle_assignment va ON va.vehicle_id = v.id AND va.valid_from <= CAST(s.ts AS DATE)

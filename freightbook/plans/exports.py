@@ -16,7 +16,7 @@ from __future__ import annotations
 import datetime as dt
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from freightbook.operators.ordering import report_sort_keys
@@ -27,6 +27,11 @@ from freightbook.sources.workbooks import write_workbooks
 
 PERIOD_COLUMN = "period"
 
+# Column types of a stored report, stated so that a report without rows reads back too.
+REPORT_SCHEMA = ", ".join(
+    f"{c} {'long' if c in ('waybill_no', 'invoice_id', 'trip_id') else 'string'}" for c in REPORT_COLUMNS
+)
+
 
 def report_month(col: str = "shipment_date"):
     """First day of the month of a 'dd-MM-yyyy' report date."""
@@ -67,24 +72,24 @@ def month_periods(year: int) -> list[tuple[dt.date, dt.date]]:
     return out
 
 
-def write_period(report: DataFrame, root: str, period: dt.date) -> None:
-    """Replace the rows of one period in a period-partitioned report folder.
+def replace_partitions(report: DataFrame, root: str, column: str, values: list) -> None:
+    """Replace the partitions ``values`` of a report folder partitioned by ``column``; others stay.
 
-    Only that period's partition is replaced (dynamic partition overwrite);
-    the new files are staged and appear when the job commits.
+    New files are staged and appear when the job commits, so a stopped run leaves the old rows.  A value
+    for which the report has no rows gets an empty partition in place of its old rows.
     """
-    spark = report.sparkSession
-    previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    try:
-        (
-            report.withColumn(PERIOD_COLUMN, F.lit(period))
-            .write.mode("overwrite")
-            .partitionBy(PERIOD_COLUMN)
-            .parquet(root)
-        )
-    finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
+    counts = Observation()
+    rows = report.observe(counts, *(F.count_if(F.col(column) == F.lit(v)).alias(str(v)) for v in values))
+    rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(column).parquet(root)
+    found = counts.get
+    for value in values:
+        if not found[str(value)]:
+            report.drop(column).limit(0).write.mode("overwrite").parquet(f"{root}/{column}={value}")
+
+
+def write_period(report: DataFrame, root: str, period: dt.date) -> None:
+    """Replace the rows of one period, named by its first day, in a period-partitioned report folder."""
+    replace_partitions(report.withColumn(PERIOD_COLUMN, F.lit(period)), root, PERIOD_COLUMN, [period])
 
 
 def run_period(t: FreightTables, root: str, first: dt.date, last: dt.date, customer_text: str) -> None:
@@ -106,21 +111,14 @@ def run_periods(t: FreightTables, root: str, first: dt.date, last: dt.date, cust
     if first.day != 1 or (last + dt.timedelta(days=1)).day != 1:
         raise ValueError("a backfill runs whole months: first must be a month's first day and last a month's last day")
     report = build_billing_report(t, ReportParams(start=first, end=last, customer_text=customer_text))
-    spark = report.sparkSession
-    previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    try:
-        report.withColumn(PERIOD_COLUMN, report_month()).write.mode("overwrite").partitionBy(PERIOD_COLUMN).parquet(root)
-    finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
+    months = [day for year in range(first.year, last.year + 1) for day, _ in month_periods(year) if first <= day <= last]
+    replace_partitions(report.withColumn(PERIOD_COLUMN, report_month()), root, PERIOD_COLUMN, months)
 
 
 def read_periods(spark: SparkSession, root: str) -> DataFrame:
     """All stored periods, one row per report row with its period."""
-    if not os.path.isdir(root.replace("file:", "")) and root.startswith(("/", "file:")):
-        raise FileNotFoundError(root)
-    df = spark.read.parquet(root)
-    return df.select(F.col(PERIOD_COLUMN).cast("date").alias(PERIOD_COLUMN), *REPORT_COLUMNS)
+    df = spark.read.schema(f"{REPORT_SCHEMA}, {PERIOD_COLUMN} date").parquet(root)
+    return df.select(PERIOD_COLUMN, *REPORT_COLUMNS)
 
 
 REPORT_PERIOD_COLUMN = "report_period"
@@ -140,19 +138,14 @@ def save_report(report: DataFrame, root: str, params: ReportParams) -> str:
     """
     start, end = params.period()
     name = period_name(start, end)
-    spark = report.sparkSession
-    previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    try:
-        report.withColumn(REPORT_PERIOD_COLUMN, F.lit(name)).write.mode("overwrite").partitionBy(REPORT_PERIOD_COLUMN).parquet(root)
-    finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
+    replace_partitions(report.withColumn(REPORT_PERIOD_COLUMN, F.lit(name)), root, REPORT_PERIOD_COLUMN, [name])
     return name
 
 
 def load_report(spark: SparkSession, root: str, start: dt.date, end: dt.date) -> DataFrame:
     """A stored report of one period (partition pruning reads only its files)."""
-    df = spark.read.parquet(root).filter(F.col(REPORT_PERIOD_COLUMN) == period_name(start, end))
+    df = spark.read.schema(f"{REPORT_SCHEMA}, {REPORT_PERIOD_COLUMN} string").parquet(root)
+    df = df.filter(F.col(REPORT_PERIOD_COLUMN) == period_name(start, end))
     return df.select(*REPORT_COLUMNS)
 
 
@@ -162,7 +155,8 @@ def write_by_month(report: DataFrame, root: str, replace: bool = False) -> None:
     An existing ``root`` is an error unless ``replace`` is set.
     """
     mode = "overwrite" if replace else "errorifexists"
-    report.withColumn("month", report_month()).write.mode(mode).partitionBy("month").parquet(root)
+    # One task, or a few for a large month, writes each month, instead of every task a file of every month.
+    report.withColumn("month", report_month()).hint("rebalance", "month").write.mode(mode).partitionBy("month").parquet(root)
 
 
 # Blanks around values are part of the data (notes, plates), so nothing is trimmed.
@@ -176,9 +170,6 @@ CSV_OPTIONS = {
     "ignoreTrailingWhiteSpace": "false",
     "nullValue": "\\N",
 }
-CSV_SCHEMA = ", ".join(
-    f"{c} {'long' if c in ('waybill_no', 'invoice_id', 'trip_id') else 'string'}" for c in REPORT_COLUMNS
-)
 
 
 def write_report_csv(report: DataFrame, root: str, replace: bool = False) -> None:
@@ -197,7 +188,7 @@ def write_report_csv(report: DataFrame, root: str, replace: bool = False) -> Non
 
 def read_report_csv(spark: SparkSession, root: str) -> DataFrame:
     """Read a report written by ``write_report_csv`` with its declared column types."""
-    return spark.read.options(**CSV_OPTIONS).schema(CSV_SCHEMA + ", month date").csv(root).select(*REPORT_COLUMNS)
+    return spark.read.options(**CSV_OPTIONS).schema(REPORT_SCHEMA + ", month date").csv(root).select(*REPORT_COLUMNS)
 
 
 def billing_report_full_span(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -206,4 +197,4 @@ def billing_report_full_span(spark: SparkSession, source_dir: str) -> DataFrame:
     report = build_billing_report(FreightTables(spark, source_dir), params)
     root = os.path.join(work_dir(spark, "billing_report_full_span"), "report")
     write_by_month(report, root)
-    return spark.read.parquet(root).select(*REPORT_COLUMNS)
+    return spark.read.schema(f"{REPORT_SCHEMA}, month date").parquet(root).select(*REPORT_COLUMNS)

@@ -3,20 +3,19 @@
 Each table is read from the source (a JDBC database in parallel ranges of
 its integer first column, or a Parquet export), checked against its
 declared schema, and written as a snapshot that replaces the previous one.
-Values, NULLs and repeated rows are kept exactly.  The row counts come
-from the source scan and from the written snapshot's Parquet footers.
+Values, NULLs and repeated rows are kept exactly.  Rows are
+counted while they are written, so a live table is read once, and again in the
+written snapshot.  The snapshots can be read as a source of the other jobs.
 """
 
 from __future__ import annotations
 
-import os
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from freightbook.session import work_dir
 from freightbook.sources.schemas import SCHEMAS, TABLES
-from freightbook.sources.tables import read_table
+from freightbook.sources.tables import ParquetSource, read_table
 
 
 def snapshot_table(spark: SparkSession, source, name: str, target_root: str) -> tuple[str, int, int]:
@@ -24,9 +23,10 @@ def snapshot_table(spark: SparkSession, source, name: str, target_root: str) ->
     df = read_table(spark, source, name)
     declared = [f.name for f in SCHEMAS[name].fields]
     typed = df.select(*declared)
-    path = os.path.join(target_root, name)
-    typed.write.mode("overwrite").parquet(path)
-    rows_read = df.count()
+    path = ParquetSource(target_root).path(name)
+    scanned = Observation()
+    typed.observe(scanned, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").parquet(path)
+    rows_read = scanned.get["rows"]
     rows_written = spark.read.parquet(path).count()
     if rows_read != rows_written:
         raise RuntimeError(f"snapshot of {name} holds {rows_written} rows, the source {rows_read}")

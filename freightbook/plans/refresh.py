@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from freightbook.operators.reconcile import SystemNames, reconcile
 from freightbook.plans.audit import AUDIT_COLUMNS
 from freightbook.plans.report import REPORT_COLUMNS
-from freightbook.session import reliable_checkpoint
+from freightbook.session import path_exists, reliable_checkpoint
 
 AUDITED_COLUMNS = [*REPORT_COLUMNS, *AUDIT_COLUMNS]
 ROW_ID = "row_id"
@@ -35,15 +35,6 @@ def _changes(root: str) -> str:
     return os.path.join(root, "changes")
 
 
-def _has_changes(spark: SparkSession, root: str) -> bool:
-    path = _changes(root)
-    if path.startswith(("/", "file:")):
-        return os.path.isdir(path[len("file:") :] if path.startswith("file:") else path)
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
-
-
 def store_audit(audited: DataFrame, root: str, replace: bool = False) -> None:
     """Store an audited report with a stable row id.
 
@@ -60,7 +51,7 @@ def store_audit(audited: DataFrame, root: str, replace: bool = False) -> None:
 def current_audit(spark: SparkSession, root: str) -> DataFrame:
     """Stored rows with the latest changed plate check of each row applied (row_id kept)."""
     rows = spark.read.parquet(_base(root))
-    if not _has_changes(spark, root):
+    if not path_exists(spark, _changes(root)):
         return rows
     changes = spark.read.schema(CHANGE_SCHEMA).parquet(_changes(root))
     latest = changes.groupBy(ROW_ID).agg(F.max_by("plate_check", "version").alias("_latest_check"))

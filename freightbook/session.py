@@ -58,6 +58,12 @@ def work_dir(spark: SparkSession, purpose: str) -> str:
     return path
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists in the file system that Spark would read it from."""
+    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hadoop_path)
+
+
 def _as_local_path(path: str) -> str:
     return path[len("file:") :] if path.startswith("file:") else path
 

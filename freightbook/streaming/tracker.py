@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from freightbook.functions import normalize_plate, tracker_trip_key, trip_text
 from freightbook.operators.reconcile import SystemNames, check_code, check_message
+from freightbook.session import path_exists
 
 OUTCOME_COLUMNS = ["shipment_id", "leg_id", "trip_id", "check_code", "plate_check"]
 
@@ -68,17 +69,20 @@ def start_tracker_reconciliation(
     spark = legs.sparkSession
     legs = legs.select("shipment_id", "leg_id", "trip_id", normalize_plate("plate").alias("plate_key"))
     base_path, legs_path = os.path.join(store, "base"), os.path.join(store, "legs")
-    if not _exists(spark, base_path):
-        base_outcomes(legs, names).write.mode("errorifexists").parquet(base_path)
-    if not _exists(spark, legs_path):
-        keyed = legs.filter(F.col("trip_id").isNotNull()).withColumn("_trip_key", trip_text(F.col("trip_id")))
-        keyed.withColumn("_bucket", _bucket(F.col("_trip_key"), buckets)).write.mode("errorifexists").partitionBy("_bucket").parquet(legs_path)
+    keyed = legs.filter(F.col("trip_id").isNotNull()).withColumn("_trip_key", trip_text(F.col("trip_id")))
+    keyed = keyed.withColumn("_bucket", _bucket(F.col("_trip_key"), buckets))
+    legs_schema = keyed.schema
+    # A folder without the marker is what a stopped start left behind; it is written anew.
+    if not path_exists(spark, os.path.join(base_path, "_SUCCESS")):
+        base_outcomes(legs, names).write.mode("overwrite").parquet(base_path)
+    if not path_exists(spark, os.path.join(legs_path, "_SUCCESS")):
+        keyed.write.mode("overwrite").partitionBy("_bucket").parquet(legs_path)
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
         batch = batch.withColumn("_bucket", _bucket(F.col("trip_key"), buckets)).persist()
         try:
             touched = [r[0] for r in batch.select("_bucket").distinct().collect()]
-            keyed_legs = spark.read.parquet(legs_path).filter(F.col("_bucket").isin(touched))
+            keyed_legs = spark.read.schema(legs_schema).parquet(legs_path).filter(F.col("_bucket").isin(touched))
             hit = keyed_legs.join(batch, (keyed_legs["_bucket"] == batch["_bucket"]) & (keyed_legs["_trip_key"] == batch["trip_key"]), "inner")
             changed = _outcomes(hit.withColumn("matched", F.lit(True)), names).select(*OUTCOME_COLUMNS)
             changed.write.mode("overwrite").parquet(os.path.join(store, "changes", f"batch={batch_id}"))
@@ -97,16 +101,8 @@ def read_reconciliation(spark: SparkSession, store: str) -> DataFrame:
     base = spark.read.parquet(os.path.join(store, "base")).withColumn("_batch", F.lit(-1).cast("long"))
     changes_path = os.path.join(store, "changes")
     rows = base
-    if _exists(spark, changes_path):
+    if path_exists(spark, changes_path):
         changes = spark.read.parquet(changes_path).withColumn("_batch", F.col("batch").cast("long")).drop("batch")
         rows = base.unionByName(changes)
     latest = rows.groupBy("shipment_id", "leg_id").agg(F.max_by(F.struct(*OUTCOME_COLUMNS[2:]), F.col("_batch")).alias("_o"))
     return latest.select("shipment_id", "leg_id", *[F.col("_o").getField(c).alias(c) for c in OUTCOME_COLUMNS[2:]])
-
-
-def _exists(spark: SparkSession, path: str) -> bool:
-    if path.startswith(("/", "file:")):
-        return os.path.exists(path[len("file:") :] if path.startswith("file:") else path)
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)

@@ -81,8 +81,10 @@ def duck(source_dir: str) -> duckdb.DuckDBPyConnection:
     return con
 
 
-def duck_rows(source_dir: str, sql: str) -> tuple[list[str], list[tuple]]:
+def duck_rows(source_dir: str, sql: str, **views) -> tuple[list[str], list[tuple]]:
     con = duck(source_dir)
+    for name, rows in views.items():
+        con.register(name, rows)
     rel = con.sql(sql)
     cols = rel.columns
     return cols, rows_of(rel.fetchall())
@@ -96,9 +98,9 @@ def spark_rows(df) -> tuple[list[str], list[tuple]]:
 def compare():
     """Assert a Spark result equals the DuckDB SQL result as a multiset of rows."""
 
-    def _compare(df, source_dir: str, sql: str):
+    def _compare(df, source_dir: str, sql: str, **views):
         s_cols, s_rows = spark_rows(df)
-        d_cols, d_rows = duck_rows(source_dir, sql)
+        d_cols, d_rows = duck_rows(source_dir, sql, **views)
         assert s_cols == d_cols, (s_cols, d_cols)
         assert len(s_rows) == len(d_rows), (len(s_rows), len(d_rows))
         mismatches = [(a, b) for a, b in zip(s_rows, d_rows) if a != b]

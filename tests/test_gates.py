@@ -29,7 +29,7 @@ def test_ingest_keeps_rows_exactly(spark, odd_dir):
     out = tempfile.mkdtemp(prefix="snap-")
     got = {r["table_name"]: r for r in ingest_tables(spark, odd_dir, out, tables=("charge", "branch")).collect()}
     assert got["charge"]["rows_read"] == got["charge"]["rows_written"] == spark.read.parquet(os.path.join(odd_dir, "charge.parquet")).count()
-    a = spark.read.parquet(os.path.join(out, "charge")).exceptAll(spark.read.parquet(os.path.join(odd_dir, "charge.parquet")))
+    a = spark.read.parquet(os.path.join(out, "charge.parquet")).exceptAll(spark.read.parquet(os.path.join(odd_dir, "charge.parquet")))
     assert a.count() == 0
 
 
