@@ -9,6 +9,9 @@ from pyspark.sql import functions as F
 #: Labelled rows to fit on; more labels than that are thinned out evenly by a hash of the key.
 FIT_ROWS = 20_000
 
+#: Each of the many passes over these few rows is one short job of so many tasks.
+FIT_PARTITIONS = 4
+
 
 def bounded_share(labelled: DataFrame, key: str, rows: int = FIT_ROWS) -> DataFrame:
     """About ``rows`` of the labelled rows, or all if there are fewer; always the same ones."""
@@ -20,4 +23,5 @@ def fit(examples: DataFrame, penalty: float = 1e-4) -> LogisticRegressionModel |
     """A model of ``label`` (0 or 1) by ``features``; None unless both labels occur."""
     if examples.select("label").distinct().count() < 2:
         return None
+    examples = examples.repartition(FIT_PARTITIONS)
     return LogisticRegression(maxIter=40, regParam=penalty, standardization=False).fit(examples)
