@@ -61,9 +61,34 @@ class _Remembered(dict):
         self[key] = value
         return value
 
+    def forget(self) -> None:
+        self._older = {}
+        self.clear()
+
+
+def _special_tokens(definition: dict) -> dict[str, int]:
+    return {t["content"]: t["id"] for t in definition["added_tokens"]}
+
+
+class TokenTexts:
+    """Turns token ids into text, as the tokenizer described by ``definition`` does."""
+
+    def __init__(self, definition: dict):
+        tokens = {**definition["model"]["vocab"], **_special_tokens(definition)}
+        self._texts = [""] * (max(tokens.values()) + 1)
+        for text, token in tokens.items():
+            self._texts[token] = text
+
+    def decode(self, ids: bytes) -> str:
+        """The text of packed ids: their token texts with a space between, special tokens included."""
+        return " ".join(map(self._texts.__getitem__, np.frombuffer(ids, "<u4").tolist()))
+
+    def forget(self) -> None:
+        """Nothing is remembered between texts."""
+
 
 class PrefixEncoder:
-    """Encodes texts to token ids and back, as the tokenizer described by ``definition`` does."""
+    """Encodes texts to token ids, as the tokenizer described by ``definition`` does."""
 
     def __init__(self, definition: dict):
         model = definition["model"]
@@ -71,12 +96,8 @@ class PrefixEncoder:
         if model["type"] != "BPE" or not suffix or definition["decoder"] is not None:
             raise ValueError("not a BPE tokenizer with word ends and without a decoder")
         vocabulary: dict[str, int] = model["vocab"]
-        self._special = {t["content"]: t["id"] for t in definition["added_tokens"]}
+        self._special = _special_tokens(definition)
         self._split_special = re.compile("(" + "|".join(map(re.escape, sorted(self._special, key=len, reverse=True))) + ")")
-        size = max([*vocabulary.values(), *self._special.values()]) + 1
-        self._texts = [""] * size
-        for text, token in [*vocabulary.items(), *self._special.items()]:
-            self._texts[token] = text
         pattern = definition["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"]
         self._words = regex.compile(pattern.replace(r"\s", _SPACE)).findall
         self._spaces = re.compile(f"[{_SPACE}]")
@@ -161,14 +182,15 @@ class PrefixEncoder:
             pieces = text.lower().split()
         return b"".join(map(self._ids.__getitem__, pieces))
 
-    def decode(self, ids: bytes) -> str:
-        """The text of packed ids: their token texts with a space between, special tokens included."""
-        return " ".join(map(self._texts.__getitem__, np.frombuffer(ids, "<u4").tolist()))
+    def forget(self) -> None:
+        """Free the memory of all remembered ids and comparisons."""
+        self._ids.forget()
+        self._compatible.forget()
 
 
-@lru_cache(1)
-def _encoder(definition: str) -> PrefixEncoder:
-    return PrefixEncoder(json.loads(definition))
+@lru_cache(2)
+def _coder(kind: type, definition: str) -> PrefixEncoder | TokenTexts:
+    return kind(json.loads(definition))
 
 
 def _shared_definition(df: DataFrame, path: str):
@@ -177,19 +199,21 @@ def _shared_definition(df: DataFrame, path: str):
         return df.sparkSession.sparkContext.broadcast(file.read())
 
 
-def _mapped(df: DataFrame, column: str, name: str, kind: T.DataType, arrow: pa.DataType, definition, method: str) -> DataFrame:
-    """``df`` with a new last column made from ``column`` by a method of the encoder."""
+def _mapped(df: DataFrame, column: str, name: str, kind: T.DataType, arrow: pa.DataType, definition, coder: type, method: str) -> DataFrame:
+    """``df`` with a new last column made from ``column`` by a method of ``coder``."""
     if name in df.columns:
         raise ValueError(f"there is a column {name} already")
     at = df.columns.index(column)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        call = getattr(_encoder(definition.value), method)
+        made = _coder(coder, definition.value)
+        call = getattr(made, method)
         for batch in batches:
             for first in range(0, batch.num_rows, 256):
                 part = batch.slice(first, 256)
                 values = [None if x is None else call(x) for x in part.column(at).to_pylist()]
                 yield pa.RecordBatch.from_arrays([*part.columns, pa.array(values, arrow)], names=[*part.schema.names, name])
+        made.forget()  # the process lives on and runs tasks of other kinds
 
     return df.mapInArrow(run, T.StructType([*df.schema.fields, T.StructField(name, kind)]))
 
@@ -200,9 +224,9 @@ def encode(df: DataFrame, tokenizer_path: str, text_col: str = "text", ids_col:
     ``tokenizer_path`` is read on the driver.  A null text gets null, an empty one no bytes.  Special
     tokens are recognised where their text occurs; none are added.
     """
-    return _mapped(df, text_col, ids_col, T.BinaryType(), pa.binary(), _shared_definition(df, tokenizer_path), "encode")
+    return _mapped(df, text_col, ids_col, T.BinaryType(), pa.binary(), _shared_definition(df, tokenizer_path), PrefixEncoder, "encode")
 
 
 def decode(df: DataFrame, tokenizer_path: str, ids_col: str = "token_ids", text_col: str = "decoded") -> DataFrame:
     """Add ``text_col``: the text of packed ids as ``encode`` makes them.  Null stays null."""
-    return _mapped(df, ids_col, text_col, T.StringType(), pa.string(), _shared_definition(df, tokenizer_path), "decode")
+    return _mapped(df, ids_col, text_col, T.StringType(), pa.string(), _shared_definition(df, tokenizer_path), TokenTexts, "decode")
