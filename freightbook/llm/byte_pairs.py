@@ -26,6 +26,8 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
+from freightbook.llm.tasks import releasing
+
 #: Ids and comparisons that a task remembers of each kind (up to twice as many); bounds its memory.
 REMEMBERED = 200_000
 
@@ -215,7 +217,7 @@ def _mapped(df: DataFrame, column: str, name: str, kind: T.DataType, arrow: pa.D
                 yield pa.RecordBatch.from_arrays([*part.columns, pa.array(values, arrow)], names=[*part.schema.names, name])
         made.forget()  # the process lives on and runs tasks of other kinds
 
-    return df.mapInArrow(run, T.StructType([*df.schema.fields, T.StructField(name, kind)]))
+    return df.mapInArrow(releasing(run), T.StructType([*df.schema.fields, T.StructField(name, kind)]))
 
 
 def encode(df: DataFrame, tokenizer_path: str, text_col: str = "text", ids_col: str = "token_ids") -> DataFrame:

@@ -19,6 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from freightbook.llm.tasks import releasing
 from freightbook.llm.words import LETTERS_DIGITS, documents_words, hash_runs
 from freightbook.session import reliable_checkpoint
 
@@ -84,7 +85,7 @@ def _windows(lengths: list[int] | None, longest: int, known: np.ndarray | None):
 
 def _read(df: DataFrame, key: str, text: str, reader) -> DataFrame:
     rows = df.select(F.col(key).alias("key"), F.col(text).cast("string").alias("text"))
-    return rows.mapInArrow(reader, f"key {rows.schema['key'].dataType.simpleString()}, n_words long, windows {_WINDOW_SQL}")
+    return rows.mapInArrow(releasing(reader), f"key {rows.schema['key'].dataType.simpleString()}, n_words long, windows {_WINDOW_SQL}")
 
 
 def _bit_table(prints: DataFrame) -> np.ndarray:

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from freightbook.llm.tasks import releasing
 from freightbook.llm.words import text_chunks
 
 DIMENSIONS = 1024
@@ -95,7 +96,7 @@ def learn_profiles(labelled: DataFrame, text_col: str = "text", language_col: st
     language or a text are ignored.
     """
     rows = labelled.select(F.col(language_col).cast("string"), F.col(text_col).cast("string")).dropna()
-    counts = rows.mapInArrow(_count, "language string, code long, n long").groupBy("language", "code").agg(F.sum("n").alias("n"))
+    counts = rows.mapInArrow(releasing(_count), "language string, code long, n long").groupBy("language", "code").agg(F.sum("n").alias("n"))
     table = counts.toPandas()
     profiles = {}
     for language, part in sorted(table.groupby("language")):
@@ -151,4 +152,4 @@ def identify_language(df: DataFrame, profiles: dict[str, np.ndarray], text_col:
                     names=[*batch.schema.names, *(f.name for f in new)],
                 )
 
-    return df.mapInArrow(identify, T.StructType([*df.schema.fields, *new]))
+    return df.mapInArrow(releasing(identify), T.StructType([*df.schema.fields, *new]))

@@ -14,6 +14,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
+from freightbook.llm.tasks import releasing
+
 #: Known sentences by name.  ``*`` stands for any words.
 SENTENCES = {
     "apache-notice": "Licensed under the Apache License, Version 2.0",
@@ -148,4 +150,4 @@ def find_licences(df: DataFrame, text_col: str = "text", name: str = "licences")
             rows = [[{"licence": x, "start": a, "end": b} for x, a, b in licences_of(t or "")] for t in batch.column(at).to_pylist()]
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(rows, _ARROW)], names=[*batch.schema.names, name])
 
-    return df.mapInArrow(scan, T.StructType([*df.schema.fields, T.StructField(name, _SPAN)]))
+    return df.mapInArrow(releasing(scan), T.StructType([*df.schema.fields, T.StructField(name, _SPAN)]))

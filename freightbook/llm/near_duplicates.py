@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from freightbook.llm.components import connected_components
+from freightbook.llm.tasks import releasing
 from freightbook.llm.words import VISIBLE, documents_words, hash_runs, mix
 from freightbook.session import reliable_checkpoint
 
@@ -194,7 +195,7 @@ def near_duplicates(
     fields = [T.StructField("id", id_type), T.StructField("set_id", T.LongType()), T.StructField("size", T.LongType())]
     profiles = reliable_checkpoint(
         ids.mapInArrow(
-            _profiler(words),
+            releasing(_profiler(words)),
             T.StructType(
                 [*fields, T.StructField("keys", T.ArrayType(T.LongType())), T.StructField("signature", T.BinaryType())]
             ),
@@ -217,7 +218,7 @@ def near_duplicates(
         pairs.join(marks, "set_id")
         .join(marks.toDF("hub", "hub_signature"), "hub")
         .select("set_id", "hub", "signature", "hub_signature")
-        .mapInArrow(_alike(float(share) / 2), "set_id long, hub long")
+        .mapInArrow(releasing(_alike(float(share) / 2)), "set_id long, hub long")
     )
 
     clusters = connected_components(edges).toDF("set_id", "cluster")
@@ -229,7 +230,7 @@ def near_duplicates(
     links = (
         ids.join(members, ids["id"].eqNullSafe(members["member"]))
         .select("id", "text", "set_id", "cluster", "blocks")
-        .mapInArrow(_members(words), "set_id long, cluster long, blocks int, items binary")
+        .mapInArrow(releasing(_members(words)), "set_id long, cluster long, blocks int, items binary")
         .select("set_id", "items", "cluster", block.alias("block"), F.explode(others).alias("with_block"))
         .groupBy("cluster", F.least("block", "with_block").alias("a"), F.greatest("block", "with_block").alias("b"))
         .applyInArrow(_links(share), "node long, other long")

@@ -26,6 +26,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from freightbook.llm.tasks import releasing
+
 #: Kinds with a known form, in the order in which they are named.
 KNOWN = ("assign", "access", "hex")
 _ASSIGN = re.compile(
@@ -155,7 +157,7 @@ def find_secrets(df: DataFrame, text_col: str = "text", name: str = "secrets", r
                 columns.append(pa.array(clean, pa.string()))
             yield pa.RecordBatch.from_arrays(columns, names=[*batch.schema.names, *(f.name for f in new)])
 
-    return df.mapInArrow(scan, T.StructType([*df.schema.fields, *new]))
+    return df.mapInArrow(releasing(scan), T.StructType([*df.schema.fields, *new]))
 
 
 def span_text(spans) -> Column:
