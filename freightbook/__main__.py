@@ -13,7 +13,7 @@ from __future__ import annotations
 import argparse
 import sys
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -44,9 +44,15 @@ def _parser() -> argparse.ArgumentParser:
     return p
 
 
+def _print_counts(counts: DataFrame) -> None:
+    """Print the counters of a one-row frame, one per line."""
+    for name, value in counts.first().asDict().items():
+        print(f"{name}\t{value}")
+
+
 def main(argv: list[str] | None = None) -> int:
-    from freightbook.plans.audit import audit_report
-    from freightbook.plans.exports import export_report_workbooks, save_report
+    from freightbook.plans.audit import audit_report, audit_summary, report_coverage
+    from freightbook.plans.exports import export_report_workbooks, load_report, save_report
     from freightbook.plans.folders import audit_report_folder
     from freightbook.plans.ingest import ingest_tables
     from freightbook.plans.lookups import standard_rules
@@ -61,11 +67,13 @@ def main(argv: list[str] | None = None) -> int:
         report = build_billing_report(tables, params)
         if args.command == "report":
             print(f"saved period {save_report(report, args.out, params)} under {args.out}")
+            _print_counts(report_coverage(load_report(spark, args.out, *params.period())))
         elif args.command == "audit":
             tracker = None if args.no_tracker else tables.tracker_trip
             mode = "overwrite" if args.replace else "errorifexists"
             audit_report(report, standard_rules(tables), tracker).write.mode(mode).parquet(args.out)
             print(f"audited report written to {args.out}")
+            _print_counts(audit_summary(spark.read.parquet(args.out)))
         else:
             for row in export_report_workbooks(report, args.out).orderBy("month").collect():
                 print(f"{row['file_name']}\t{row['row_count']}")

@@ -148,8 +148,8 @@ def legs_without_business_line(spark, source_dir) -> DataFrame:
     """Legs of billable shipments whose truck has no business line on the shipment date, and why."""
     t = tables_of(spark, source_dir)
     lines = _billable(leg_business_line_of(t))
-    assigned = t.vehicle_assignment.select(F.col("vehicle_id").alias("_av")).distinct().withColumn("_has_assignment", F.lit(True))
-    lines = lines.join(assigned, lines["vehicle_id"] == assigned["_av"], "left")
+    assigned = t.vehicle_assignment.select("vehicle_id").distinct().withColumn("_has_assignment", F.lit(True))
+    lines = attach(lines, assigned, "vehicle_id", "vehicle_id", spread_nulls_by=F.col("leg_id"))
     per_leg = lines.groupBy("leg_id", "shipment_id").agg(
         F.first("plate", ignorenulls=True).alias("plate"),
         F.count("vehicle_id").alias("_vehicles"),
@@ -537,7 +537,7 @@ def invoice_coverage_by_customer(spark, source_dir) -> DataFrame:
     t = tables_of(spark, source_dir)
     s = _billable(t.shipment).filter(F.col("ts").isNotNull())
     inv = latest_invoice(t.installment, t.invoice_installment)
-    s = attach(s, inv, "receivable_id", "receivable_id", {"invoice_id": "invoice_id"})
+    s = attach(s, inv, "receivable_id", "receivable_id", {"invoice_id": "invoice_id"}, spread_nulls_by=F.col("id"))
     out = s.groupBy("customer_id", month_start("ts").alias("month")).agg(
         F.count(F.lit(1)).alias("shipments"),
         _money_sum("amount_receivable").alias("amount"),

@@ -19,10 +19,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from freightbook.operators.quality import audit_summary
-from freightbook.operators.reconcile import SystemNames, tracker_snapshot
+from freightbook.operators.reconcile import SystemNames, messages, tracker_snapshot
 from freightbook.plans.audit import AUDIT_COLUMNS, REQUIRED_REPORT_COLUMNS, audit_report
 from freightbook.plans.report import REPORT_COLUMNS
-from freightbook.sources.workbooks import file_status, list_inputs, read_workbooks, sheet_rows, write_workbooks
+from freightbook.session import reliable_checkpoint
+from freightbook.sources.workbooks import empty_inputs, file_status, list_inputs, read_workbooks, sheet_rows, write_workbooks
 
 REPORT_PREFIX = "CONSULTA"
 TRACKER_PREFIX = "Grid"
@@ -33,7 +34,11 @@ LONG_REPORT_COLUMNS = ("waybill_no", "invoice_id", "trip_id")
 
 
 class TrackerExportError(ValueError):
-    """The tracker export lacks the Id or Placa header."""
+    """The tracker export can't be read or lacks the Id or Placa header."""
+
+    def __init__(self, source_file: str, reason: str):
+        super().__init__(f"{source_file}: {reason}")
+        self.source_file, self.reason = source_file, reason
 
 
 def first_file(files: DataFrame) -> DataFrame:
@@ -54,10 +59,10 @@ def read_tracker_export(spark: SparkSession, folder: str, prefix: str = TRACKER_
         return None
     st = status[0]
     if st["error"] is not None:
-        raise TrackerExportError(f"{st['source_file']}: {st['error']}")
+        raise TrackerExportError(st["source_file"], f"unreadable: {st['error']}")
     missing = [h for h in (TRACKER_ID_HEADER, TRACKER_PLATE_HEADER) if h not in (st["header"] or [])]
     if missing:
-        raise TrackerExportError(f"{st['source_file']} lacks header(s): {', '.join(missing)}")
+        raise TrackerExportError(st["source_file"], f"missing columns: {', '.join(missing)}")
     rows = sheet_rows(decoded, {TRACKER_ID_HEADER: "string", TRACKER_PLATE_HEADER: "string"})
     return rows.select(
         "source_file",
@@ -95,12 +100,16 @@ def audit_report_folder(
 
     Returns (source_file, status, reason, report_rows, trips_found,
     plates_ok, trip_not_in_tracker, trip_not_in_note, plate_missing,
-    plate_mismatch, output_file).  Rejected files have zero counts.
+    plate_mismatch, output_file).  Rejected files have zero counts.  A tracker
+    export that can't be used is a rejected file too, and no plate is checked
+    then; nor are those of a report without a plate column.
     """
+    rejected = [(name, "unreadable: empty file") for name in empty_inputs(spark, folder, REPORT_PREFIX)]
     try:
         tracker = read_tracker_export(spark, folder)
-    except TrackerExportError:
+    except TrackerExportError as unusable:
         tracker = None
+        rejected.append((unusable.source_file, unusable.reason))
     if tracker is not None:
         tracker = tracker.select("row_no", "trip_id", "plate")
     reports = list_inputs(spark, folder, REPORT_PREFIX)
@@ -111,6 +120,10 @@ def audit_report_folder(
     # Report text is read back as written: empty text stays empty, missing cells are NULL.
     rows = sheet_rows(decoded.join(accepted, "path", "left_semi"), types, blank_as_null=False)
     audited = audit_report(rows.select("source_file", "row_no", *REPORT_COLUMNS), rules, tracker, names)
+    unplated = gate.filter(~F.array_contains("header", "plate")).select("source_file", F.lit(True).alias("_unplated"))
+    unchecked = F.when(F.col("_unplated"), messages(names)["not_checked"]).otherwise(F.col("plate_check"))
+    # Both the files and the summary are made from the audited rows.
+    audited = reliable_checkpoint(audited.join(unplated, "source_file", "left").withColumn("plate_check", unchecked).drop("_unplated"))
     out_dir = os.path.join(folder, out_subdir)
     manifest = write_workbooks(
         audited,
@@ -125,7 +138,8 @@ def audit_report_folder(
         manifest.select(F.col("group_key").alias("source_file"), F.col("path").alias("output_file")), "source_file", "left"
     )
     counters = ["report_rows", "trips_found", "plates_ok", "trip_not_in_tracker", "trip_not_in_note", "plate_missing", "plate_mismatch"]
-    return out.select(
+    unread = spark.createDataFrame(rejected, "source_file string, reason string")
+    return out.unionByName(unread, allowMissingColumns=True).select(
         "source_file",
         F.when(F.col("reason").isNull(), F.lit("audited")).otherwise(F.lit("rejected")).alias("status"),
         "reason",

@@ -75,7 +75,7 @@ def shipment_orphans(spark, source_dir) -> DataFrame:
         "business_type_missing": ("business_type_id", t.business_type),
     }
     for flag, (col, dim) in refs.items():
-        found = dim.select(F.col("id").alias(f"_{flag}_k")).distinct().withColumn(f"_{flag}_f", F.lit(True))
+        found = dim.select(F.col("id").alias(f"_{flag}_k")).withColumn(f"_{flag}_f", F.lit(True))
         s = s.join(found, s[col] == found[f"_{flag}_k"], "left")
         s = s.withColumn(flag, F.col(col).isNotNull() & F.col(f"_{flag}_f").isNull()).drop(f"_{flag}_k", f"_{flag}_f")
     any_missing = F.col("branch_missing") | F.col("customer_missing") | F.col("waybill_missing") | F.col("business_type_missing")
@@ -157,7 +157,8 @@ def shipment_latest_invoice(spark, source_dir) -> DataFrame:
     t = tables_of(spark, source_dir)
     inv = latest_invoice(t.installment, t.invoice_installment)
     s = t.shipment.select("id", "receivable_id")
-    return attach(s, inv, "receivable_id", "receivable_id", {"invoice_id": "invoice_id"}).select("id", "invoice_id")
+    s = attach(s, inv, "receivable_id", "receivable_id", {"invoice_id": "invoice_id"}, spread_nulls_by=F.col("id"))
+    return s.select("id", "invoice_id")
 
 
 def customer_label_of(t: FreightTables, s: DataFrame) -> DataFrame:

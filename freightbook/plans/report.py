@@ -126,7 +126,7 @@ def shipment_attributes(t: FreightTables, s: DataFrame) -> DataFrame:
     s = attach(s, t.branch, "_wb_branch_id", "id", {"tax_id": "branch_tax_id"})
     inst = receivables.restrict(t.installment, "receivable_id")
     invoices = latest_invoice(inst, t.invoice_installment)
-    return attach(s, invoices, "receivable_id", "receivable_id", {"invoice_id": "invoice_id"})
+    return attach(s, invoices, "receivable_id", "receivable_id", {"invoice_id": "invoice_id"}, spread_nulls_by=F.col("id"))
 
 
 def legs_with_business_line(t: FreightTables, s: DataFrame) -> DataFrame:

@@ -28,7 +28,7 @@ from pyspark.sql import types as T
 
 from pyspark import cloudpickle
 
-from freightbook.session import reliable_checkpoint
+from freightbook.session import path_exists, reliable_checkpoint
 from freightbook.sources import xlsx
 from freightbook.sources.xlsx import SheetWriter, iter_sheet_rows
 
@@ -56,8 +56,8 @@ def list_inputs(spark: SparkSession, folder: str, prefix: str, extensions: Seque
     """Files directly in ``folder`` whose name starts with ``prefix`` and ends with an extension.
 
     Both tests are case-sensitive.  No match, or a missing folder, gives an
-    empty frame rather than an error; zero-byte files are skipped by Spark's
-    file source.  Returns (path, file_name, length).
+    empty frame rather than an error; Spark's file source skips zero-byte
+    files, which ``empty_inputs`` names.  Returns (path, file_name, length).
     """
     schema = "path string, file_name string, length long"
     try:
@@ -80,6 +80,16 @@ def list_inputs(spark: SparkSession, folder: str, prefix: str, extensions: Seque
     return files.select("path", name.alias("file_name"), "length").filter(name.startswith(prefix) & ext_ok)
 
 
+def empty_inputs(spark: SparkSession, folder: str, prefix: str, extensions: Sequence[str] = WORKBOOK_EXTENSIONS) -> list[str]:
+    """Names of the zero-byte files that ``list_inputs`` would list if they had content."""
+    if not path_exists(spark, folder):
+        return []
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+    listed = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).listStatus(path)
+    names = [f.getPath().getName() for f in listed if f.isFile() and f.getLen() == 0]
+    return sorted(n for n in names if n.startswith(prefix) and n.endswith(tuple(extensions)))
+
+
 _DECODED_ARROW = pa.schema(
     [
         ("source_file", pa.string()),

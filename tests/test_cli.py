@@ -21,4 +21,7 @@ def test_report_and_audit_commands(spark, small_dir, capsys):
     assert got.count() == build_billing_report(FreightTables(spark, small_dir), params).count()
     assert main(["audit", *args, "--out", os.path.join(out, "audit")]) == 0
     assert spark.read.parquet(os.path.join(out, "audit")).columns[-1] == "plate_check"
-    assert "saved period 2024-01-01_2024-12-31" in capsys.readouterr().out
+    printed = capsys.readouterr().out.splitlines()
+    assert any(line.startswith("saved period 2024-01-01_2024-12-31") for line in printed)
+    assert printed.count(f"report_rows\t{got.count()}") == 2  # of the report and of the audit
+    assert any(line.startswith("note_dates_found\t") for line in printed)

@@ -143,6 +143,33 @@ def test_listing_ignores_audited_subfolder(spark):
     assert len(paths) == 1 and "/audited/" not in paths[0]
 
 
+def test_folder_audit_names_what_it_rejects(spark, small_dir):
+    from freightbook.plans.folders import audit_report_folder
+    from freightbook.plans.lookups import standard_rules
+    from freightbook.sources.tables import FreightTables
+
+    folder = tempfile.mkdtemp(prefix="wb-audit-")
+    # Reports and a tracker export without plates, made up for the test.
+    rows = spark.createDataFrame([(1, "1", "A", "VG 123456"), (2, "1", "A", None)], "n long, branch_tax_id string, customer_label string, note string")
+    write_workbooks(rows, folder, F.lit("a"), [F.col("n")], rows.columns[1:], lambda k: "CONSULTA_a.xlsx")
+    write_workbooks(rows, folder, F.lit("g"), [F.col("n")], ["n"], lambda k: "Grid_a.xlsx")
+    open(os.path.join(folder, "CONSULTA_b.xlsx"), "wb").close()
+    rules = standard_rules(FreightTables(spark, small_dir))
+    found = {r["source_file"]: r for r in audit_report_folder(spark, folder, rules).collect()}
+    assert {k: (r["status"], r["reason"]) for k, r in found.items()} == {
+        "CONSULTA_a.xlsx": ("audited", None),
+        "CONSULTA_b.xlsx": ("rejected", "unreadable: empty file"),
+        "Grid_a.xlsx": ("rejected", "missing columns: Id, Placa"),
+    }
+
+    write_workbooks(rows.select("n", F.col("n").alias("Id"), F.lit("AAA1A11").alias("Placa")), folder, F.lit("g"), [F.col("n")], ["Id", "Placa"], lambda k: "Grid_a.xlsx")
+    found = {r["source_file"]: r for r in audit_report_folder(spark, folder, rules).collect()}
+    assert sorted(found) == ["CONSULTA_a.xlsx", "CONSULTA_b.xlsx"]
+    assert found["CONSULTA_a.xlsx"]["report_rows"] == 2 and found["CONSULTA_a.xlsx"]["plate_missing"] == 0
+    audited = read_workbooks(spark, list_inputs(spark, os.path.join(folder, "audited"), "CONSULTA"))
+    assert {r["plate_check"] for r in sheet_rows(audited, {"plate_check": "string"}).collect()} == {"Validação não realizada"}
+
+
 def test_report_csv_round_trip(spark, odd_dir):
     from collections import Counter
 
