@@ -8,7 +8,7 @@ executor costs part of one stage only.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from freightbook.llm.byte_pairs import decode, encode
@@ -22,36 +22,45 @@ from freightbook.session import work_dir
 _KEY = "document_key"
 
 
-def _keyed(docs: DataFrame) -> DataFrame:
-    """``docs`` with a key by id and text: ids may be null or repeat, and equal rows are one document."""
-    return docs.withColumn(_KEY, F.xxhash64("doc_id", "text"))
+def _packed(docs: DataFrame) -> DataFrame:
+    """A key by id and text, the text, and all else in one column, whose names can't clash with an operator's.
+
+    Ids may be null or repeat; rows with equal id and text are one document.
+    """
+    others = [c for c in docs.columns if c != "text"]
+    return docs.select(F.xxhash64("doc_id", "text").alias(_KEY), "text", F.struct(*others).alias("others"))
+
+
+def _unpacked(rows: DataFrame, columns: list[str], **changed: Column) -> DataFrame:
+    """The documents of packed rows, with new values for the ``changed`` columns among theirs."""
+    values = {"text": F.col("text"), **changed}
+    return rows.select(*(values.get(c, F.col("others").getField(c)).alias(c) for c in columns))
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents without a letter, whose language can't be told."""
-    found = identify_language(docs, learn_profiles(docs))
-    return found.where(F.col("lang_pred") != UNKNOWN).select(*docs.columns)
+    found = identify_language(_packed(docs).drop(_KEY), learn_profiles(docs))
+    return _unpacked(found.where(F.col("lang_pred") != UNKNOWN), docs.columns)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep one document of each group of near duplicates (five-word shingles, 0.8 alike)."""
-    keyed = _keyed(docs)
-    kept = near_duplicates(keyed, id_col=_KEY).where("kept").select(_KEY)
-    return keyed.join(kept.distinct(), _KEY).dropDuplicates([_KEY]).select(*docs.columns)
+    rows = _packed(docs)
+    kept = near_duplicates(rows, id_col=_KEY).where("kept").select(_KEY)
+    return _unpacked(rows.join(kept.distinct(), _KEY).dropDuplicates([_KEY]), docs.columns)
 
 
 def drop_benchmark_text(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents of which a twentieth or more is benchmark text."""
-    keyed = _keyed(docs)
-    hits = benchmark_hits(keyed, spark.read.parquet(f"{folder}/benchmark.parquet"), id_col=_KEY)
-    return keyed.join(hits.where(contaminated()).select(_KEY), _KEY, "left_anti").select(*docs.columns)
+    rows = _packed(docs)
+    hits = benchmark_hits(rows, spark.read.parquet(f"{folder}/benchmark.parquet"), id_col=_KEY)
+    return _unpacked(rows.join(hits.where(contaminated()).select(_KEY), _KEY, "left_anti"), docs.columns)
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Replace secrets by a mark; all documents stay."""
-    clean = find_secrets(docs, name="secret_spans", redacted="clean_text")
-    changed = {"text": F.col("clean_text"), "n_chars": F.length("clean_text").cast("long")}
-    return clean.select(*(changed[c].alias(c) if c in changed else c for c in docs.columns))
+    clean = find_secrets(_packed(docs).drop(_KEY), redacted="clean")
+    return _unpacked(clean, docs.columns, text=F.col("clean"), n_chars=F.length("clean").cast("long"))
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

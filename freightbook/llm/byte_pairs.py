@@ -202,9 +202,8 @@ def _shared_definition(df: DataFrame, path: str):
 
 
 def _mapped(df: DataFrame, column: str, name: str, kind: T.DataType, arrow: pa.DataType, definition, coder: type, method: str) -> DataFrame:
-    """``df`` with a new last column made from ``column`` by a method of ``coder``."""
-    if name in df.columns:
-        raise ValueError(f"there is a column {name} already")
+    """``df`` with a last column made from ``column`` by a method of ``coder``; one of that name is replaced."""
+    df = df.drop(name)
     at = df.columns.index(column)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -224,11 +223,14 @@ def encode(df: DataFrame, tokenizer_path: str, text_col: str = "text", ids_col:
     """Add ``ids_col``: the ids of each text, packed as little-endian unsigned 32-bit integers.
 
     ``tokenizer_path`` is read on the driver.  A null text gets null, an empty one no bytes.  Special
-    tokens are recognised where their text occurs; none are added.
+    tokens are recognised where their text occurs; none are added.  A column ``ids_col`` is replaced.
     """
     return _mapped(df, text_col, ids_col, T.BinaryType(), pa.binary(), _shared_definition(df, tokenizer_path), PrefixEncoder, "encode")
 
 
 def decode(df: DataFrame, tokenizer_path: str, ids_col: str = "token_ids", text_col: str = "decoded") -> DataFrame:
-    """Add ``text_col``: the text of packed ids as ``encode`` makes them.  Null stays null."""
+    """Add ``text_col``: the text of packed ids as ``encode`` makes them.  Null stays null.
+
+    A column ``text_col`` is replaced.
+    """
     return _mapped(df, ids_col, text_col, T.StringType(), pa.string(), _shared_definition(df, tokenizer_path), TokenTexts, "decode")

@@ -130,10 +130,10 @@ def identify_language(df: DataFrame, profiles: dict[str, np.ndarray], text_col:
     """Add ``lang_pred`` and ``score``, the cosine with that language's prototype (0 at least).
 
     Null texts, texts without a letter, and all texts if no language was learned get ``und`` and 0.
+    Columns of these names are replaced.
     """
     new = [T.StructField("lang_pred", T.StringType()), T.StructField("score", T.DoubleType())]
-    if taken := {f.name for f in new} & set(df.columns):
-        raise ValueError(f"columns that exist already: {sorted(taken)}")
+    df = df.drop(*(f.name for f in new))
     at, names = df.columns.index(text_col), np.array([*profiles, UNKNOWN])
     prototypes = np.array(list(profiles.values()), np.float32).reshape(-1, DIMENSIONS)
 

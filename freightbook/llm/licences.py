@@ -139,10 +139,9 @@ _ARROW = pa.list_(pa.struct([("licence", pa.string()), ("start", pa.int32()), ("
 def find_licences(df: DataFrame, text_col: str = "text", name: str = "licences") -> DataFrame:
     """Add ``name``: licence, start and end (in characters) of each licence in a text, in order.
 
-    Null and empty texts have none.
+    Null and empty texts have none.  A column of that name is replaced.
     """
-    if name in df.columns:
-        raise ValueError(f"there is a column {name} already")
+    df = df.drop(name)
     at = df.columns.index(text_col)
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -85,7 +85,8 @@ def judge_quality(
     Null and empty texts speak neither for nor against themselves.  Without both labels all are kept.
     """
     labelled = labelled.dropna(subset=["label"]).withColumn("label", F.col("label").cast("double"))
-    model = fit(_hashed(bounded_share(labelled, id_col), text_col).select("features", "label"), penalty=1e-3)
+    examples = bounded_share(labelled, id_col).select(F.col(text_col).alias("text"), "label")
+    model = fit(_hashed(examples, "text").select("features", "label"), penalty=1e-3)
     if model is None:
         return df.select(id_col, F.lit(1.0).alias("quality"), F.lit(True).alias("keep"))
     places = labelled.select(F.col(host_col).alias("host"), F.col(path_col).alias("path"), "label")

@@ -137,13 +137,12 @@ def find_secrets(df: DataFrame, text_col: str = "text", name: str = "secrets", r
     """Add ``name``: kind, start and end (exclusive) of each text's secrets, in characters.
 
     With ``redacted``, a column of that name gets the text with secrets replaced by ``[secret]``.
-    Null and empty texts have none; a null text stays null.
+    Null and empty texts have none; a null text stays null.  Columns of these names are replaced.
     """
     new = [T.StructField(name, T.ArrayType(SPAN))]
     if redacted:
         new.append(T.StructField(redacted, T.StringType()))
-    if taken := {f.name for f in new} & set(df.columns):
-        raise ValueError(f"columns that exist already: {sorted(taken)}")
+    df = df.drop(*(f.name for f in new))
     at = df.columns.index(text_col)
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -87,7 +87,7 @@ def number_rows(df: DataFrame, keys: list[str], name: str) -> tuple[DataFrame, i
 
 
 def _new_name(df: DataFrame, name: str) -> str:
-    while name in df.columns:
+    while name in map(str.lower, df.columns):
         name += "_"
     return name
 
@@ -96,10 +96,10 @@ def assign_shards(df: DataFrame, keys: list[str], shards: int, seed: int = 0) ->
     """Add ``shard`` (0 to shards - 1) and ``slot`` (from 0 without gaps in each shard) to every row.
 
     Shard sizes differ by one row at most.  The same rows, keys, number of shards and seed give the same
-    result on any cluster.  Nulls are ordinary values.  ``df`` must not have columns ``shard`` or ``slot``.
+    result on any cluster.  Nulls are ordinary values.  Columns ``shard`` and ``slot`` of ``df`` are replaced,
+    so they can't be keys.
     """
-    if taken := {"shard", "slot"} & set(df.columns):
-        raise ValueError(f"columns that exist already: {sorted(taken)}")
+    df = df.drop("shard", "slot")
     number = _new_name(df, "number")
     numbered, rows = number_rows(df, keys, number)
     place = permuted(df.sparkSession, F.col(number), rows, seed)

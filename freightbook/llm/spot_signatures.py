@@ -62,7 +62,7 @@ def with_next(df: DataFrame, order_col: str, value_col: str, name: str) -> DataF
 
     Rows are dealt into ranges with about as many rows each.  The first row of each range also visits the
     range before, so that every row finds its successor in its own range after one shuffle.  Null sorts
-    first; rows with equal order are taken by the value's hash.
+    first; rows with equal order are taken by the value's hash.  A column ``name`` is replaced.
     """
     spark = df.sparkSession
     ranges = int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -75,7 +75,7 @@ def with_next(df: DataFrame, order_col: str, value_col: str, name: str) -> DataF
     visits = F.when(F.array_contains(starts, key), F.array(own, F.pmod(own - 1, F.lit(len(bounds))) + len(bounds)))
     place = F.explode(F.coalesce(visits, F.array(own)))  # visitors count on from the number of ranges
 
-    columns = df.columns
+    columns = df.drop(name).columns
     rows = df.select(F.struct(*columns).alias("row"), F.col(value_col).alias("value"), key.alias("key"), place.alias("place"))
     visitor = F.col("place") >= len(bounds)
     order = Window.partitionBy(F.pmod("place", F.lit(len(bounds)))).orderBy(visitor, "key", F.xxhash64("value"))

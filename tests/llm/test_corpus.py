@@ -24,7 +24,10 @@ from freightbook.llm.shards import assign_shards
 from freightbook.llm.spot_signatures import fingerprint, likeness, with_next
 from freightbook.llm.url_filter import judge_urls
 
-SCHEMA = "doc_id long, text string, row string, key string, id long, window string"
+#: Names that operators use inside, and names of their results.
+CLASHING = ["row", "key", "id", "window", "group", "place", "score", "lang_pred", "secrets", "licences", "shard", "slot", "token_ids",
+            "decoded", "next", "features", "kept", "n_words"]
+SCHEMA = "doc_id long, text string, " + ", ".join(f"{name} string" for name in CLASHING)
 WORDS = [a + b + c for a in ("ba", "ko", "ri", "tu") for b in ("na", "lo", "mi", "s") for c in ("", "t", "ren", "da")]
 
 
@@ -35,7 +38,7 @@ def prose(seed: int, n: int) -> list[str]:
 def table(spark, texts, ids=None):
     """Documents with further columns whose names clash with those the operators use inside."""
     ids = range(len(texts)) if ids is None else ids
-    return spark.createDataFrame([(i, t, "r", None, 7, "w") for i, t in zip(ids, texts)], SCHEMA)
+    return spark.createDataFrame([(i, t, None, *CLASHING[1:]) for i, t in zip(ids, texts)], SCHEMA)
 
 
 def odd_texts() -> list[str | None]:
@@ -196,7 +199,8 @@ def test_quality_of_documents_held_out(spark):
 
     schema = "doc_id long, text string, host string, path string, label int"
     new = spark.createDataFrame(rows(range(1000, 1060), False) + [(1, None, "h0", "p", None), (2, "", "new", None, None)], schema)
-    got = judge_quality(new, spark.createDataFrame(rows(range(200), True), schema)).collect()
+    new = new.withColumn("features", F.lit("f"))
+    got = judge_quality(new, spark.createDataFrame(rows(range(200), True), schema).withColumn("features", F.lit("f"))).collect()
     assert len(got) == 62
     assert sum(r["keep"] == (r["doc_id"] % 2 == 0) for r in got if r["doc_id"] >= 1000) >= 57
     assert all(r["keep"] for r in judge_quality(new, new).collect())
@@ -220,13 +224,18 @@ def test_pipeline_stages_keep_clean_documents(spark, tmp_path):
     item = " ".join(prose(50, 40))
     texts = [*clean, clean[0], clean[1] + " more", None, "1234 !!", item, clean[2][:200] + " password=made4test99"]
     ids = [*range(len(texts) - 1), None]
-    docs = spark.createDataFrame([(i, t, "xx", "s", 0, 1) for i, t in zip(ids, texts)], "doc_id long, text string, lang string, source string, n_chars long, text_ int")
+    schema = "doc_id long, text string, lang string, source string, n_chars long, score int, others string, document_key string, clean string"
+    docs = spark.createDataFrame([(i, t, "xx", "s", 0, 1, "o", "d", "c") for i, t in zip(ids, texts)], schema)
     docs.write.parquet(str(tmp_path / "documents.parquet"))
     spark.createDataFrame([(1, item)], "item_id long, text string").write.parquet(str(tmp_path / "benchmark.parquet"))
     rows = corpus_pipeline.run(spark, str(tmp_path)).collect()
     kept = {r["doc_id"] for r in rows}
     assert len(rows) == 11 and None in kept and set(range(2, 10)) < kept
     assert not {12, 13, 14} & kept
+    for _, stage in corpus_pipeline.STAGES[:-1]:
+        passed = stage(spark, docs, str(tmp_path))
+        assert passed.schema.names == docs.schema.names
+        assert {tuple(r) for r in passed.select("score", "others", "document_key", "clean").collect()} == {(1, "o", "d", "c")}
     empty = docs.limit(0)
     for _, stage in corpus_pipeline.STAGES:
         assert stage(spark, empty, str(tmp_path)).count() == 0
