@@ -19,7 +19,7 @@ from freightbook.operators.quality import audit_summary, coverage
 from freightbook.operators.reconcile import SystemNames, code_of_message, reconcile
 from freightbook.operators.rules import classify
 from freightbook.plans.lookups import standard_rules
-from freightbook.plans.report import ReportParams, build_billing_report, combined_row_count
+from freightbook.plans.report import ReportParams, build_billing_report, combined_row_count, combined_rows, materialized_shipments
 from freightbook.sources.tables import FreightTables
 
 AUDIT_COLUMNS = ["operation", "posting_label", "plate_check"]
@@ -100,8 +100,9 @@ def report_duplicate_collapse(spark, source_dir) -> DataFrame:
     """Rows before and after the report's duplicate removal (a check on join fan-out)."""
     t = FreightTables(spark, source_dir)
     params = ReportParams()
-    combined = combined_row_count(t, params)
-    distinct = build_billing_report(t, params).agg(F.count(F.lit(1)).alias("distinct_rows"))
+    base = materialized_shipments(t, params)
+    combined = combined_row_count(t, base)
+    distinct = combined_rows(t, params, base).distinct().agg(F.count(F.lit(1)).alias("distinct_rows"))
     both = combined.select("combined_rows", F.lit(None).cast("long").alias("distinct_rows")).unionByName(
         distinct.select(F.lit(None).cast("long").alias("combined_rows"), "distinct_rows")
     )

@@ -20,6 +20,9 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from freightbook.operators.ordering import report_sort_keys
+from freightbook.operators.quality import audit_summary
+from freightbook.plans.audit import AUDIT_COLUMNS, audit_report, report_coverage
+from freightbook.plans.lookups import standard_rules
 from freightbook.plans.report import REPORT_COLUMNS, ReportParams, build_billing_report
 from freightbook.session import work_dir
 from freightbook.sources.tables import FreightTables
@@ -142,11 +145,44 @@ def save_report(report: DataFrame, root: str, params: ReportParams) -> str:
     return name
 
 
-def load_report(spark: SparkSession, root: str, start: dt.date, end: dt.date) -> DataFrame:
-    """A stored report of one period (partition pruning reads only its files)."""
-    df = spark.read.schema(f"{REPORT_SCHEMA}, {REPORT_PERIOD_COLUMN} string").parquet(root)
+def load_report(spark: SparkSession, root: str, start: dt.date, end: dt.date, audited: bool = False) -> DataFrame:
+    """A stored report of one period (partition pruning reads only its files), ``audited`` with its audit columns."""
+    more = AUDIT_COLUMNS if audited else []
+    schema = ", ".join([REPORT_SCHEMA, *(f"{c} string" for c in more), f"{REPORT_PERIOD_COLUMN} string"])
+    df = spark.read.schema(schema).parquet(root)
     df = df.filter(F.col(REPORT_PERIOD_COLUMN) == period_name(start, end))
-    return df.select(*REPORT_COLUMNS)
+    return df.select(*REPORT_COLUMNS, *more)
+
+
+def publish_report(t: FreightTables, root: str, params: ReportParams = ReportParams()) -> DataFrame:
+    """Store the report of a period and its counts, and return the stored rows.
+
+    ``reports`` and ``report_counts`` below ``root`` hold one partition for
+    each period; publishing a period again replaces it.
+    """
+    save_report(build_billing_report(t, params), f"{root}/reports", params)
+    stored = load_report(t.spark, f"{root}/reports", *params.period())
+    save_report(report_coverage(stored), f"{root}/report_counts", params)
+    return stored
+
+
+def publish_audit(t: FreightTables, root: str, params: ReportParams = ReportParams()) -> DataFrame:
+    """Publish a report, audit it, store that in ``audited`` and its counters in ``audit_counts``; returns the audit."""
+    audited = audit_report(publish_report(t, root, params), standard_rules(t), t.tracker_trip)
+    save_report(audited, f"{root}/audited", params)
+    stored = load_report(t.spark, f"{root}/audited", *params.period(), audited=True)
+    save_report(audit_summary(stored), f"{root}/audit_counts", params)
+    return stored
+
+
+def published_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The standard billing report, stored under the name of its period with its counts."""
+    return publish_report(FreightTables(spark, source_dir), work_dir(spark, "published_report"))
+
+
+def published_audit(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The standard billing report and its audit, both stored with their counts."""
+    return publish_audit(FreightTables(spark, source_dir), work_dir(spark, "published_audit"))
 
 
 def write_by_month(report: DataFrame, root: str, replace: bool = False) -> None:

@@ -102,7 +102,8 @@ def audit_report_folder(
     plates_ok, trip_not_in_tracker, trip_not_in_note, plate_missing,
     plate_mismatch, output_file).  Rejected files have zero counts.  A tracker
     export that can't be used is a rejected file too, and no plate is checked
-    then; nor are those of a report without a plate column.
+    then; nor are those of a report without a plate column.  Audited files keep
+    all columns of their report in order, further ones as text.
     """
     rejected = [(name, "unreadable: empty file") for name in empty_inputs(spark, folder, REPORT_PREFIX)]
     try:
@@ -118,12 +119,14 @@ def audit_report_folder(
     accepted = gate.filter(F.col("reason").isNull()).select("path")
     types = {c: ("long" if c in LONG_REPORT_COLUMNS else "string") for c in REPORT_COLUMNS}
     # Report text is read back as written: empty text stays empty, missing cells are NULL.
-    rows = sheet_rows(decoded.join(accepted, "path", "left_semi"), types, blank_as_null=False)
-    audited = audit_report(rows.select("source_file", "row_no", *REPORT_COLUMNS), rules, tracker, names)
-    unplated = gate.filter(~F.array_contains("header", "plate")).select("source_file", F.lit(True).alias("_unplated"))
-    unchecked = F.when(F.col("_unplated"), messages(names)["not_checked"]).otherwise(F.col("plate_check"))
+    rows = sheet_rows(decoded.join(accepted, "path", "left_semi"), types, blank_as_null=False, others="other_cells")
+    audited = audit_report(rows.select("source_file", "row_no", *REPORT_COLUMNS, "other_cells"), rules, tracker, names)
+    added = F.array(*(F.lit(c) for c in AUDIT_COLUMNS))
+    kept = F.array_except("header", F.concat(added, F.array(F.lit(""))))
+    headers = gate.filter(F.col("reason").isNull()).select("source_file", kept.alias("kept_header"))
+    unchecked = F.when(~F.array_contains("kept_header", "plate"), messages(names)["not_checked"]).otherwise(F.col("plate_check"))
     # Both the files and the summary are made from the audited rows.
-    audited = reliable_checkpoint(audited.join(unplated, "source_file", "left").withColumn("plate_check", unchecked).drop("_unplated"))
+    audited = reliable_checkpoint(audited.join(headers, "source_file").withColumn("plate_check", unchecked))
     out_dir = os.path.join(folder, out_subdir)
     manifest = write_workbooks(
         audited,
@@ -132,6 +135,8 @@ def audit_report_folder(
         order_by=[F.col("row_no")],
         columns=[*REPORT_COLUMNS, *AUDIT_COLUMNS],
         name_of=lambda key: key if key.endswith(".xlsx") else f"{os.path.splitext(key)[0]}.xlsx",
+        header=F.concat("kept_header", added),
+        others=F.col("other_cells"),
     )
     summary = audit_summary(audited, by=["source_file"], names=names)
     out = gate.join(summary, "source_file", "left").join(

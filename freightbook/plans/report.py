@@ -166,9 +166,12 @@ def materialized_shipments(t: FreightTables, params: ReportParams) -> DataFrame:
     return reliable_checkpoint(qualifying_shipments(t, params))
 
 
-def combined_rows(t: FreightTables, params: ReportParams) -> DataFrame:
-    """All report rows after every join and fan-out, before duplicate removal (typed values)."""
-    base = materialized_shipments(t, params)
+def combined_rows(t: FreightTables, params: ReportParams, base: DataFrame | None = None) -> DataFrame:
+    """All report rows after every join and fan-out, before duplicate removal (typed values).
+
+    ``base`` is what ``materialized_shipments`` returned for the same tables and parameters, if that is at hand.
+    """
+    base = materialized_shipments(t, params) if base is None else base
     s = shipment_attributes(t, base)
     rows = legs_with_business_line(t, s)
     charges = shipment_charges(t, base)
@@ -207,13 +210,13 @@ def build_billing_report(t: FreightTables, params: ReportParams = ReportParams()
     return present(combined_rows(t, params).distinct())
 
 
-def combined_row_count(t: FreightTables, params: ReportParams) -> DataFrame:
+def combined_row_count(t: FreightTables, base: DataFrame) -> DataFrame:
     """Number of combined rows, from per-shipment component counts, without expanding them.
 
     Each leg-level row fans out into the product over components of
-    max(1, rows of that component).  Returns one row: combined_rows.
+    max(1, rows of that component).  ``base`` comes from ``materialized_shipments``.
+    Returns one row: combined_rows.
     """
-    base = materialized_shipments(t, params)
     rows = legs_with_business_line(t, shipment_attributes(t, base))
     ch = KeySet(base, "id", unique=True).restrict(t.charge, "shipment_id")
     counts = component_counts(ch, "shipment_id", "component_id", COMPONENTS)

@@ -53,15 +53,27 @@ def work_dir(spark: SparkSession, purpose: str) -> str:
     """A new, unique folder for one run of one job, below the checkpoint root."""
     root = checkpoint_root(spark)
     path = os.path.join(_as_local_path(root), "freightbook", f"{purpose}-{uuid.uuid4().hex[:12]}")
-    if path.startswith("/"):
-        os.makedirs(path, exist_ok=True)
+    make_folder(spark, path)
     return path
 
 
+def _located(spark: SparkSession, path: str):
+    """The file system that Spark would read ``path`` from, and the path in its terms."""
+    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hadoop_path
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` exists in the file system that Spark would read it from."""
-    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
-    return hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hadoop_path)
+    files, located = _located(spark, path)
+    return files.exists(located)
+
+
+def make_folder(spark: SparkSession, path: str) -> str:
+    """Make a folder where Spark would look for ``path``; returns it with its scheme, as executors need it."""
+    files, located = _located(spark, path)
+    files.mkdirs(located)
+    return files.makeQualified(located).toString()
 
 
 def _as_local_path(path: str) -> str:

@@ -8,9 +8,10 @@
 * ``write_workbooks`` writes one workbook per group from tasks that stream
   their sorted rows, and returns a manifest of the files written.
 
-Paths must be on a file system every executor sees (a shared mount); the
-files are written under a temporary name and renamed when complete, so a
-retried or speculative task never leaves a partial workbook behind.
+Folders are those of Spark's own file system: a shared mount, HDFS or an
+object store.  Files are written under a temporary name and renamed when
+complete, so a retried or speculative task never leaves a partial workbook
+under a final name.
 """
 
 from __future__ import annotations
@@ -20,15 +21,17 @@ import os
 import sys
 import uuid
 from collections.abc import Callable, Sequence
+from urllib.parse import quote
 
 import pyarrow as pa
+import pyarrow.fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from pyspark import cloudpickle
 
-from freightbook.session import path_exists, reliable_checkpoint
+from freightbook.session import make_folder, path_exists, reliable_checkpoint
 from freightbook.sources import xlsx
 from freightbook.sources.xlsx import SheetWriter, iter_sheet_rows
 
@@ -48,8 +51,11 @@ DECODED_SCHEMA = T.StructType(
 MANIFEST_SCHEMA = "group_key string, file_name string, row_count long, path string"
 
 
-def _local(path: str) -> str:
-    return path[len("file:") :] if path.startswith("file:") else path
+def _file_system(folder: str) -> tuple[pyarrow.fs.FileSystem, str]:
+    """The file system of a folder with a scheme, and its path there."""
+    if folder.startswith("file:"):
+        return pyarrow.fs.LocalFileSystem(), folder[len("file:") :]
+    return pyarrow.fs.FileSystem.from_uri(quote(folder, safe=":/@"))
 
 
 def list_inputs(spark: SparkSession, folder: str, prefix: str, extensions: Sequence[str] = WORKBOOK_EXTENSIONS) -> DataFrame:
@@ -158,12 +164,13 @@ def file_status(decoded: DataFrame) -> DataFrame:
     return decoded.filter(F.col("row_no") == 0).select("source_file", "path", "header", "error")
 
 
-def sheet_rows(decoded: DataFrame, columns: dict[str, str], blank_as_null: bool = True) -> DataFrame:
+def sheet_rows(decoded: DataFrame, columns: dict[str, str], blank_as_null: bool = True, others: str | None = None) -> DataFrame:
     """Data rows with the given header names as typed columns.
 
     ``columns`` maps header name -> Spark type (string, long, ...); numbers are
     cast from their written text, so digits are never rounded.  With
-    ``blank_as_null`` an empty text cell reads as NULL.
+    ``blank_as_null`` an empty text cell reads as NULL.  With ``others``, a column of that name
+    holds the cells of all further headers as (key, value) texts.
     """
     ok = decoded.filter((F.col("row_no") == 0) & F.col("error").isNull()).select(F.col("path").alias("_ok_path"))
     rows = decoded.filter(F.col("row_no") > 0).join(ok, F.col("path") == F.col("_ok_path"), "left_semi")
@@ -173,35 +180,45 @@ def sheet_rows(decoded: DataFrame, columns: dict[str, str], blank_as_null: bool
         if blank_as_null:
             raw = F.nullif(raw, F.lit(""))
         out.append((raw if typ == "string" else raw.try_cast(typ)).alias(name))
+    if others:
+        out.append(F.filter(F.map_entries("cells"), lambda c: ~c["key"].isin(*columns)).alias(others))
     return rows.select("source_file", "row_no", *out)
 
 
-def _writer(header: Sequence[str], out_dir: str, name_of: Callable[[str], str], key_col: str):
+def _writer(columns: Sequence[str], out_dir: str, folder: str, name_of: Callable[[str], str]):
+    """Writes sorted rows (``_group_key``, ``columns``, and perhaps ``_header`` and ``_others``) to ``folder``."""
+
     def write(batches):
-        state = {"key": None, "writer": None, "tmp": None, "final": None}
+        files, root = _file_system(folder)
+        state = {"key": None, "writer": None, "stream": None, "tmp": None, "name": None, "header": None}
 
         def finish():
             state["writer"].close()
-            os.replace(state["tmp"], state["final"])
+            state["stream"].close()
+            files.move(state["tmp"], f"{root}/{state['name']}")
             return {
                 "group_key": state["key"],
-                "file_name": os.path.basename(state["final"]),
+                "file_name": state["name"],
                 "row_count": state["writer"].data_rows,
-                "path": state["final"],
+                "path": os.path.join(out_dir, state["name"]),
             }
 
         for batch in batches:
             done = []
-            keys = batch.column(key_col).to_pylist()
-            cols = [batch.column(c).to_pylist() for c in header]
+            keys = batch.column("_group_key").to_pylist()
+            cols = {c: batch.column(c).to_pylist() for c in columns}
+            own_headers = "_header" in batch.schema.names
             for i, key in enumerate(keys):
                 if state["writer"] is None or key != state["key"]:
                     if state["writer"] is not None:
                         done.append(finish())
-                    final = os.path.join(_local(out_dir), name_of(key))
-                    state.update(key=key, final=final, tmp=f"{final}.tmp-{uuid.uuid4().hex}")
-                    state["writer"] = SheetWriter(state["tmp"], header)
-                state["writer"].write_row([_plain(c[i]) for c in cols])
+                    header = batch.column("_header")[i].as_py() if own_headers else list(columns)
+                    name = name_of(key)
+                    state.update(key=key, name=name, tmp=f"{root}/{name}.tmp-{uuid.uuid4().hex}", header=header)
+                    state["stream"] = files.open_output_stream(state["tmp"])
+                    state["writer"] = SheetWriter(state["stream"], header)
+                others = {c["key"]: c["value"] for c in batch.column("_others")[i].as_py() or []} if own_headers else {}
+                state["writer"].write_row([_plain(cols[c][i]) if c in cols else others.get(c) for c in state["header"]])
             if done:
                 yield pa.RecordBatch.from_pylist(done, schema=_MANIFEST_ARROW)
         if state["writer"] is not None:
@@ -228,6 +245,8 @@ def write_workbooks(
     order_by: Sequence[Column],
     columns: Sequence[str],
     name_of: Callable[[str], str],
+    header: Column | None = None,
+    others: Column | None = None,
 ) -> DataFrame:
     """Write one single-sheet workbook per value of ``group`` and return the manifest.
 
@@ -237,12 +256,18 @@ def write_workbooks(
     Parquet to a new ``_manifest-<id>`` folder next to the files and read
     back, so the write runs exactly once.  A workbook of the same name from
     an earlier export is replaced.
+
+    Where groups differ in their columns, ``header`` gives the names of a
+    group's columns in order, and ``others`` the cells that are not in
+    ``columns``, as ``sheet_rows`` returns them.
     """
-    local = _local(out_dir)
-    os.makedirs(local, exist_ok=True)
+    folder = make_folder(df.sparkSession, out_dir)
     keyed = df.withColumn("_group_key", group.cast("string"))
+    own = [] if header is None else ["_header", "_others"]
+    if own:
+        keyed = keyed.withColumns({"_header": header, "_others": others})
     parts = keyed.repartition("_group_key").sortWithinPartitions(F.col("_group_key"), *order_by)
-    manifest = parts.select("_group_key", *columns).mapInArrow(_writer(list(columns), out_dir, name_of, "_group_key"), MANIFEST_SCHEMA)
+    manifest = parts.select("_group_key", *columns, *own).mapInArrow(_writer(list(columns), out_dir, folder, name_of), MANIFEST_SCHEMA)
     manifest_path = os.path.join(out_dir, f"_manifest-{uuid.uuid4().hex[:12]}")
     manifest.write.mode("errorifexists").parquet(manifest_path)
     return df.sparkSession.read.parquet(manifest_path)

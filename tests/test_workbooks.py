@@ -170,6 +170,26 @@ def test_folder_audit_names_what_it_rejects(spark, small_dir):
     assert {r["plate_check"] for r in sheet_rows(audited, {"plate_check": "string"}).collect()} == {"Validação não realizada"}
 
 
+def test_audited_files_keep_all_columns_in_order(spark, small_dir):
+    from freightbook.plans.folders import audit_report_folder
+    from freightbook.plans.lookups import standard_rules
+    from freightbook.sources.tables import FreightTables
+
+    folder = os.path.join(tempfile.mkdtemp(prefix="wb-extra-"), "with blank")
+    # Two reports with columns of their own, made up for the test.
+    rows = spark.createDataFrame([(1, "x", "1", "A", "VG 123456", "7.50"), (2, None, "1", "A", None, "")], "n long, seen string, branch_tax_id string, customer_label string, note string, paid string")
+    write_workbooks(rows, folder, F.lit("a"), [F.col("n")], rows.columns, lambda k: "CONSULTA_a.xlsx")
+    write_workbooks(rows, f"file:{folder}", F.lit("b"), [F.col("n")], rows.columns[2:5], lambda k: "CONSULTA_b.xlsx")
+    found = audit_report_folder(spark, folder, standard_rules(FreightTables(spark, small_dir))).collect()
+    assert sorted((r["source_file"], r["report_rows"]) for r in found) == [("CONSULTA_a.xlsx", 2), ("CONSULTA_b.xlsx", 2)]
+    decoded = read_workbooks(spark, list_inputs(spark, f"{folder}/audited", "CONSULTA"))
+    headers = {r["source_file"]: r["header"] for r in file_status(decoded).collect()}
+    added = ["operation", "posting_label", "plate_check"]
+    assert headers == {"CONSULTA_a.xlsx": [*rows.columns, *added], "CONSULTA_b.xlsx": [*rows.columns[2:5], *added]}
+    cells = decoded.filter("row_no > 0 and source_file = 'CONSULTA_a.xlsx'").orderBy("row_no").select("cells").collect()
+    assert [(r["cells"]["n"], r["cells"]["seen"], r["cells"]["paid"]) for r in cells] == [("1", "x", "7.50"), ("2", None, "")]
+
+
 def test_report_csv_round_trip(spark, odd_dir):
     from collections import Counter
 
