@@ -7,9 +7,10 @@ when the Jaccard similarity of their sets reaches the threshold.
    160 values take 80 hash evaluations per shingle.  32 bands of 5 values find a
    pair of similarity 0.8 with a probability above 0.99999.
 2. Documents with equal sets are one node.  In each bucket of a band every node
-   is paired with one hub only, so rows stay proportional to documents however
-   large a bucket is.  Pairs whose signatures are far apart are left out; the rest
-   joins nodes into clusters.
+   is paired with one hub, so rows stay proportional to documents however large a
+   bucket is.  Pairs whose signatures are far apart are left out; the rest joins
+   nodes into clusters.  Nodes that are not close to their hub get further hubs among
+   themselves until every two nodes of the bucket that may be alike are in one cluster.
 3. Within each cluster the full shingle sets are compared exactly, and only links
    that hold there count.  A search from document to document compares each one
    with those not yet reached, so a tight group costs little more than one pass.
@@ -23,7 +24,8 @@ from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -39,6 +41,9 @@ BANDS = 2 * PERMUTATIONS // BAND_VALUES
 #: Shingles that one block of a cluster holds on average (16 MB).
 BLOCK_SHINGLES = 2_000_000
 
+#: Nodes that one block of a bucket holds on average when they get further hubs.
+BLOCK_NODES = 8_000
+
 _SEEDS = mix(np.arange(1, 2 * PERMUTATIONS + 1, dtype=np.uint64) * np.uint64(0xD1342543DE82EF95))
 _XORS, _FACTORS = _SEEDS[:PERMUTATIONS, None], _SEEDS[PERMUTATIONS:, None] | np.uint64(1)
 
@@ -96,19 +101,60 @@ def _profiler(length: int):
     return profile
 
 
-def _alike(floor: float):
-    """Keeps (node, other) whose signatures agree in a share of at least ``floor``."""
+def _compare(floor: float, close: float):
+    """Turns (node, hub, keys, both signatures) into node, hub, whether they are alike, and the buckets still open.
+
+    Signatures of alike nodes agree in a share of at least ``floor``.  From ``close`` on, whatever is
+    nearly equal to the node is alike to the hub too, so the node's buckets need no further hub for it.
+    """
 
-    def pick(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             if batch.num_rows:
                 a, b = (
                     np.frombuffer(b"".join(batch.column(i).to_pylist()), np.uint8).reshape(batch.num_rows, -1)
-                    for i in (2, 3)
+                    for i in (3, 4)
                 )
-                yield batch.select([0, 1]).filter(pa.array((a == b).mean(axis=1) >= floor))
+                share = (a == b).mean(axis=1)
+                keys = pc.if_else(pa.array(share < close), batch.column(2), pa.scalar(None, batch.column(2).type))
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column(0), batch.column(1), pa.array(share >= floor), keys],
+                    names=["set_id", "hub", "alike", "keys"],
+                )
+
+    return compare
+
 
-    return pick
+def further_links(marks: np.ndarray, joined: np.ndarray, floor: float, close: float) -> list[tuple[int, int]]:
+    """Links (by position) that put every two nearly equal signatures of a bucket into one group.
+
+    Nodes that are ``joined`` are in one group already.  One node after the other is the hub of those that
+    are left; nodes ``close`` to it are done with it.  Links within a group are left out.
+    """
+    group = np.where(joined, -1, np.arange(len(marks)))
+    left, links = np.argsort(joined, kind="stable"), []
+    while len(left) > 1 and not joined[left[0]]:
+        hub, left = left[0], left[1:]
+        others = left[group[left] != group[hub]]
+        share = (marks[others] == marks[hub]).mean(axis=1)
+        found = others[share >= floor]
+        if len(found):
+            groups, first = np.unique(group[found], return_index=True)
+            links += [(int(hub), int(found[i])) for i in first]
+            group[np.isin(group, groups)] = group[hub]
+            left = np.setdiff1d(left, others[share >= close], assume_unique=True) if (share >= close).any() else left
+    return links
+
+
+def _further(floor: float, close: float):
+    def link(table: pa.Table) -> pa.Table:
+        ids = table.column("set_id").to_numpy()
+        marks = np.frombuffer(b"".join(table.column("signature").to_pylist()), np.uint8).reshape(len(ids), -1)
+        joined = table.column("alike").to_numpy()
+        links = np.array(further_links(marks, joined, floor, close), int).reshape(-1, 2)
+        return pa.table({"set_id": ids[links[:, 0]], "hub": ids[links[:, 1]]})
+
+    return link
 
 
 def _members(length: int):
@@ -173,6 +219,32 @@ def _links(threshold: Fraction):
     return link
 
 
+def _dealt(column: str) -> tuple[Column, Column]:
+    """A row's block out of ``blocks``, and the blocks that it is compared with."""
+    block = F.pmod(F.xxhash64(column), F.col("blocks")).cast("int")
+    others = F.filter(F.sequence(F.lit(0), F.col("blocks") - 1), lambda k: (k != block) | (F.col("blocks") == 1))
+    return block, others
+
+
+def _further_edges(compared: DataFrame, marks: DataFrame, floor: float, close: float) -> DataFrame:
+    """Edges among the nodes of each bucket that are not close to its hub, in pairs of blocks where they are many."""
+    open_ = compared.select("set_id", "alike", F.explode("keys").alias("key"))
+    buckets = (
+        open_.groupBy("key")
+        .agg(F.ceil(F.count("*") / BLOCK_NODES).cast("int").alias("blocks"), F.count("*").alias("n"), F.min("alike").alias("all_alike"))
+        .where("n > 1 and not all_alike")
+        .select("key", "blocks")
+    )
+    block, others = _dealt("set_id")
+    return (
+        open_.join(buckets, "key")
+        .join(marks, "set_id")
+        .select("key", "set_id", "alike", "signature", block.alias("block"), F.explode(others).alias("with_block"))
+        .groupBy("key", F.least("block", "with_block").alias("a"), F.greatest("block", "with_block").alias("b"))
+        .applyInArrow(_further(floor, close), "set_id long, hub long")
+    )
+
+
 def near_duplicates(
     df: DataFrame, id_col: str = "doc_id", text_col: str = "text", words: int = 5, threshold: float = 0.8
 ) -> DataFrame:
@@ -212,21 +284,22 @@ def near_duplicates(
     hubs = reliable_checkpoint(
         bands.groupBy("key").agg(F.min("set_id").alias("hub"), F.count("*").alias("n")).where("n > 1").drop("n")
     )
-    pairs = bands.join(hubs, "key").where("set_id != hub").select("set_id", "hub").distinct()
+    pairs = bands.join(hubs, "key").where("set_id != hub").groupBy("set_id", "hub").agg(F.collect_list("key").alias("keys"))
     marks = sets.select("set_id", "signature")
-    edges = (
+    floor, close = float(share) / 2, 1 - float(share) / 4  # apart, they leave room for pairs that agree in 3/4 of the threshold
+    compared = reliable_checkpoint(
         pairs.join(marks, "set_id")
         .join(marks.toDF("hub", "hub_signature"), "hub")
-        .select("set_id", "hub", "signature", "hub_signature")
-        .mapInArrow(releasing(_alike(float(share) / 2)), "set_id long, hub long")
+        .select("set_id", "hub", "keys", "signature", "hub_signature")
+        .mapInArrow(releasing(_compare(floor, close)), "set_id long, hub long, alike boolean, keys array<long>")
     )
+    edges = compared.where("alike").select("set_id", "hub").unionByName(_further_edges(compared, marks, floor, close))
 
     clusters = connected_components(edges).toDF("set_id", "cluster")
     sized = sets.select("id", "set_id", "size").join(clusters, "set_id")
     blocks = sized.groupBy("cluster").agg(F.ceil(F.sum("size") / BLOCK_SHINGLES).cast("int").alias("blocks"))
     members = sized.join(blocks, "cluster").select(F.col("id").alias("member"), "set_id", "cluster", "blocks")
-    block = F.pmod(F.xxhash64("set_id"), F.col("blocks")).cast("int")
-    others = F.filter(F.sequence(F.lit(0), F.col("blocks") - 1), lambda k: (k != block) | (F.col("blocks") == 1))
+    block, others = _dealt("set_id")
     links = (
         ids.join(members, ids["id"].eqNullSafe(members["member"]))
         .select("id", "text", "set_id", "cluster", "blocks")

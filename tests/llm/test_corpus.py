@@ -17,7 +17,7 @@ from freightbook.llm.components import connected_components
 from freightbook.llm.decontamination import benchmark_hits
 from freightbook.llm.languages import identify_language, learn_profiles
 from freightbook.llm.licences import find_licences
-from freightbook.llm.near_duplicates import linked_groups, near_duplicates
+from freightbook.llm.near_duplicates import further_links, linked_groups, near_duplicates
 from freightbook.llm.quality import judge_quality
 from freightbook.llm.secrets import find_secrets, random_strings
 from freightbook.llm.shards import assign_shards
@@ -60,6 +60,30 @@ def test_near_duplicates_are_those_of_all_pairs(spark, words):
     assert all(r["kept"] == (r["doc_id"] == r["component_id"]) for r in rows.values())
 
 
+def test_near_copies_among_longer_documents_with_the_same_passage(spark):
+    passage, end = prose(60, 100), prose(254, 22)
+    texts = [" ".join([*passage, end[0]]), " ".join([*passage, *end])]
+    # of the longer documents, one comes first in each bucket that the two near copies share
+    texts += [" ".join([*passage, *prose(s, 180)]) for s in (1021, 1115, 1424, 2339, 3442, 4925, 6055)]
+    rows = {r["doc_id"]: r["component_id"] for r in near_duplicates(table(spark, texts)).collect()}
+    assert [rows[i] for i in range(len(texts))] == plain.groups(texts, 5, 80) == [0, 0, *range(2, 9)]
+
+
+def test_further_hubs_join_all_that_are_nearly_equal():
+    source = np.random.default_rng(1)
+    far = source.integers(0, 256, (50, 160), np.uint8)
+    near = far.copy()
+    near[:, :30] = source.integers(0, 256, (50, 30), np.uint8)
+    links = further_links(np.concatenate([far, near]), np.zeros(100, bool), 0.4, 0.8)
+    assert sorted(tuple(sorted(x)) for x in links) == [(i, i + 50) for i in range(50)]
+    assert further_links(np.concatenate([far, near]), np.ones(100, bool), 0.4, 0.8) == []
+    between = far[0].copy()
+    between[:90] = far[1, :90]  # less than close to its hub, so it still meets its own near copy
+    copy = between.copy()
+    copy[90:130] = far[2, 90:130]
+    assert len(further_links(np.stack([far[0], between, copy]), np.array([False] * 3), 0.4, 0.8)) == 2
+
+
 def test_near_duplicates_with_null_and_repeated_ids_and_without_rows(spark):
     same = " ".join(prose(4, 30))
     rows = near_duplicates(table(spark, [same, same, same, "other words here"], [None, 5, 5, 5])).collect()
