@@ -3,6 +3,10 @@
 Sentences are normalised to their words and looked up among known licence sentences.
 A licence rule is an ordered list of sentence names.  The longest rule that begins at
 a known sentence and goes on in order, with few other sentences between, wins.
+
+Elsewhere, a licence counts where a text says that something is under it, where its name
+is a line of its own, and in SPDX lines.  Results are SPDX identifiers; a name without a
+version gives the identifier without one.
 """
 
 from __future__ import annotations
@@ -47,6 +51,16 @@ SENTENCES = {
     "cc-by": "Licensed under CC BY 4.0",
     "cc-by-sa": "Licensed under CC BY-SA 4.0",
     "rights-reserved": "All rights reserved",
+    "isc-grant": "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby "
+    "granted, provided that the above copyright notice and this permission notice appear in all copies",
+    "isc-grant-old": "Permission to use, copy, modify, and distribute this software for any purpose with or without fee is hereby "
+    "granted, provided that the above copyright notice and this permission notice appear in all copies",
+    "0bsd-grant": "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted",
+    "unlicense": "This is free and unencumbered software released into the public domain",
+    "zlib-grant": "Permission is granted to anyone to use this software for any purpose, including commercial applications, and to "
+    "alter it and redistribute it freely, subject to the following restrictions",
+    "boost-grant": "Permission is hereby granted, free of charge, to any person or organization obtaining a copy of the software and "
+    "accompanying documentation covered by this license *",
 }
 
 #: Licences by the sentences that show them, in order.
@@ -65,6 +79,44 @@ RULES = {
     ("cc-by",): "CC-BY-4.0",
     ("cc-by-sa",): "CC-BY-SA-4.0",
     ("rights-reserved",): "proprietary",
+    ("isc-grant",): "ISC",
+    ("isc-grant-old",): "ISC",
+    ("0bsd-grant",): "0BSD",
+    ("unlicense",): "Unlicense",
+    ("zlib-grant",): "Zlib",
+    ("boost-grant",): "BSL-1.0",
+}
+
+_VERSION = r"(?:(?:\W{0,3}\s*(?:licen[sc]e\W{1,3})?(?:version\W{1,3}|v\W{0,2})|[ ,-]{0,2}(?:licen[sc]e,?[ ])?)(?P<version>\d(?:\.\d)?)(?![\w]|\.\d))?"
+_LATER = r"(?P<later>\+|(?:\s+of\s+the\s+licen[sc]e)?\W{1,3}or\W{1,3}(?:at\s+your\s+option\W{1,3})?(?:any\s+)?(?:later|newer))?"
+_PUBLISHED = r"(?:\W{1,3}as\s+published\s+by\s+the\s+free\s+software\s+foundation\W{1,3}(?:either\s+)?)?"
+
+#: Names of licences by identifier; one without a version of its own takes that of the text.
+NAMES = {
+    "AGPL": rf"(?:(?:GNU\s+)?Affero\s+General\s+Public\s+Licen[sc]e|(?:GNU\s+)?AGPL){_PUBLISHED}{_VERSION}{_LATER}",
+    "LGPL": rf"(?:(?:GNU\s+)?(?:Lesser|Library)\s+General\s+Public\s+Licen[sc]e|(?:GNU\s+)?LGPL){_PUBLISHED}{_VERSION}{_LATER}",
+    "GPL": rf"(?:(?:GNU\s+)?General\s+Public\s+Licen[sc]e|(?:GNU\s+)?GPL){_PUBLISHED}{_VERSION}{_LATER}",
+    "GFDL": rf"(?:GNU\s+Free\s+Documentation\s+Licen[sc]e|(?:GNU\s+)?GFDL){_VERSION}{_LATER}",
+    "Apache": rf"(?:Apache\s+Software\s+Licen[sc]e|Apache(?:\s+Licen[sc]e)?|ASL){_VERSION}",
+    "MPL": rf"(?:Mozilla\s+Public\s+Licen[sc]e|MPL){_VERSION}",
+    "EPL": rf"(?:Eclipse\s+Public\s+Licen[sc]e|EPL){_VERSION}",
+    "CDDL": rf"(?:Common\s+Development\s+and\s+Distribution\s+Licen[sc]e|CDDL){_VERSION}",
+    "EUPL": rf"(?:European\s+Union\s+Public\s+Licen[sc]e|EUPL){_VERSION}",
+    "Artistic": rf"Artistic\s+Licen[sc]e{_VERSION}",
+    "OFL": rf"(?:SIL\s+Open\s+Font\s+Licen[sc]e|(?:SIL\s+)?OFL){_VERSION}",
+    "BSL-1.0": r"Boost\s+Software\s+Licen[sc]e(?:\W{1,3}(?:version\s+)?1\.0)?",
+    "0BSD": r"(?:0BSD|(?:BSD\s+Zero\W+Clause|Zero\W+Clause\s+BSD))",
+    "BSD-2-Clause": r"(?:BSD\W(?:2|two)\W+Clause|(?:2|two)\W+Clause\s+BSD|Simplified\s+BSD|FreeBSD\s+Licen[sc]e)",
+    "BSD-3-Clause": r"(?:BSD\W(?:3|three)\W+Clause|(?:3|three)\W+Clause\s+BSD|(?:New|Modified|Revised)\s+BSD)",
+    "BSD": r"BSD(?:\W+style)?",
+    "MIT": r"(?:MIT|Expat)(?:/X11)?",
+    "ISC": r"ISC",
+    "Zlib": r"zlib(?:/libpng)?",
+    "Unlicense": r"Unlicense",
+    "WTFPL": r"(?:WTFPL|Do\s+What\s+The\s+Fuck\s+You\s+Want\s+To\s+Public\s+Licen[sc]e)",
+    "CC0-1.0": r"(?:Creative\s+Commons\s+(?:CC0|Zero)|CC0|CC\s+Zero)(?:\W{1,3}(?:v|version\s+)?1\.0)?(?:\s+Universal)?",
+    "CC": r"(?:CC|Creative\s+Commons(?:\s+\(?CC\)?)?)\W{1,3}(?P<terms>(?:BY|Attribution)(?:\W{1,3}(?:NC|SA|ND|Non\W?Commercial|Share\W?Alike|No\W?Deriv(?:ative)?s?(?:\s+Works)?)\b)*)"
+    + _VERSION,
 }
 
 #: Unknown sentences allowed between two sentences of a rule.
@@ -74,6 +126,20 @@ _WORDS = re.compile(r"[^\W_]+")
 _ENDS = re.compile(r"[.;:!?]+(?=\s|$)|\n\s*\n")
 
 
+_NAMES = [(name, re.compile(rf"{pattern}(?!\w)(?:\s+(?:International|Unported|Public))*(?:\s+Licen[sc]e)?(?!\w)", re.IGNORECASE)) for name, pattern in NAMES.items()]
+_UNDER = re.compile(
+    r"\b(?:(?:licen[sc]ed|released|distributed|available|published|provided|covered|offered|redistribute|modify)\b[^.;:!?]{0,40}?\sunder|subject\s+to)"
+    r"\s+(?:(?:either|both|the|an?|terms|and|conditions|of)\s+)*",
+    re.IGNORECASE,
+)
+_LINE = re.compile(r"^[^\w\n]*(?:licen[sc]e:[^\w\n]*)?(?:the\s+)?(?=[A-Z0-9])", re.IGNORECASE | re.MULTILINE)
+_LINE_END = re.compile(r"[^\w\n]*(?:\d+ \w+ \d{4}[^\w\n]*)?(?:\n|$)")
+_NEXT = re.compile(r"(?:\s*[,/]\s*|\s+)(?:(?:and/or|and|or)\s+)?(?:the\s+)?", re.IGNORECASE)
+_SPDX = re.compile(r"SPDX-License-Identifier:[ \t]*([^\n]*)", re.IGNORECASE)
+_SPDX_NAME = re.compile(r"(?<!\S)(WITH\s+)?\(*([A-Za-z0-9][A-Za-z0-9.+-]*)")
+_LICENCE_INITIALS = frozenset("aAbBcCdDeEfFgGiIlLmMnNoOrRsStTuUwWzZ0123")
+
+
 def normalise(sentence: str) -> str:
     """A sentence's words in small letters, with single spaces."""
     return " ".join(_WORDS.findall(sentence.lower()))
@@ -105,7 +171,67 @@ def known_sentences(text: str) -> list[tuple[int, str, int, int]]:
     return found
 
 
+def _identifier(name: str, found: re.Match) -> str:
+    """The identifier of a named licence with its terms and version."""
+    parts = found.groupdict()
+    if parts.get("terms"):
+        terms = re.sub(r"\W", "", parts["terms"].lower())
+        kinds = {"NC": r"nc|noncommercial", "SA": r"sa|sharealike", "ND": r"nd|noderiv"}
+        rest = terms.removeprefix("attribution").removeprefix("by")
+        name = "-".join(["CC", "BY", *(k for k, pattern in kinds.items() if re.search(pattern, rest))])
+    if parts.get("version"):
+        name += "-" + (parts["version"] if "." in parts["version"] else parts["version"] + ".0")
+        if "later" in parts:
+            name += "-or-later" if parts["later"] else "-only"
+    return name
+
+
+def _named_at(text: str, at: int) -> tuple[str, int] | None:
+    """Identifier and end of the licence whose name begins at a place."""
+    if text[at : at + 1] in _LICENCE_INITIALS:
+        for name, pattern in _NAMES:
+            if found := pattern.match(text, at):
+                return _identifier(name, found), found.end()
+    return None
+
+
+def named_licences(text: str) -> list[tuple[str, int, int]]:
+    """Licence, start and end where a text says that something is under a licence, and of SPDX lines and titles."""
+    out = []
+    for line in _SPDX.finditer(text):
+        for m in _SPDX_NAME.finditer(line[1]):
+            if m[1] or m[2] in ("OR", "AND", "WITH"):
+                continue
+            name = m[2]
+            if re.fullmatch(r"(?:A|L)?GPL-\d\.\d\+?", name):  # identifiers of older lists
+                name = name[:-1] + "-or-later" if name.endswith("+") else name + "-only"
+            out.append((name, line.start() if not out or out[-1][2] <= line.start() else line.start(1) + m.start(2), line.start(1) + m.end(2)))
+    for notice in _UNDER.finditer(text):
+        start, at = notice.start(), notice.end()
+        while found := _named_at(text, at):
+            out.append((found[0], start, found[1]))
+            following = _NEXT.match(text, found[1])
+            if not following:
+                break
+            start = at = following.end()
+    for line in _LINE.finditer(text):
+        found = _named_at(text, line.end())
+        named = found and re.search(r"licen[sc]e|\d", text[line.start() : found[1]], re.IGNORECASE)  # not only a word like MIT
+        if named and _LINE_END.match(text, found[1]):
+            out.append((found[0], line.end(), found[1]))
+    return out
+
+
 def licences_of(text: str) -> list[tuple[str, int, int]]:
+    """Licence, start and end of each licence in a text, in order; of places that overlap, those that a rule fits."""
+    out = quoted_licences(text)
+    for licence, start, end in named_licences(text):
+        if all(end <= a or b <= start for _, a, b in out):
+            out.append((licence, start, end))
+    return sorted(out, key=lambda x: x[1:])
+
+
+def quoted_licences(text: str) -> list[tuple[str, int, int]]:
     """Licence, start and end of each place in a text that a rule fits."""
     sentences, out, at = known_sentences(text), [], 0
     while at < len(sentences):

@@ -16,7 +16,7 @@ from freightbook.llm.byte_pairs import decode, encode
 from freightbook.llm.components import connected_components
 from freightbook.llm.decontamination import benchmark_hits
 from freightbook.llm.languages import identify_language, learn_profiles
-from freightbook.llm.licences import find_licences
+from freightbook.llm.licences import find_licences, licences_of
 from freightbook.llm.near_duplicates import further_links, linked_groups, near_duplicates
 from freightbook.llm.quality import judge_quality
 from freightbook.llm.secrets import find_secrets, random_strings
@@ -241,6 +241,34 @@ def test_licences_by_their_sentences(spark):
     assert rows == {0: [], 1: [], 2: ["Apache-2.0"], 3: ["MIT"], 4: [], 5: ["MIT", "CC-BY-NC-4.0"]}
 
 
+@pytest.mark.parametrize(
+    ("text", "licences"),
+    [
+        ("Licensed under the MIT License", ["MIT"]),
+        ("This project is licensed under the MIT License - see LICENSE for details.", ["MIT"]),
+        ("This work is licensed under a Creative Commons Attribution 4.0 International License.", ["CC-BY-4.0"]),
+        ("Text is available under the Creative Commons Attribution-ShareAlike 3.0 Unported License", ["CC-BY-SA-3.0"]),
+        ("Photos are licensed under CC BY-NC-SA 4.0, maps are released under CC BY-ND 4.0.", ["CC-BY-NC-SA-4.0", "CC-BY-ND-4.0"]),
+        ("This program is free software; you can redistribute it and/or modify\nit under the terms of the GNU General Public License as published by\n"
+         "the Free Software Foundation; either version 2 of the License, or\n(at your option) any later version.", ["GPL-2.0-or-later"]),
+        ("This program is free software: you can redistribute it and/or modify it under the terms of the GNU Affero General Public License as "
+         "published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version.", ["AGPL-3.0-or-later"]),
+        ("Distributed under the GNU Lesser General Public License, version 2.1.", ["LGPL-2.1-only"]),
+        ("This Source Code Form is subject to the terms of the Mozilla Public\nLicense, v. 2.0. If a copy", ["MPL-2.0"]),
+        ("made available under the terms of the Eclipse Public License 2.0 which", ["EPL-2.0"]),
+        ("// SPDX-License-Identifier: (GPL-2.0+ WITH Classpath-exception-2.0) OR ISC", ["GPL-2.0-or-later", "ISC"]),
+        ("# SPDX-License-Identifier: CC0-1.0\nimport os", ["CC0-1.0"]),
+        ("Licensed under either the Apache License, Version 2.0 or the MIT license", ["Apache-2.0", "MIT"]),
+        ("This is free and unencumbered software released into the public domain.", ["Unlicense"]),
+        ("GNU GENERAL PUBLIC LICENSE\n   Version 3, 29 June 2007\n", ["GPL-3.0-only"]),
+        ("Released under CC0 1.0", ["CC0-1.0"]),
+        ("She studied at MIT under a general. Apache helicopters were provided by MIT.\nMIT\nISCHIA\nBSDs", []),
+    ],
+)
+def test_licences_by_notice_name_and_spdx_line(text, licences):
+    assert [x[0] for x in licences_of(text)] == licences
+
+
 def test_pipeline_stages_keep_clean_documents(spark, tmp_path):
     import corpus_pipeline
 
