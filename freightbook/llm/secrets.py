@@ -12,6 +12,9 @@ alphabet of their encoding (digits, hexadecimal, base 32, letters and digits, ba
 The first p-values of a text are judged together by the Benjamini-Hochberg procedure with
 weights by length, so a long text does not collect chance finds and short strings, about
 which the tests say little, need stronger evidence.
+
+Separators join keys to paths and names (``reset-password/<key>``), but are also characters
+of base 64.  So a run of characters is tested whole and in its parts between separators.
 """
 
 from __future__ import annotations
@@ -36,6 +39,8 @@ _ASSIGN = re.compile(
 _ACCESS = re.compile(r"AKIA[A-Z0-9]{16,}")
 _HEX = re.compile(r"[0-9a-f]{24,}")
 _CANDIDATE = re.compile(r"[A-Za-z0-9+/_-]{20,}={0,2}")
+#: Parts of a candidate: between slashes (base64url), between - and _ (base 64), between all separators.
+_PARTS = [re.compile(rf"[{characters}]{{20,}}={{0,2}}") for characters in ("A-Za-z0-9_-", "A-Za-z0-9+/", "A-Za-z0-9")]
 
 #: Alphabets from narrow to wide, with the name of their encoding.
 ALPHABETS = {
@@ -43,7 +48,9 @@ ALPHABETS = {
     "hex": "0123456789abcdef",
     "HEX": "0123456789ABCDEF",
     "base32": "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567",
+    "base32 small": "abcdefghijklmnopqrstuvwxyz234567",
     "base36": "0123456789ABCDEFGHIJKLMNOPQRSTUVWXYZ",
+    "base36 small": "0123456789abcdefghijklmnopqrstuvwxyz",
     "alphanumeric": "0123456789ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz",
     "base64": "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/",
     "base64url": "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789-_",
@@ -55,7 +62,8 @@ CHANCE = 0.01
 LETTER_REPETITION = 0.072
 
 #: In narrow alphabets, how many times more often than by chance characters repeat in ordinary strings, at least.
-LEAST_EXCESS = 1.6
+#: At 2.6, 19 of 20 random hexadecimal keys of 32 characters are found.
+LEAST_EXCESS = 2.6
 
 SPAN = T.StructType(
     [T.StructField("kind", T.StringType()), T.StructField("start", T.IntegerType()), T.StructField("end", T.IntegerType())]
@@ -102,9 +110,19 @@ def randomness(text: str) -> float | None:
     return _upper_tail((mean - chi) / spread)
 
 
+def _candidates(text: str) -> list[tuple[int, int]]:
+    """Start and end of the runs of a text that may be keys, and of their parts."""
+    spans = {}
+    for run in _CANDIDATE.finditer(text):
+        spans[run.span()] = None
+        if not run[0].isalnum():
+            spans.update((m.span(), None) for part in _PARTS for m in part.finditer(text, *run.span()))
+    return [*spans]
+
+
 def random_strings(text: str, rate: float = FALSE_DISCOVERY_RATE) -> list[tuple[int, int, str]]:
     """Start, end and kind (``random``) of strings that look drawn at random."""
-    spans = [(m.start(), m.end()) for m in _CANDIDATE.finditer(text)]
+    spans = _candidates(text)
     chances = [randomness(text[a:b]) for a, b in spans]
     if not any(p is not None for p in chances):
         return []
@@ -113,7 +131,14 @@ def random_strings(text: str, rate: float = FALSE_DISCOVERY_RATE) -> list[tuple[
     ranked = np.sort(weighted)
     passed = np.flatnonzero(ranked <= rate * np.arange(1, len(ranked) + 1) / len(ranked))
     limit = ranked[passed[-1]] if len(passed) else -1.0
-    return [(*span, "random") for span, p, q in zip(spans, chances, weighted) if p is not None and q <= limit]
+    found: list[tuple[int, int, str]] = []
+    passing = (span for span, p, q in zip(spans, chances, weighted) if p is not None and q <= limit)
+    for start, end in sorted(passing, key=lambda s: (s[0], -s[1])):
+        if found and start < found[-1][1]:  # parts of one run: the key is all that they cover
+            found[-1] = (found[-1][0], max(end, found[-1][1]), "random")
+        else:
+            found.append((start, end, "random"))
+    return found
 
 
 def secrets_of(text: str) -> list[tuple[int, int, str]]:

@@ -19,7 +19,7 @@ from freightbook.llm.languages import identify_language, learn_profiles
 from freightbook.llm.licences import find_licences, licences_of
 from freightbook.llm.near_duplicates import further_links, linked_groups, near_duplicates
 from freightbook.llm.quality import judge_quality
-from freightbook.llm.secrets import find_secrets, random_strings
+from freightbook.llm.secrets import ALPHABETS, find_secrets, random_strings
 from freightbook.llm.shards import assign_shards
 from freightbook.llm.spot_signatures import fingerprint, likeness, with_next
 from freightbook.llm.url_filter import judge_urls
@@ -162,6 +162,22 @@ def test_few_ordinary_long_strings_count_as_random():
     assert sum(bool(random_strings(s)) for s in drawn) >= 270
 
 
+def test_random_keys_in_paths_and_names():
+    # made up for this test
+    key = "".join(random.Random(2).choices("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789", k=40))
+    for before, after in [("see example.org/reset-password/", " now"), ("my_app/live-", "/next_page"), ("", "")]:
+        text = before + key + after
+        found = [text[a:b] for a, b, _ in random_strings(text)]  # may take in a short word joined to the key
+        assert len(found) == 1 and key in found[0], text
+
+
+@pytest.mark.parametrize("name", [name for name in ALPHABETS if name not in ("digits", "hex")])
+@pytest.mark.parametrize(("length", "least"), [(32, 210), (40, 264)])
+def test_most_random_keys_of_each_encoding_are_found(name, length, least):
+    source = random.Random(4)
+    assert sum(bool(random_strings("".join(source.choices(ALPHABETS[name], k=length)))) for _ in range(300)) >= least
+
+
 @pytest.mark.parametrize("rows", [0, 1, 2, 5, 30, 101])
 def test_shards_are_even_gapless_and_reproducible(spark, rows):
     df = table(spark, [f"text {i % 7}" for i in range(rows)], [None if i % 5 == 0 else i for i in range(rows)])
