@@ -38,9 +38,12 @@ def _unpacked(rows: DataFrame, columns: list[str], **changed: Column) -> DataFra
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents without a letter, whose language can't be told."""
+    """Drop documents without a letter, whose language can't be told.
+
+    Without any labelled document no language is known, and all documents with letters stay.
+    """
     found = identify_language(_packed(docs).drop(_KEY), learn_profiles(docs))
-    return _unpacked(found.where(F.col("lang_pred") != UNKNOWN), docs.columns)
+    return _unpacked(found.where((F.col("lang_pred") != UNKNOWN) | F.col("text").rlike(r"\p{L}")), docs.columns)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

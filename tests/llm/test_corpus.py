@@ -309,6 +309,15 @@ def test_pipeline_stages_keep_clean_documents(spark, tmp_path):
         assert stage(spark, empty, str(tmp_path)).count() == 0
 
 
+def test_pipeline_keeps_documents_with_letters_when_none_is_labelled(spark, tmp_path):
+    import corpus_pipeline
+
+    texts = ["some words", "é", "你好", "12 !?", "", None]
+    docs = spark.createDataFrame([(i, t, None, "s", 0) for i, t in enumerate(texts)], "doc_id long, text string, lang string, source string, n_chars long")
+    kept = corpus_pipeline.keep_known_languages(spark, docs, str(tmp_path)).collect()
+    assert sorted(r["doc_id"] for r in kept) == [0, 1, 2]
+
+
 def test_digests_of_the_given_tables(spark, odd_dir):
     from freightbook.llm import queries
 
