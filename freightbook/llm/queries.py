@@ -16,6 +16,7 @@ from freightbook.llm.quality import judge_quality
 from freightbook.llm.secrets import KNOWN, find_secrets, span_text
 from freightbook.llm.shards import assign_shards
 from freightbook.llm.spot_signatures import fingerprint, likeness, with_next
+from freightbook.llm.token_counts import count_tokens
 from freightbook.llm.url_filter import host_of, judge_urls, matching_rule, path_of
 
 #: Verdicts by host and path prefix.
@@ -151,3 +152,10 @@ def document_licences(spark: SparkSession, folder: str) -> DataFrame:
     """Licences named or quoted in each document, in order, with their places."""
     found = find_licences(_table(spark, folder, "documents").select("doc_id", "text"))
     return found.select("doc_id", F.size("licences").cast("long").alias("n_licences"), "licences")
+
+
+def token_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Bytes and tokens of every document, and whether it is longer than a context of 512 tokens."""
+    documents = _table(spark, folder, "documents").select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
+    counted = count_tokens(documents, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    return counted.select("doc_id", F.octet_length("text").cast("long").alias("n_bytes"), "n_tokens", (F.col("n_tokens") > 512).alias("over_limit"))
