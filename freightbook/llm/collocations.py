@@ -206,6 +206,11 @@ def collocations(
         .withColumn("score", F.expr("(1000 * cast(a as decimal(17, 0)) * cast(n as decimal(17, 0))) div (cast(l as decimal(17, 0)) * cast(r as decimal(17, 0)))"))
     )
     lowest = scored.groupBy("lang", "phrase", "a", "n").agg(F.min(F.struct("score", "k", "l", "r")).alias("cut"))
-    order = Window.partitionBy("lang").orderBy(F.desc("score"), F.desc("a"), "phrase")
-    ranked = lowest.select("lang", "phrase", "a", "cut.l", "cut.r", "n", "cut.score").withColumn("rank", F.row_number().over(order))
-    return ranked.where(F.col("rank") <= best).select("lang", F.col("rank").cast("long").alias("rank"), "phrase", "a", "l", "r", "n", "score")
+    order = [F.desc("score"), F.desc("a"), F.col("phrase")]
+    rows = lowest.select("lang", "phrase", "a", "cut.l", "cut.r", "n", "cut.score")
+    # the best of each slice first, so that no task sorts all phrases of a language
+    slices = int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    part = Window.partitionBy("lang", F.pmod(F.xxhash64("phrase"), F.lit(slices))).orderBy(*order)
+    rows = rows.withColumn("rank", F.row_number().over(part)).where(F.col("rank") <= best)
+    ranked = rows.withColumn("rank", F.row_number().over(Window.partitionBy("lang").orderBy(*order)).cast("long"))
+    return ranked.where(F.col("rank") <= best).select("lang", "rank", "phrase", "a", "l", "r", "n", "score")
