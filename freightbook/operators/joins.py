@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from freightbook.functions.common import as_col
@@ -26,6 +26,47 @@ def require_parent(df: DataFrame, parent: DataFrame, left_key: str, right_key: s
     return df.join(keys, F.col(left_key) == F.col("_parent_key"), "left_semi")
 
 
+def flag_missing(df: DataFrame, parent: DataFrame, left_key: str, right_key: str, flag: str, spread_by: str) -> DataFrame:
+    """Add ``flag``: true where ``left_key`` is NULL or names no ``parent`` row.
+
+    Rows are never dropped or repeated.  ``spread_by`` names a column whose hash spreads rows with a NULL key.
+    """
+    known = parent.select(F.col(right_key).alias("_known_key")).distinct().withColumn("_known", F.lit(True))
+    out = attach(df, known, left_key, "_known_key", {"_known": "_known"}, spread_nulls_by=F.col(spread_by))
+    return out.withColumn(flag, F.col("_known").isNull()).drop("_known")
+
+
+def nearest_by_day(wanted: DataFrame, candidates: DataFrame, key: str, day: str, order: str, carry: Sequence[str]) -> DataFrame:
+    """For each distinct (key, day) of ``wanted``, the candidate of that key whose day is nearest, before or after.
+
+    Among equally near ones the smallest ``order`` wins.  Returns (key, day, nearest), ``nearest`` being a
+    struct of ``day``, ``order`` and the ``carry`` columns; a key without candidates has none, so it is absent.
+    Keys and days must not be NULL.
+
+    Both sides are reduced to one row per key and day before they meet, so a key's rows never outnumber
+    the days of the calendar, and no pairs are formed.
+    """
+    first = F.min(F.struct(F.col(order), *(F.col(c) for c in carry)))
+    fields = [F.col("_first").getField(c).alias(c) for c in (order, *carry)]
+    offered = candidates.groupBy(key, day).agg(first.alias("_first"))
+    offered = offered.select(key, day, F.struct(F.col(day).alias("day"), *fields).alias("_offer"), F.lit(False).alias("_wanted"))
+    asked = wanted.select(key, day).distinct().withColumn("_wanted", F.lit(True))
+    days = offered.unionByName(asked, allowMissingColumns=True).groupBy(key, day).agg(
+        F.first("_offer", ignorenulls=True).alias("_offer"), F.bool_or("_wanted").alias("_wanted")
+    )
+
+    def last_seen(by: Column) -> Column:
+        so_far = Window.partitionBy(key).orderBy(by).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        return F.last("_offer", ignorenulls=True).over(so_far)
+
+    days = days.withColumns({"_before": last_seen(F.col(day)), "_after": last_seen(F.desc(day))}).where("_wanted")
+    distance = lambda offer: F.abs(F.datediff(F.col(offer)["day"], F.col(day)))
+    later = F.col("_before").isNull() | (distance("_after") < distance("_before"))
+    later = later | ((distance("_after") == distance("_before")) & (F.col("_after")[order] < F.col("_before")[order]))
+    nearest = F.when(F.col("_after").isNotNull() & later, F.col("_after")).otherwise(F.col("_before"))
+    return days.select(key, day, nearest.alias("nearest")).where(F.col("nearest").isNotNull())
+
+
 NULL_SPREAD = 64
 
 

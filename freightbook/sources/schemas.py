@@ -89,9 +89,19 @@ SCHEMAS: dict[str, T.StructType] = {
         ("valid_from", T.DateType()),
         ("valid_to", T.DateType()),
     ),
+    "shipment_config": _schema(
+        ("id", T.LongType()),
+        ("name", T.StringType()),
+    ),
+    "shipment_config_link": _schema(
+        ("shipment_id", T.LongType()),
+        ("config_id", T.LongType()),
+    ),
 }
 
-TABLES = tuple(SCHEMAS)
+# How shipments were entered; read in place, not landed with the operational tables.
+CONFIG_TABLES = ("shipment_config", "shipment_config_link")
+TABLES = tuple(name for name in SCHEMAS if name not in CONFIG_TABLES)
 
 
 class SchemaMismatch(ValueError):
