@@ -19,14 +19,16 @@ def format_brl(col) -> Column:
     below 2**53; the fraction's decimal form is then within 1e-17 of its
     binary value, so rounding it half to even in decimal rounds the exact
     value.  The sum is formatted as a decimal (grouping ',' and point '.'),
-    and the two marks are swapped.
+    and the two marks are swapped.  Amounts from 10**18 up have no fraction and
+    may have at most 36 digits.
     """
     x = as_col(col).try_cast("double")
     x = F.coalesce(F.nanvl(x, F.lit(0.0)), F.lit(0.0))
     a = F.abs(x)
-    whole = F.floor(a)
-    cents = F.bround((a - whole).cast("decimal(38,20)"), 2)
-    total = (whole.cast("decimal(38,0)") + cents).cast("decimal(38,2)")
+    large = a >= 1e18  # beyond what floor gives as a long
+    whole = F.floor(F.when(large, F.lit(0.0)).otherwise(a))
+    cents = F.bround((F.when(large, F.lit(0.0)).otherwise(a) - whole).cast("decimal(38,20)"), 2)
+    total = F.when(large, a.cast("decimal(38,2)")).otherwise((whole.cast("decimal(38,0)") + cents).cast("decimal(38,2)"))
     negative = (x < 0) | ((x == 0) & (F.atan2(x, F.lit(-1.0)) < 0))
     text = F.format_number(total, 2)
     return F.translate(F.when(negative, F.concat(F.lit("-"), text)).otherwise(text), ",.", ".,")

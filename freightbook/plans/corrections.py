@@ -10,11 +10,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from freightbook.functions import as_date, extract_trip, month_start, normalize_plate, tracker_trip_key
+from freightbook.operators.components import connected_components
 from freightbook.operators.joins import attach, flag_missing, latest_invoice, nearest_by_day
 from freightbook.operators.rules import UNDEFINED, posting_label
 from freightbook.plans.analytics import duplicate_charge_components, legs_without_business_line, zero_receivable_conflicts
 from freightbook.plans.lookups import leg_charges_of, operations_of, reconciliation_of, tables_of, waybill_branch_of
 from freightbook.plans.report import BILLABLE_STATUSES, COMPONENTS, REPORT_COLUMNS, status_in
+from freightbook.session import reliable_checkpoint
 from freightbook.sources.tables import FreightTables
 
 MONEY_SUM = "decimal(25,2)"
@@ -154,6 +156,33 @@ def invoice_reconciliation(spark, source_dir) -> DataFrame:
     return out.withColumn("difference", (F.col("invoiced_amount") - F.col("reported_amount")).cast(MONEY_SUM))
 
 
+def invoice_correction_groups(spark, source_dir) -> DataFrame:
+    """Invoices that hang together through shared instalments or receivables, with what each group bills.
+
+    Invoices that share an instalment or a receivable are linked to the smallest of them, not to each
+    other, so links never outnumber the billed instalments.
+    """
+    t = tables_of(spark, source_dir)
+    known = t.installment.select(F.col("id").alias("installment_id"), "receivable_id", "amount")
+    billed = t.invoice_installment.distinct().join(known, "installment_id")
+    shared = ["receivable_id", F.when(F.col("receivable_id").isNull(), F.col("installment_id")).alias("alone")]
+    billed = reliable_checkpoint(billed.select("invoice_id", "installment_id", "amount", *shared))
+    first = billed.groupBy("receivable_id", "alone").agg(F.min("invoice_id").alias("first")).withColumnRenamed("alone", "_alone")
+    same = billed["receivable_id"].eqNullSafe(first["receivable_id"]) & billed["alone"].eqNullSafe(first["_alone"])
+    groups = connected_components(billed.join(first, same).select("invoice_id", "first"))
+    invoices = attach(t.invoice_installment.select("invoice_id").distinct(), groups, "invoice_id", "node", {"component": "group_id"})
+    invoices = invoices.withColumn("group_id", F.coalesce("group_id", "invoice_id"))
+
+    parts = billed.join(invoices, "invoice_id").select("group_id", "installment_id", "receivable_id", "amount").distinct()
+    amounts = parts.groupBy("group_id").agg(_total("amount").alias("invoiced_amount"))
+    per_receivable = t.shipment.filter("receivable_id is not null").groupBy("receivable_id").agg(F.count("*").alias("_n"))
+    shipments = parts.select("group_id", "receivable_id").distinct().join(per_receivable, "receivable_id").groupBy("group_id").agg(F.sum("_n").alias("shipments"))
+    totals = invoices.groupBy("group_id").agg(F.count("*").alias("invoices"))
+    totals = attach(attach(totals, amounts, "group_id", "group_id"), shipments, "group_id", "group_id").fillna(0, ["shipments"])
+    totals = totals.withColumn("invoiced_amount", F.coalesce("invoiced_amount", F.lit(0).cast(MONEY_SUM)))
+    return invoices.join(totals, "group_id").select("invoice_id", "group_id", "invoices", "invoiced_amount", "shipments")
+
+
 def report_changes(delivered: DataFrame, current: DataFrame) -> DataFrame:
     """Rows that a current report has more or less often than a delivered one, as ``change`` and ``row_count``.
 

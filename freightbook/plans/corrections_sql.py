@@ -94,3 +94,18 @@ flagged AS (
   FROM shipment s JOIN latest USING (id) JOIN codes ON codes.shipment_id = s.id WHERE {BILLABLE})
 FROM flagged WHERE unreported OR no_waybill OR no_leg OR no_business_line OR repeated_charge OR zero_receivable OR no_label
   OR no_trip OR no_plate OR trip_not_found OR mismatch"""
+
+INVOICE_CORRECTION_GROUPS = """
+WITH RECURSIVE billed AS (
+  SELECT DISTINCT invoice_id, i.id, receivable_id, amount FROM invoice_installment b JOIN installment i ON i.id = b.installment_id),
+reach AS (
+  SELECT DISTINCT invoice_id, invoice_id AS other FROM invoice_installment
+  UNION
+  SELECT r.invoice_id, b.invoice_id FROM reach r JOIN billed a ON a.invoice_id = r.other
+  JOIN billed b ON b.id = a.id OR b.receivable_id = a.receivable_id),
+groups AS (SELECT invoice_id, min(other) AS group_id, count(*) AS invoices FROM reach GROUP BY 1),
+parts AS (SELECT DISTINCT group_id, id, receivable_id, amount FROM billed JOIN groups USING (invoice_id))
+SELECT invoice_id, group_id, invoices,
+  CAST(coalesce((SELECT sum(amount) FROM parts p WHERE p.group_id = g.group_id), 0) AS DECIMAL(25,2)) AS invoiced_amount,
+  (SELECT count(*) FROM shipment s WHERE s.receivable_id IN (SELECT receivable_id FROM parts p WHERE p.group_id = g.group_id)) AS shipments
+FROM groups g"""

@@ -22,7 +22,7 @@ from freightbook.operators.quality import audit_summary
 from freightbook.operators.reconcile import SystemNames, messages, tracker_snapshot
 from freightbook.plans.audit import AUDIT_COLUMNS, REQUIRED_REPORT_COLUMNS, audit_report
 from freightbook.plans.report import REPORT_COLUMNS
-from freightbook.session import reliable_checkpoint
+from freightbook.session import finished_folders, reliable_checkpoint
 from freightbook.sources.workbooks import empty_inputs, file_status, list_inputs, read_workbooks, sheet_rows, write_workbooks
 
 REPORT_PREFIX = "CONSULTA"
@@ -49,12 +49,15 @@ def first_file(files: DataFrame) -> DataFrame:
 def read_tracker_export(spark: SparkSession, folder: str, prefix: str = TRACKER_PREFIX) -> DataFrame | None:
     """Tracker rows (source_file, row_no, trip_id, plate) of the first export file, or None.
 
-    No matching file gives None, which disables plate checks.  A file
-    lacking the Id or Placa header raises ``TrackerExportError``.
+    No matching file gives None, which disables plate checks.  A first file that is
+    empty, or lacks the Id or Placa header, raises ``TrackerExportError``.
     """
     files = first_file(list_inputs(spark, folder, prefix))
     decoded = read_workbooks(spark, files)
     status = file_status(decoded).collect()
+    empty = empty_inputs(spark, folder, prefix)
+    if empty and (not status or empty[0] < status[0]["source_file"]):
+        raise TrackerExportError(empty[0], "unreadable: empty file")
     if not status:
         return None
     st = status[0]
@@ -95,8 +98,9 @@ def audit_report_folder(
     rules: DataFrame,
     names: SystemNames = SystemNames(),
     out_subdir: str = "audited",
+    only: DataFrame | None = None,
 ) -> DataFrame:
-    """Audit every report workbook of ``folder`` and summarise per file.
+    """Audit every report workbook of ``folder``, or those named in ``only`` (``source_file``), and summarise per file.
 
     Returns (source_file, status, reason, report_rows, trips_found,
     plates_ok, trip_not_in_tracker, trip_not_in_note, plate_missing,
@@ -114,6 +118,8 @@ def audit_report_folder(
     if tracker is not None:
         tracker = tracker.select("row_no", "trip_id", "plate")
     reports = list_inputs(spark, folder, REPORT_PREFIX)
+    if only is not None:
+        reports = reports.join(only.select(F.col("source_file").alias("file_name")), "file_name", "left_semi")
     decoded = read_workbooks(spark, reports)
     gate = _gate(file_status(decoded))
     accepted = gate.filter(F.col("reason").isNull()).select("path")
@@ -144,6 +150,9 @@ def audit_report_folder(
     )
     counters = ["report_rows", "trips_found", "plates_ok", "trip_not_in_tracker", "trip_not_in_note", "plate_missing", "plate_mismatch"]
     unread = spark.createDataFrame(rejected, "source_file string, reason string")
+    if only is not None:
+        wanted = only.select("source_file").union(spark.createDataFrame([(name,) for name, _ in rejected if name.startswith(TRACKER_PREFIX)], "name string"))
+        unread = unread.join(wanted, "source_file", "left_semi")
     return out.unionByName(unread, allowMissingColumns=True).select(
         "source_file",
         F.when(F.col("reason").isNull(), F.lit("audited")).otherwise(F.lit("rejected")).alias("status"),
@@ -151,3 +160,51 @@ def audit_report_folder(
         *[F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c) for c in counters],
         "output_file",
     )
+
+
+def _digests(spark: SparkSession, folder: str, prefix: str) -> DataFrame:
+    """(source_file, digest) of the workbooks of a folder, by their bytes."""
+    paths = [row["path"] for row in list_inputs(spark, folder, prefix).select("path").collect()]
+    empty = spark.createDataFrame([(name,) for name in empty_inputs(spark, folder, prefix)], "source_file string")
+    empty = empty.withColumn("digest", F.sha2(F.lit(""), 256))
+    if not paths:
+        return empty
+    files = spark.read.format("binaryFile").load(paths)
+    return files.select(F.element_at(F.split("path", "/"), -1).alias("source_file"), F.sha2("content", 256).alias("digest")).union(empty)
+
+
+def audit_changed_reports(spark: SparkSession, folder: str, rules: DataFrame, ledger: str, names: SystemNames = SystemNames()) -> DataFrame:
+    """Audit the report workbooks of ``folder`` that are new or changed since the last run, and return the ledger.
+
+    The ledger below ``ledger`` holds, for each run, every file ever seen: its ``digest``, its ``change``
+    (``new``, ``changed``, ``unchanged`` by its bytes, or ``removed``), the ``last_run`` that audited or rejected
+    it, and what ``audit_report_folder`` said of its latest content.  Workbooks that need no audit are not
+    decoded.  Another tracker export makes every report's audit out of date, so all are audited again.
+
+    A tracker export that can't be used raises ``TrackerExportError``, as the ledger would keep reports
+    whose plates were not checked.  A stopped run leaves no entry and is simply run again.
+    """
+    runs = [int(name.removeprefix("run=")) for name in finished_folders(spark, ledger) if name.startswith("run=")]
+    run = max(runs, default=0) + 1
+    tracker = _digests(spark, folder, TRACKER_PREFIX).agg(F.min(F.struct("source_file", "digest")).getField("digest")).first()[0]
+    now = _digests(spark, folder, REPORT_PREFIX).withColumnRenamed("digest", "_digest")
+    if runs:
+        before = spark.read.parquet(f"{ledger}/run={run - 1}")
+    else:
+        before = spark.createDataFrame([], "source_file string, digest string, tracker string, change string, last_run int")
+    known = F.col("digest").isNotNull() & (F.col("change") != "removed")
+    change = (
+        F.when(F.col("_digest").isNull(), "removed").when(~F.coalesce(known, F.lit(False)), "new")
+        .when(F.col("_digest") == F.col("digest"), "unchanged").otherwise("changed")
+    )
+    files = reliable_checkpoint(before.join(now, "source_file", "full").withColumn("_change", change))
+    stale = F.col("_change").isin("new", "changed") | ((F.col("_change") == "unchanged") & ~F.col("tracker").eqNullSafe(F.lit(tracker)))
+    audited = reliable_checkpoint(audit_report_folder(spark, folder, rules, names, only=files.filter(stale)))
+    unusable = audited.filter(F.col("source_file").startswith(TRACKER_PREFIX)).first()
+    if unusable is not None:
+        raise TrackerExportError(unusable["source_file"], unusable["reason"])
+    fresh = files.filter(stale).select("source_file", F.col("_digest").alias("digest"), F.lit(tracker).alias("tracker"), F.col("_change").alias("change"), F.lit(run).alias("last_run"))
+    fresh = fresh.join(audited, "source_file")
+    kept = files.filter(~stale).withColumn("change", F.col("_change")).drop("_digest", "_change")
+    fresh.unionByName(kept, allowMissingColumns=True).write.mode("overwrite").parquet(f"{ledger}/run={run}")
+    return spark.read.parquet(f"{ledger}/run={run}")

@@ -69,6 +69,15 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return files.exists(located)
 
 
+def finished_folders(spark: SparkSession, path: str) -> list[str]:
+    """Names of the folders directly in ``path`` that a finished Spark write left."""
+    files, located = _located(spark, path)
+    if not files.exists(located):
+        return []
+    below = [f.getPath() for f in files.listStatus(located) if f.isDirectory()]
+    return sorted(p.getName() for p in below if files.exists(spark.sparkContext._jvm.org.apache.hadoop.fs.Path(p, "_SUCCESS")))
+
+
 def make_folder(spark: SparkSession, path: str) -> str:
     """Make a folder where Spark would look for ``path``; returns it with its scheme, as executors need it."""
     files, located = _located(spark, path)

@@ -15,7 +15,7 @@ from freightbook.plans.report import REPORT_COLUMNS, billing_report
 
 JOBS = [
     "unreported_shipments", "double_billed_shipments", "posting_totals", "missing_trip_suggestions", "unbilled_tracker_trips",
-    "invoice_reconciliation", "billing_worklist",
+    "invoice_reconciliation", "billing_worklist", "invoice_correction_groups",
 ]
 
 

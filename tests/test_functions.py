@@ -117,3 +117,9 @@ def test_derive_and_map_columns(spark):
     mapped = map_columns(df, ["b", "missing"], lambda c: F.coalesce(c, F.lit(-1)))
     assert [r["b"] for r in mapped.orderBy("a").collect()] == [0, -1, 5]
     assert [r[0] for r in df.orderBy("a").select(is_zero_or_null("b")).collect()] == [True, True, False]
+
+
+def test_money_text_of_very_large_amounts(spark):
+    values = {"1e18": "1.000.000.000.000.000.000,00", "2e19": "20.000.000.000.000.000.000,00", "-1e30": "-1" + ".000" * 10 + ",00"}
+    df = spark.createDataFrame([(float(v),) for v in values], "v double").select(F.format_number("v", 0), format_brl("v"))
+    assert [r[1] for r in df.collect()] == list(values.values())
