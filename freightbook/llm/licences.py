@@ -12,7 +12,10 @@ version gives the identifier without one.
 from __future__ import annotations
 
 import re
+from bisect import bisect_right
 from collections.abc import Iterator
+from itertools import islice, takewhile
+from operator import itemgetter
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -50,7 +53,6 @@ SENTENCES = {
     "cc-by-nc": "Licensed under CC BY-NC 4.0",
     "cc-by": "Licensed under CC BY 4.0",
     "cc-by-sa": "Licensed under CC BY-SA 4.0",
-    "rights-reserved": "All rights reserved",
     "isc-grant": "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby "
     "granted, provided that the above copyright notice and this permission notice appear in all copies",
     "isc-grant-old": "Permission to use, copy, modify, and distribute this software for any purpose with or without fee is hereby "
@@ -78,7 +80,6 @@ RULES = {
     ("cc-by-nc",): "CC-BY-NC-4.0",
     ("cc-by",): "CC-BY-4.0",
     ("cc-by-sa",): "CC-BY-SA-4.0",
-    ("rights-reserved",): "proprietary",
     ("isc-grant",): "ISC",
     ("isc-grant-old",): "ISC",
     ("0bsd-grant",): "0BSD",
@@ -148,6 +149,8 @@ def normalise(sentence: str) -> str:
 _EXACT = {normalise(s): name for name, s in SENTENCES.items() if "*" not in s}
 _OPEN = {normalise(s.rstrip("*")) + " ": name for name, s in SENTENCES.items() if "*" in s}
 _FIRST_WORDS = {s.split()[0] for s in [*_EXACT, *_OPEN]}
+_OPENINGS = {tuple(s.split()[:3]) for s in [*_EXACT, *_OPEN]}
+_LONGEST = max(len(s.split()) for s in [*_EXACT, *_OPEN])
 
 
 def known_sentences(text: str) -> list[tuple[int, str, int, int]]:
@@ -157,16 +160,24 @@ def known_sentences(text: str) -> list[tuple[int, str, int, int]]:
     """
     found, start, number = [], 0, 0
     for end in [*(m.start() for m in _ENDS.finditer(text)), len(text)]:
-        whole = text[start:end]
-        for a, b in dict.fromkeys([(0, len(whole)), *((m.start(), m.end()) for m in re.finditer(r"[^\n]+", whole)), *((m.end(), len(whole)) for m in re.finditer(r"\n", whole))]):
-            first = _WORDS.search(whole, a, b)
+        lines = [start, *(m.end() for m in re.finditer(r"\n", text[start:end]))]
+        lines[1:] = [start + a for a in lines[1:]]
+        for a, b in zip(lines, [*lines[1:], end]):
+            first = _WORDS.search(text, a, b)
             if first is None or first[0].lower() not in _FIRST_WORDS:
                 continue
-            words = normalise(whole[a:b])
-            name = _EXACT.get(words) or next((n for s, n in _OPEN.items() if words.startswith(s)), None)
-            if name:
-                found.append((number, name, start + first.start(), start + b))
-                break
+            if tuple(m[0].lower() for m in islice(_WORDS.finditer(text, a, end), 3)) not in _OPENINGS:
+                continue
+            for stop in dict.fromkeys((end, b)):
+                # no more words than the longest known sentence has, and one that would make it another
+                words = " ".join(m[0].lower() for m in islice(_WORDS.finditer(text, a, stop), _LONGEST + 1))
+                name = _EXACT.get(words) or next((n for s, n in _OPEN.items() if words.startswith(s)), None)
+                if name:
+                    found.append((number, name, first.start(), stop))
+                    break
+            else:
+                continue
+            break
         start, number = end, number + 1
     return found
 
@@ -225,10 +236,12 @@ def named_licences(text: str) -> list[tuple[str, int, int]]:
 def licences_of(text: str) -> list[tuple[str, int, int]]:
     """Licence, start and end of each licence in a text, in order; of places that overlap, those that a rule fits."""
     out = quoted_licences(text)
+    place = itemgetter(1, 2)
     for licence, start, end in named_licences(text):
-        if all(end <= a or b <= start for _, a, b in out):
-            out.append((licence, start, end))
-    return sorted(out, key=lambda x: x[1:])
+        at = bisect_right(out, (start, end), key=place)
+        if (at == 0 or out[at - 1][2] <= start) and (at == len(out) or end <= out[at][1]):
+            out.insert(at, (licence, start, end))
+    return out
 
 
 def quoted_licences(text: str) -> list[tuple[str, int, int]]:
@@ -241,9 +254,9 @@ def quoted_licences(text: str) -> list[tuple[str, int, int]]:
             if sentences[at][1] != rule[0]:
                 continue
             for name in rule[1:]:
-                near = (i for i in range(last + 1, len(sentences)) if sentences[i][1] == name)
-                following = next(near, None)
-                if following is None or sentences[following][0] - sentences[last][0] > GAP + 1:
+                near = takewhile(lambda i: sentences[i][0] - sentences[last][0] <= GAP + 1, range(last + 1, len(sentences)))
+                following = next((i for i in near if sentences[i][1] == name), None)
+                if following is None:
                     break
                 last = following
             else:
