@@ -143,9 +143,17 @@ def random_strings(text: str, rate: float = FALSE_DISCOVERY_RATE) -> list[tuple[
 
 def secrets_of(text: str) -> list[tuple[int, int, str]]:
     """All secrets of a text by start; random strings only where no known form is."""
-    found = known_secrets(text)
-    found += [s for s in random_strings(text) if not any(a < s[1] and s[0] < b for a, b, _ in found)]
-    return sorted(found, key=lambda s: (s[0], [*KNOWN, "random"].index(s[2])))
+    order = [*KNOWN, "random"].index
+    known = sorted(known_secrets(text), key=lambda s: (s[0], order(s[2])))
+    # both are sorted by start, and random strings don't overlap each other, so one pass finds those that meet a known one
+    alone, at, reached = [], 0, 0
+    for start, end, kind in random_strings(text):
+        while at < len(known) and known[at][0] < end:
+            reached = max(reached, known[at][1])
+            at += 1
+        if reached <= start:
+            alone.append((start, end, kind))
+    return sorted(known + alone, key=lambda s: (s[0], order(s[2])))
 
 
 def redact_text(text: str, spans: list[tuple[int, int, str]], mark: str) -> str:

@@ -19,7 +19,7 @@ from freightbook.llm.languages import identify_language, learn_profiles
 from freightbook.llm.licences import find_licences, licences_of
 from freightbook.llm.near_duplicates import further_links, linked_groups, near_duplicates
 from freightbook.llm.quality import judge_quality
-from freightbook.llm.secrets import ALPHABETS, find_secrets, random_strings
+from freightbook.llm.secrets import ALPHABETS, find_secrets, random_strings, secrets_of
 from freightbook.llm.shards import assign_shards
 from freightbook.llm.spot_signatures import fingerprint, likeness, with_next
 from freightbook.llm.url_filter import judge_urls
@@ -285,6 +285,39 @@ def test_licences_by_notice_name_and_spdx_line(text, licences):
     assert [x[0] for x in licences_of(text)] == licences
 
 
+def test_long_texts_take_time_in_proportion():
+    import time
+
+    # all made up for this test, keys included
+    source = random.Random(5)
+    keys = ["".join(source.choices("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789", k=40)) for _ in range(50)]
+    cases = [
+        (licences_of, "permission is not given by\n", 4000),
+        (licences_of, "Released under the MIT License\n", 3000),
+        (licences_of, "licensed under\n", 6000),
+        (secrets_of, " ".join(f"{k} token={k[:12]}" for k in keys) + "\n", 20),
+    ]
+    for scan, line, repeats in cases:
+        seconds = []
+        for n in (repeats, 8 * repeats):
+            start = time.perf_counter()
+            scan(line * n)
+            seconds.append(time.perf_counter() - start)
+        assert seconds[1] < 24 * seconds[0] + 0.5, (line[:40], seconds)  # in proportion would be 8, with the square 64
+
+
+def test_bsd_text_is_no_other_licence():
+    text = """Copyright (c) 2020, Someone. All rights reserved.
+
+Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met:
+
+1. Redistributions of source code must retain the above copyright notice, this list of conditions and the following disclaimer.
+2. Redistributions in binary form must reproduce the above copyright notice, this list of conditions and more.
+3. Neither the name of the copyright holder nor others may be used."""
+    assert [x[0] for x in licences_of(text)] == ["BSD-3-Clause"]
+    assert licences_of("Shop of shoes. All rights reserved.") == []
+
+
 def test_pipeline_stages_keep_clean_documents(spark, tmp_path):
     import corpus_pipeline
 
