@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from freightbook.llm.linear import bounded_share, fit
+from freightbook.session import reliable_checkpoint
 
 HASHED_FEATURES = 1 << 16
 
@@ -38,38 +39,40 @@ def _log_odds(share: Column) -> Column:
     return F.log(share / (1 - share))
 
 
-def _weight(groups: DataFrame, good: str, prior: float) -> float:
-    """The number of labels a prior is worth, from how much the shares of groups differ (by moments)."""
-    n = F.col("n")
+def _weight(groups: DataFrame) -> float:
+    """The number of labels that a prior is worth, from how much groups differ within what they are part of (by moments).
+
+    ``groups`` has the labels ``n`` of each group and the ``good`` ones, and ``of_n`` and ``of_share`` of the whole.
+    """
+    n, whole = F.col("n"), F.col("of_share")
     row = groups.agg(
-        F.sum(n * F.pow(F.col(good) / n - prior, 2)).alias("between"), F.sum(n).alias("n"),
-        F.sum(n * n).alias("squares"), F.count("*").alias("groups"),
+        F.sum(n * F.pow(F.col("good") / n - whole, 2)).alias("between"), F.sum(n).alias("n"), F.sum(n * n / F.col("of_n")).alias("squares"),
+        (F.count("*") - F.sum(n / F.col("of_n"))).alias("free"), (F.sum(n * whole * (1 - whole)) / F.sum(n)).alias("noise"),
     ).first()
-    if row["groups"] < 2:
+    if row["free"] is None or row["free"] < 0.5:
         return MOST_WEIGHT
-    noise = prior * (1 - prior)
-    spread = (row["between"] - (row["groups"] - 1) * noise) / max(row["n"] - row["squares"] / row["n"], 1.0)
-    return min(max(noise / spread - 1, LEAST_WEIGHT), MOST_WEIGHT) if spread > 0 else MOST_WEIGHT
+    spread = (row["between"] - row["free"] * row["noise"]) / max(row["n"] - row["squares"], 1.0)
+    return min(max(row["noise"] / spread - 1, LEAST_WEIGHT), MOST_WEIGHT) if spread > 0 else MOST_WEIGHT
 
 
 def site_shares(labelled: DataFrame) -> tuple[float, DataFrame, DataFrame]:
     """The overall share of good documents, that by host, and that by host and path, each shrunk.
 
-    ``labelled`` has ``host``, ``path`` and ``label`` (0 or 1).
+    ``labelled`` has ``host``, ``path`` and ``label`` (0 or 1).  How far a share is shrunk depends on how much
+    hosts differ from each other, and paths from others of their host.
     """
-    paths = labelled.groupBy("host", "path").agg(F.count("*").alias("n"), F.sum("label").alias("good")).cache()
+    paths = reliable_checkpoint(labelled.groupBy("host", "path").agg(F.count("*").alias("n"), F.sum("label").alias("good")))
     hosts = paths.groupBy("host").agg(F.sum("n").alias("n"), F.sum("good").alias("good"))
     total = hosts.agg(F.sum("n").alias("n"), F.sum("good").alias("good")).first()
     overall = ((total["good"] or 0) + 1) / ((total["n"] or 0) + 2)
-    weight = _weight(hosts, "good", overall)
+    weight = _weight(hosts.withColumns({"of_n": F.lit(total["n"]), "of_share": F.lit(overall)}))
     share = (F.col("good") + weight * overall) / (F.col("n") + weight)
-    hosts = hosts.select(F.col("host").alias("known_host"), share.alias("host_share"))
-    weight = _weight(paths, "good", overall)
+    hosts = hosts.select(F.col("host").alias("known_host"), share.alias("host_share"), F.col("n").alias("of_n"), (F.col("good") / F.col("n")).alias("of_share"))
+    paths = reliable_checkpoint(paths.join(hosts, F.col("host").eqNullSafe(F.col("known_host"))))
+    weight = _weight(paths)
     share = (F.col("good") + weight * F.col("host_share")) / (F.col("n") + weight)
-    paths = paths.join(hosts, F.col("host").eqNullSafe(F.col("known_host"))).select(
-        F.col("host").alias("path_host"), F.col("path").alias("known_path"), share.alias("path_share")
-    )
-    return overall, hosts, paths
+    paths = paths.select(F.col("host").alias("path_host"), F.col("path").alias("known_path"), share.alias("path_share"))
+    return overall, hosts.select("known_host", "host_share"), paths
 
 
 def judge_quality(
@@ -85,6 +88,7 @@ def judge_quality(
     Null and empty texts speak neither for nor against themselves.  Without both labels all are kept.
     """
     labelled = labelled.dropna(subset=["label"]).withColumn("label", F.col("label").cast("double"))
+    labelled = reliable_checkpoint(labelled.select(*dict.fromkeys([id_col, text_col, host_col, path_col, "label"])))
     examples = bounded_share(labelled, id_col).select(F.col(text_col).alias("text"), "label")
     model = fit(_hashed(examples, "text").select("features", "label"), penalty=1e-3)
     if model is None:

@@ -18,7 +18,7 @@ from freightbook.llm.decontamination import benchmark_hits
 from freightbook.llm.languages import identify_language, learn_profiles
 from freightbook.llm.licences import find_licences, licences_of
 from freightbook.llm.near_duplicates import further_links, linked_groups, near_duplicates
-from freightbook.llm.quality import judge_quality
+from freightbook.llm.quality import judge_quality, site_shares
 from freightbook.llm.secrets import ALPHABETS, find_secrets, random_strings, secrets_of
 from freightbook.llm.shards import assign_shards
 from freightbook.llm.spot_signatures import fingerprint, likeness, with_next
@@ -246,6 +246,19 @@ def test_quality_of_documents_held_out(spark):
     assert all(r["keep"] for r in judge_quality(new, new).collect())
 
 
+def test_paths_are_shrunk_towards_their_host(spark):
+    # 30 paths of 10 labels on each host, 9 in 10 good on one and 1 in 10 on the other, so paths don't differ within a host
+    rows = [(h, f"p{p}", int((i == 0) == (h == "bad"))) for h in ("fine", "bad") for p in range(30) for i in range(10)]
+    rows += [("fine", "new", 0), ("fine", "new", 0)]
+    overall, hosts, paths = site_shares(spark.createDataFrame(rows, "host string, path string, label int"))
+    by_host = {r["known_host"]: r["host_share"] for r in hosts.collect()}
+    assert abs(by_host["fine"] - 270 / 302) < 0.01 and abs(by_host["bad"] - 0.1) < 0.01 and abs(overall - 0.5) < 0.01
+    new = next(r["path_share"] for r in paths.collect() if r["known_path"] == "new")
+    assert abs(new - 1000 * by_host["fine"] / 1002) < 0.001  # the most that a prior may weigh, as nothing tells paths apart
+    none = site_shares(spark.createDataFrame([], "host string, path string, label int"))
+    assert none[0] == 0.5 and none[1].count() == none[2].count() == 0
+
+
 def test_licences_by_their_sentences(spark):
     mit = ("Permission is hereby granted, free of charge, to any person obtaining a copy\nof this software and associated documentation files "
            "(the \"Software\"), to deal\nin the Software without restriction, including without limitation the rights\nto use, copy, modify, merge, "
