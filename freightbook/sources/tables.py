@@ -8,6 +8,7 @@ reach the Parquet reader (or the database, for JDBC) through Catalyst.
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -31,7 +32,8 @@ class JdbcSource:
     """A relational database read with Spark's JDBC source.
 
     Tables whose first column is an integer are read in ``partitions`` parallel
-    ranges of that column, with bounds taken from the database.
+    ranges of that column that hold similar numbers of rows, by a histogram taken
+    from the database.  Rows entered meanwhile above the largest key are left out.
     """
 
     url: str
@@ -43,27 +45,62 @@ class JdbcSource:
         return self.table_names.get(name, name)
 
 
+#: Equal steps of the key that one histogram query counts, for each range wanted.
+SLOTS_PER_RANGE = 16
+
+
+def key_ranges(lo: int, hi: int, parts: int, histogram: Callable[[int, int, int], dict[int, int]]) -> list[tuple[int, int]]:
+    """Ranges [start, end) that cover the keys from ``lo`` to ``hi`` with similar row counts, about ``parts`` of them.
+
+    ``histogram(start, end, step)`` counts the rows of each step from ``start`` on.  A step that alone
+    holds more rows than a range should is counted again in finer steps, so ids that crowd together
+    don't end up in one range.
+    """
+    slots = parts * SLOTS_PER_RANGE
+
+    def count(start: int, end: int) -> list[tuple[int, int, int]]:
+        step = max(1, -(-(end - start) // slots))
+        found = sorted(histogram(start, end, step).items())
+        return [(start + i * step, min(end, start + (i + 1) * step), n) for i, n in found]
+
+    cells = count(lo, hi + 1)
+    most = max(1, sum(n for *_, n in cells) // parts)
+    fine: list[tuple[int, int, int]] = []
+    while cells:
+        start, end, n = cells.pop(0)
+        if n > most and end - start > 1:
+            cells = count(start, end) + cells
+        else:
+            fine.append((start, end, n))
+    starts, held = [lo], 0
+    for start, _, n in fine:
+        if held and held + n > most:
+            starts.append(start)
+            held = 0
+        held += n
+    return list(zip(starts, [*starts[1:], hi + 1]))
+
+
 def _read_jdbc(spark: SparkSession, src: JdbcSource, name: str, declared: T.StructType) -> DataFrame:
     props = {"preferTimestampNTZ": "true", **src.properties}
     table = src.table(name)
     first = declared.fields[0]
-    if isinstance(first.dataType, (T.LongType, T.IntegerType)) and src.partitions > 1:
-        bounds = spark.read.jdbc(
-            src.url,
-            f"(SELECT MIN({first.name}) AS lo, MAX({first.name}) AS hi FROM {table}) b",
-            properties=props,
-        ).first()
-        if bounds is not None and bounds["lo"] is not None:
-            return spark.read.jdbc(
-                src.url,
-                table,
-                column=first.name,
-                lowerBound=int(bounds["lo"]),
-                upperBound=int(bounds["hi"]) + 1,
-                numPartitions=src.partitions,
-                properties=props,
-            )
-    return spark.read.jdbc(src.url, table, properties=props)
+    if not isinstance(first.dataType, (T.LongType, T.IntegerType)) or src.partitions < 2:
+        return spark.read.jdbc(src.url, table, properties=props)
+    key = first.name
+    bounds = spark.read.jdbc(src.url, f"(SELECT MIN({key}) AS lo, MAX({key}) AS hi FROM {table}) b", properties=props).first()
+    if bounds is None or bounds["lo"] is None:
+        return spark.read.jdbc(src.url, table, properties=props)
+
+    def histogram(start: int, end: int, step: int) -> dict[int, int]:
+        slot = f"FLOOR(({key} - {start}) / {step})"
+        query = f"(SELECT {slot} AS slot, COUNT(*) AS n FROM {table} WHERE {key} >= {start} AND {key} < {end} GROUP BY {slot}) h"
+        return {int(row["slot"]): int(row["n"]) for row in spark.read.jdbc(src.url, query, properties=props).collect()}
+
+    ranges = key_ranges(int(bounds["lo"]), int(bounds["hi"]), src.partitions, histogram)
+    predicates = [f"{key} >= {start} AND {key} < {end}" for start, end in ranges]
+    predicates[0] += f" OR {key} IS NULL"
+    return spark.read.jdbc(src.url, table, predicates=predicates, properties=props)
 
 
 def read_table(spark: SparkSession, source, name: str, declared: T.StructType | None = None) -> DataFrame:

@@ -11,6 +11,11 @@ stored once, partitioned by a hash bucket of the trip key, so a micro-batch
 reads only the buckets of the keys it touched instead of every leg.  The current result is
 the base outcomes (before any tracker row) overlaid by the latest change
 per (shipment, leg): an upsert keyed by shipment and leg.
+
+Every so many batches the changes are merged into a new base, ``merged/batch=<id>``, which
+covers all up to that batch.  Readers take the last finished base and only the changes
+after it, so reading costs the same however long the stream has run, and a merge that
+stops midway loses nothing.
 """
 
 from __future__ import annotations
@@ -22,7 +27,10 @@ from pyspark.sql import functions as F
 
 from freightbook.functions import normalize_plate, tracker_trip_key, trip_text
 from freightbook.operators.reconcile import SystemNames, check_code, check_message
-from freightbook.session import path_exists
+from freightbook.session import finished_folders, path_exists
+
+#: Legs that one bucket holds on average; a micro-batch reads whole buckets.
+LEGS_PER_BUCKET = 500_000
 
 OUTCOME_COLUMNS = ["shipment_id", "leg_id", "trip_id", "check_code", "plate_check"]
 
@@ -59,23 +67,27 @@ def start_tracker_reconciliation(
     checkpoint: str,
     names: SystemNames = SystemNames(),
     trigger: dict | None = None,
-    buckets: int = 256,
+    merge_every: int = 100,
 ):
     """Start the streaming query; ``legs`` has shipment_id, leg_id, trip_id and plate.
 
     Writes the base outcomes and the bucketed legs once, then one change
-    folder per micro-batch.  Returns the ``StreamingQuery``.
+    folder per micro-batch, merged after every ``merge_every`` batches.  Returns the ``StreamingQuery``.
     """
     spark = legs.sparkSession
     legs = legs.select("shipment_id", "leg_id", "trip_id", normalize_plate("plate").alias("plate_key"))
-    base_path, legs_path = os.path.join(store, "base"), os.path.join(store, "legs")
+    base_path = os.path.join(store, "base")
+    # The number of buckets is part of the folder's name, so a restarted stream finds it.
+    stored = [name for name in finished_folders(spark, store) if name.startswith("legs-")]
+    buckets = int(stored[0].removeprefix("legs-")) if stored else max(8, legs.count() // LEGS_PER_BUCKET + 1)
+    legs_path = os.path.join(store, f"legs-{buckets}")
     keyed = legs.filter(F.col("trip_id").isNotNull()).withColumn("_trip_key", trip_text(F.col("trip_id")))
     keyed = keyed.withColumn("_bucket", _bucket(F.col("_trip_key"), buckets))
     legs_schema = keyed.schema
     # A folder without the marker is what a stopped start left behind; it is written anew.
     if not path_exists(spark, os.path.join(base_path, "_SUCCESS")):
         base_outcomes(legs, names).write.mode("overwrite").parquet(base_path)
-    if not path_exists(spark, os.path.join(legs_path, "_SUCCESS")):
+    if not stored:
         keyed.write.mode("overwrite").partitionBy("_bucket").parquet(legs_path)
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
@@ -88,6 +100,8 @@ def start_tracker_reconciliation(
             changed.write.mode("overwrite").parquet(os.path.join(store, "changes", f"batch={batch_id}"))
         finally:
             batch.unpersist()
+        if (batch_id + 1) % merge_every == 0:
+            merge_changes(spark, store)
 
     writer = first_rows_per_trip(tracker_stream).writeStream.outputMode("update").foreachBatch(upsert)
     writer = writer.option("checkpointLocation", checkpoint)
@@ -96,13 +110,28 @@ def start_tracker_reconciliation(
     return writer.start()
 
 
+def _number(name: str) -> int:
+    return int(name.removeprefix("batch="))
+
+
+def merge_changes(spark: SparkSession, store: str) -> None:
+    """Write the current outcomes as a new base that covers all batches so far."""
+    changes = finished_folders(spark, os.path.join(store, "changes"))
+    if changes:
+        last = max(map(_number, changes))
+        read_reconciliation(spark, store).write.mode("overwrite").parquet(os.path.join(store, "merged", f"batch={last}"))
+
+
 def read_reconciliation(spark: SparkSession, store: str) -> DataFrame:
-    """Current outcome per (shipment, leg): the latest change, else the base outcome."""
-    base = spark.read.parquet(os.path.join(store, "base")).withColumn("_batch", F.lit(-1).cast("long"))
-    changes_path = os.path.join(store, "changes")
-    rows = base
-    if path_exists(spark, changes_path):
-        changes = spark.read.parquet(changes_path).withColumn("_batch", F.col("batch").cast("long")).drop("batch")
-        rows = base.unionByName(changes)
+    """Current outcome per (shipment, leg): the latest change, else that of the last base."""
+    merged = max(finished_folders(spark, os.path.join(store, "merged")), key=_number, default=None)
+    covered = _number(merged) if merged else -1
+    rows = spark.read.parquet(os.path.join(store, "merged", merged) if merged else os.path.join(store, "base"))
+    rows = rows.withColumn("_batch", F.lit(-1).cast("long"))
+    later = [name for name in finished_folders(spark, os.path.join(store, "changes")) if _number(name) > covered]
+    if later:
+        root = os.path.join(store, "changes")
+        changes = spark.read.option("basePath", root).parquet(*(os.path.join(root, name) for name in later))
+        rows = rows.unionByName(changes.withColumn("_batch", F.col("batch").cast("long")).drop("batch"))
     latest = rows.groupBy("shipment_id", "leg_id").agg(F.max_by(F.struct(*OUTCOME_COLUMNS[2:]), F.col("_batch")).alias("_o"))
     return latest.select("shipment_id", "leg_id", *[F.col("_o").getField(c).alias(c) for c in OUTCOME_COLUMNS[2:]])

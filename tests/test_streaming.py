@@ -32,10 +32,16 @@ def test_tracker_stream_keeps_first_row(spark, odd_dir):
     late.repartition(3).write.parquet(src)
     for _ in range(2):
         stream = spark.readStream.schema(SCHEMAS["tracker_trip"]).option("maxFilesPerTrigger", 1).parquet(src)
-        start_tracker_reconciliation(legs, stream, store, ckpt, trigger={"availableNow": True}).awaitTermination()
+        start_tracker_reconciliation(legs, stream, store, ckpt, trigger={"availableNow": True}, merge_every=2).awaitTermination()
         early.repartition(3).write.mode("append").parquet(src)
     stream = spark.readStream.schema(SCHEMAS["tracker_trip"]).option("maxFilesPerTrigger", 1).parquet(src)
-    start_tracker_reconciliation(legs, stream, store, ckpt, trigger={"availableNow": True}).awaitTermination()
+    start_tracker_reconciliation(legs, stream, store, ckpt, trigger={"availableNow": True}, merge_every=2).awaitTermination()
+    # A merge that stopped midway counts for nothing, and merged changes are no longer read.
+    merged = max(int(name.removeprefix("batch=")) for name in os.listdir(os.path.join(store, "merged")))
+    os.makedirs(os.path.join(store, "merged", "batch=999"))
+    for name in os.listdir(os.path.join(store, "changes")):
+        if int(name.removeprefix("batch=")) <= merged:
+            os.rename(os.path.join(store, "changes", name), os.path.join(root, name))
     got = Counter(tuple(r) for r in read_reconciliation(spark, store).collect())
     want = Counter(tuple(r) for r in reconciliation_of(t).select("shipment_id", "leg_id", "trip_id", "check_code", "plate_check").collect())
     assert got == want
