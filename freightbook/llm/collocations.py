@@ -4,18 +4,19 @@ Only the longest windows are counted: each word with the next ones of its piece
 padded with nulls where the piece ends.  ROLLUP then sums ever shorter prefixes of these
 windows, which gives the count of every phrase, and of all words, from the one table.
 
-A frequent phrase consists of frequent words and frequent pairs.  Both are found first, by
-hashes, and kept in bit tables of bounded size; a window ends before a pair that is not
+A frequent phrase consists of frequent words, pairs and triples.  These are found first, by
+hashes, and kept in bit tables of bounded size; a window ends before one that is not
 among them.  A table that fills up lets rarer windows pass, which costs time but changes no result.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -24,11 +25,14 @@ from freightbook.llm.words import _LOWER, hash_words, mix, text_chunks
 from freightbook.session import reliable_checkpoint
 
 #: Text bytes that are counted at a time, and counts that a task gathers before it hands them on; both bound its memory.
-CHUNK_BYTES = 8 << 20
+CHUNK_BYTES = 4 << 20
 GATHERED = 3_000_000
 #: Bits of a table for each frequent item, and the most bits of a table.
 BITS_PER_ITEM = 16
 MOST_BITS = 1 << 28
+#: Words of the longest phrases that have a table, and the bits of a hash that are counted, which are enough for any table.
+TABLES = 3
+_COUNTED_BITS = np.uint64((1 << 40) - 1)
 
 _BLANK = np.zeros(256, bool)
 _BLANK[[0x20, 0x09]] = True
@@ -62,16 +66,32 @@ class _Words:
         #: One hash for each word in its group.
         self.keys = mix(hash_words(words.dictionary, whole)[0][words.indices.to_numpy()] ^ of_group[self.rows])
 
-    def pairs(self) -> np.ndarray:
-        """One hash for each word and the next."""
-        return mix(self.keys[:-1] * np.uint64(3) + self.keys[1:])
-
 
 def _has(table: np.ndarray, keys: np.ndarray) -> np.ndarray:
     bit = keys & np.uint64(8 * len(table) - 1)
     return (table[bit >> np.uint64(3)] >> (bit & np.uint64(7)).astype(np.uint8) & 1).astype(bool)
 
 
+def _known(words: _Words, tables: list[np.ndarray]) -> tuple[list[np.ndarray], np.ndarray]:
+    """At which words phrases of one word, two words and so on begin that may be frequent, by their tables.
+
+    Then the hashes of phrases with one word more, where both shorter phrases in them may be frequent.
+    """
+    n, keys, found = len(words.keys), words.keys, []
+    going = np.ones(n, bool)
+    for size, table in enumerate(tables, 1):
+        known = going.copy()
+        known[going] = _has(table, keys[going])
+        found.append(known)
+        left = max(0, n - size)
+        going = np.zeros(n, bool)
+        going[:left] = known[:left] & known[1 : left + 1] & words.joined[size - 1 :]
+        longer = np.zeros(n, np.uint64)
+        longer[:left] = mix(keys[:left] * np.uint64(3) + words.keys[size:])
+        keys = longer
+    return found, keys[going]
+
+
 def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[_Words, pa.Array]]:
     """Words of (group, text) rows, and the groups of the rows."""
     for batch in batches:
@@ -82,8 +102,8 @@ def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[_Words, pa.Arra
                 yield words, groups
 
 
-def _frequent(rows: DataFrame, keys_of: Callable[[_Words], np.ndarray], least: int) -> np.ndarray:
-    """A bit table of the keys that occur ``least`` times or more."""
+def _frequent(rows: DataFrame, shorter: list[Broadcast], least: int) -> np.ndarray:
+    """A bit table of the phrases that occur ``least`` times or more and have one word more than those of the tables ``shorter``."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         keys, counts = np.empty(0, np.uint64), np.empty(0, np.int64)
@@ -92,7 +112,7 @@ def _frequent(rows: DataFrame, keys_of: Callable[[_Words], np.ndarray], least: i
             return pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(counts)], names=["key", "n"])
 
         for words, _ in _chunks(batches):
-            new, n = np.unique(keys_of(words), return_counts=True)
+            new, n = np.unique(_known(words, [table.value for table in shorter])[1] & _COUNTED_BITS, return_counts=True)
             keys, at = np.unique(np.concatenate([keys, new]), return_inverse=True)
             counts = np.bincount(at, np.concatenate([counts, n]), len(keys)).astype(np.int64)
             if len(keys) > GATHERED:
@@ -114,7 +134,7 @@ def _frequent(rows: DataFrame, keys_of: Callable[[_Words], np.ndarray], least: i
     return table.reshape(-1)
 
 
-def _windows(rows: DataFrame, longest: int, words_table, pairs_table) -> DataFrame:
+def _windows(rows: DataFrame, longest: int, tables: list[Broadcast]) -> DataFrame:
     """The longest windows: ``w1`` and the words after it, or nulls, with their number ``n``, in parts.
 
     Windows that begin with a rare word have only nulls, and count as words alone.
@@ -124,12 +144,12 @@ def _windows(rows: DataFrame, longest: int, words_table, pairs_table) -> DataFra
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for words, groups in _chunks(batches):
             size = len(words.keys)
-            known = _has(words_table.value, words.keys)
-            follows = np.zeros(size + longest, bool)
-            follows[: size - 1] = words.joined & known[:-1] & known[1:] & _has(pairs_table.value, words.pairs())
+            found, _ = _known(words, [table.value for table in tables])
+            known = found[0]
             length, window, going = known.astype(np.int64), np.where(known, words.keys, 0), known
             for i in range(1, longest):
-                going = going & follows[i - 1 : i - 1 + size]
+                end = found[min(i, len(found) - 1)][max(0, i + 1 - len(found)) :]  # of the phrase that the next word ends
+                going = going & np.pad(end, (0, size - len(end)))
                 length += going
                 at = np.flatnonzero(going)
                 window[at] = mix(window[at] * np.uint64(3) + words.keys[at + i])
@@ -153,16 +173,11 @@ def phrase_counts(documents: DataFrame, text_col: str = "text", group_col: str =
     Null and empty texts have no words.
     """
     rows = documents.select(F.coalesce(F.col(group_col).cast("string"), F.lit("und")).alias("lang"), F.coalesce(text_col, F.lit("")).alias("text"))
-    shared = documents.sparkSession.sparkContext.broadcast
-    words_table = shared(_frequent(rows, lambda words: words.keys, least))
-
-    def known_pairs(words: _Words) -> np.ndarray:
-        known = _has(words_table.value, words.keys)
-        return words.pairs()[words.joined & known[:-1] & known[1:]]
-
-    pairs_table = shared(_frequent(rows, known_pairs, least))
+    tables: list[Broadcast] = []
+    for _ in range(min(TABLES, longest)):
+        tables.append(documents.sparkSession.sparkContext.broadcast(_frequent(rows, tables[:], least)))
     names = [f"w{i + 1}" for i in range(longest)]
-    top = _windows(rows, longest, words_table, pairs_table).groupBy("lang", *names).agg(F.sum("n").alias("n"))
+    top = _windows(rows, longest, tables).groupBy("lang", *names).agg(F.sum("n").alias("n"))
     sums = top.rollup("lang", *names).agg(F.sum("n").alias("n"), F.grouping_id().alias("summed"))
     words = F.filter(F.array(*names), lambda w: w.isNotNull())
     # a prefix that reaches into the padding is no phrase: fewer words are left than columns not summed over
