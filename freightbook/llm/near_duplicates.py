@@ -14,7 +14,9 @@ when the Jaccard similarity of their sets reaches the threshold.
 3. Within each cluster the full shingle sets are compared exactly, and only links
    that hold there count.  A search from document to document compares each one
    with those not yet reached, so a tight group costs little more than one pass.
-   Clusters too large for a task are dealt out in pairs of blocks.
+   A large cluster is dealt out in small blocks, and its first node visits each of
+   them.  What links lead from there to is one group in all blocks; only the nodes
+   that are left are compared with the members of the other blocks.
 """
 
 from __future__ import annotations
@@ -38,7 +40,9 @@ PERMUTATIONS = 80
 BAND_VALUES = 5
 BANDS = 2 * PERMUTATIONS // BAND_VALUES
 
-#: Shingles that one block of a cluster holds on average (16 MB).
+#: Shingles that one block of a cluster holds on average when it is first searched (0.5 MB), and
+#: at most when the nodes left over are compared with all others (16 MB).
+FIRST_BLOCK_SHINGLES = 1 << 16
 BLOCK_SHINGLES = 2_000_000
 
 #: Nodes that one block of a bucket holds on average when they get further hubs.
@@ -209,16 +213,68 @@ def linked_groups(sets: list[np.ndarray], threshold: Fraction) -> np.ndarray:
 
 
 def _links(threshold: Fraction):
+    """Each node of a block with the smallest one that links within the block lead to, and its set's size."""
+
     def link(table: pa.Table) -> pa.Table:
         ids = table.column("set_id").to_numpy()
         sets = [np.frombuffer(x.as_buffer(), np.uint64) for x in table.column("items")]
         first = np.unique(ids, return_index=True)[1]  # documents with equal sets and ids
         ids, sets = ids[first], [sets[i] for i in first]
-        return pa.table({"node": ids, "other": ids[linked_groups(sets, threshold)]})
+        return pa.table(
+            {
+                "node": ids,
+                "other": ids[linked_groups(sets, threshold)],
+                "cluster": table.column("cluster").take(first),
+                "size": np.array([len(s) for s in sets], np.int64),
+            }
+        )
 
     return link
 
 
+def _cluster_links(members: DataFrame, threshold: Fraction) -> DataFrame:
+    """Links (``node``, ``other``) that join all nodes of a cluster that exact links connect.
+
+    ``members`` has ``set_id``, ``cluster`` (the smallest set_id in it), ``blocks`` and ``items``.  Each node is
+    searched in its block, where the cluster's first node is a guest.  Nodes that it doesn't lead to then meet
+    the members of all blocks: the more are left, the larger the blocks, so both sides are copied about equally.
+    """
+    link, schema = _links(threshold), "node long, other long, cluster long, size long"
+
+    def spread(column: str) -> Column:
+        return F.pmod(F.xxhash64("set_id"), F.col(column)).cast("int")
+
+    def everywhere(column: str) -> Column:
+        return F.explode(F.sequence(F.lit(0), F.col(column) - 1))
+
+    guest = F.col("set_id") == F.col("cluster")
+    home = members.where(~guest).select("set_id", "cluster", "items", spread("blocks").alias("block"))
+    guests = members.where(guest).select("set_id", "cluster", "items", everywhere("blocks").alias("block"))
+    found = reliable_checkpoint(home.unionByName(guests).groupBy("cluster", "block").applyInArrow(link, schema))
+
+    left = F.col("other") != F.col("cluster")
+    split = members.where("blocks > 1").select("cluster").distinct()
+    open_ = (
+        found.join(split, "cluster", "left_semi")
+        .groupBy("cluster")
+        .agg(F.sum("size").alias("all"), F.sum(F.when(left, F.col("size"))).alias("left"))
+        .where("left > 0")
+        .select(
+            "cluster",
+            F.ceil(F.col("left") / BLOCK_SHINGLES).cast("int").alias("left_blocks"),
+            F.ceil(F.col("all") / F.least(F.greatest("left", F.lit(FIRST_BLOCK_SHINGLES)), F.lit(BLOCK_SHINGLES)))
+            .cast("int").alias("all_blocks"),
+        )
+    )
+    wide = members.drop("blocks").join(reliable_checkpoint(open_), "cluster")
+    hosts = wide.select("set_id", "cluster", "items", spread("all_blocks").alias("a"), everywhere("left_blocks").alias("b"))
+    visitors = wide.join(found.where(left).select(F.col("node").alias("set_id")), "set_id", "left_semi").select(
+        "set_id", "cluster", "items", everywhere("all_blocks").alias("a"), spread("left_blocks").alias("b")
+    )
+    further = hosts.unionByName(visitors).groupBy("cluster", "a", "b").applyInArrow(link, schema)
+    return found.unionByName(further).select("node", "other")
+
+
 def _dealt(column: str) -> tuple[Column, Column]:
     """A row's block out of ``blocks``, and the blocks that it is compared with."""
     block = F.pmod(F.xxhash64(column), F.col("blocks")).cast("int")
@@ -297,19 +353,15 @@ def near_duplicates(
 
     clusters = connected_components(edges).toDF("set_id", "cluster")
     sized = sets.select("id", "set_id", "size").join(clusters, "set_id")
-    blocks = sized.groupBy("cluster").agg(F.ceil(F.sum("size") / BLOCK_SHINGLES).cast("int").alias("blocks"))
+    blocks = sized.groupBy("cluster").agg(F.ceil(F.sum("size") / FIRST_BLOCK_SHINGLES).cast("int").alias("blocks"))
     members = sized.join(blocks, "cluster").select(F.col("id").alias("member"), "set_id", "cluster", "blocks")
-    block, others = _dealt("set_id")
-    links = (
+    read = reliable_checkpoint(
         ids.join(members, ids["id"].eqNullSafe(members["member"]))
         .select("id", "text", "set_id", "cluster", "blocks")
         .mapInArrow(releasing(_members(words)), "set_id long, cluster long, blocks int, items binary")
-        .select("set_id", "items", "cluster", block.alias("block"), F.explode(others).alias("with_block"))
-        .groupBy("cluster", F.least("block", "with_block").alias("a"), F.greatest("block", "with_block").alias("b"))
-        .applyInArrow(_links(share), "node long, other long")
     )
 
-    groups = connected_components(links).toDF("set_id", "component")
+    groups = connected_components(_cluster_links(read, share)).toDF("set_id", "component")
     grouped = sets.select("set_id", "id").join(groups, "set_id")
     smallest = grouped.groupBy("component").agg(F.min("id").alias("smallest"))
     found = reliable_checkpoint(grouped.join(smallest, "component").select("set_id", "smallest"))

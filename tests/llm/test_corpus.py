@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 import plain
 from freightbook.llm.byte_pairs import decode, encode
 from freightbook.operators.components import connected_components
+from freightbook.llm import near_duplicates as near_duplicates_module
 from freightbook.llm.decontamination import benchmark_hits
 from freightbook.llm.languages import identify_language, learn_profiles
 from freightbook.llm.licences import find_licences, licences_of
@@ -69,6 +70,28 @@ def test_near_copies_among_longer_documents_with_the_same_passage(spark):
     assert [rows[i] for i in range(len(texts))] == plain.groups(texts, 5, 80) == [0, 0, *range(2, 9)]
 
 
+def test_large_clusters_are_searched_in_blocks(spark, monkeypatch):
+    def edited(words, seed, n):
+        source = random.Random(seed)
+        words = list(words)
+        for at in source.sample(range(len(words)), n):
+            words[at] = f"new{source.random()}"
+        return words
+
+    base = prose(7, 200)
+    chain = [base[k : k + 140] for k in range(0, 60, 6)]  # neighbours are alike, the ends are not
+    apart = [edited(base, s, 12) for s in range(100, 106)]  # in one cluster with the base, yet not alike
+    texts = [edited(base, s, 3) for s in range(40)] + chain + apart + [edited(apart[s % 6], s, 2) for s in range(30)]
+    texts = [" ".join(x) for x in texts]
+    expected = plain.groups(texts, 5, 80)
+    assert 5 < len(set(expected)) < len(texts) / 2
+    for first, most in [(400, 900), (1_000, 100_000), (1 << 16, 2_000_000)]:
+        monkeypatch.setattr(near_duplicates_module, "FIRST_BLOCK_SHINGLES", first)
+        monkeypatch.setattr(near_duplicates_module, "BLOCK_SHINGLES", most)
+        rows = {r["doc_id"]: r["component_id"] for r in near_duplicates(table(spark, texts)).collect()}
+        assert [rows[i] for i in range(len(texts))] == expected
+
+
 def test_further_hubs_join_all_that_are_nearly_equal():
     source = np.random.default_rng(1)
     far = source.integers(0, 256, (50, 160), np.uint8)
