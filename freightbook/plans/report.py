@@ -11,8 +11,9 @@ dimension tables (branch, business type, the matched parties) are small and
 AQE broadcasts them; charges and instalments are cut to the qualifying
 shipments by a semi join, broadcast when the counted key set is small and
 shuffled otherwise; charges are widened with one aggregation on shipment
-id; the leg, charge and shipment-level joins share the shipment-id
-partitioning; the duplicate removal aggregates partially before its shuffle.
+id.  What legs, charges and reference tables add is built from narrow rows
+by shipment id; the wide rows, notes included, are shuffled once to meet them
+and once, after partial aggregation, to remove duplicates.
 """
 
 from __future__ import annotations
@@ -172,10 +173,12 @@ def combined_rows(t: FreightTables, params: ReportParams, base: DataFrame | None
     ``base`` is what ``materialized_shipments`` returned for the same tables and parameters, if that is at hand.
     """
     base = materialized_shipments(t, params) if base is None else base
-    s = shipment_attributes(t, base)
-    rows = legs_with_business_line(t, s)
-    charges = shipment_charges(t, base)
-    rows = attach(rows, charges, "id", "shipment_id", {n: n for n in COMPONENTS.values()})
+    attributes = shipment_attributes(t, base.select("id", "ts", "business_type_id", "waybill_id", "receivable_id"))
+    legs = legs_with_business_line(t, base.select("id", as_date("ts").alias("_day")))
+    rows = base.select("id", "ts", "customer_label", "amount_receivable", "note")
+    rows = rows.join(attributes.select("id", "waybill_no", "operating_site", "invoice_id", "branch_tax_id"), "id")
+    rows = attach(rows, shipment_charges(t, base), "id", "shipment_id", {n: n for n in COMPONENTS.values()})
+    rows = rows.join(legs.select("id", "plate", "leg_total", "business_line"), "id")
     rows = explode_components(rows, list(COMPONENTS.values()))
     return rows.select(
         format_dmy("ts").alias("shipment_date"),

@@ -1,7 +1,10 @@
-"""Plan checks: no Python UDF or nested-loop join in the report and audit, filters reach the scan."""
+"""Plan checks: no Python UDF or nested-loop join in the report and audit, filters reach the scan,
+and wide rows are seldom shuffled."""
 
 from __future__ import annotations
 
+import re
+
 from freightbook.plans.audit import build_billing_audit
 from freightbook.plans.report import ReportParams, build_billing_report
 from freightbook.sources.tables import FreightTables
@@ -26,3 +29,19 @@ def test_shipment_filters_are_pushed(spark, small_dir):
     text = df._jdf.queryExecution().sparkPlan().toString()
     assert "PushedFilters: [In(status" in text or "PushedFilters: [IsNotNull(ts)" in text
     assert "GreaterThanOrEqual(ts," in text
+
+
+def test_notes_are_shuffled_twice_at_most(spark, small_dir):
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
+    before = {name: spark.conf.get(name) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        report = build_billing_report(FreightTables(spark, small_dir), ReportParams())
+        text = report._jdf.queryExecution().explainString(spark._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted"))
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+    exchanges = re.findall(r"^\(\d+\) Exchange\nInput \[\d+\]: (.*)$", text, re.M)
+    assert len(exchanges) > 5
+    assert 1 <= sum("note#" in columns for columns in exchanges) <= 2
