@@ -253,20 +253,19 @@ def _cluster_links(members: DataFrame, threshold: Fraction) -> DataFrame:
     found = reliable_checkpoint(home.unionByName(guests).groupBy("cluster", "block").applyInArrow(link, schema))
 
     left = F.col("other") != F.col("cluster")
-    split = members.where("blocks > 1").select("cluster").distinct()
-    open_ = (
-        found.join(split, "cluster", "left_semi")
-        .groupBy("cluster")
-        .agg(F.sum("size").alias("all"), F.sum(F.when(left, F.col("size"))).alias("left"))
-        .where("left > 0")
+    sizes = found.groupBy("cluster").agg(F.sum("size").alias("all"), F.sum(F.when(left, F.col("size"))).alias("left"))
+    open_ = reliable_checkpoint(
+        members.where("blocks > 1").select("cluster", "blocks").distinct()
+        .join(sizes.where("left > 0"), "cluster")
         .select(
             "cluster",
+            everywhere("blocks").alias("block"),  # members meet this table block by block, not a whole cluster in one task
             F.ceil(F.col("left") / BLOCK_SHINGLES).cast("int").alias("left_blocks"),
             F.ceil(F.col("all") / F.least(F.greatest("left", F.lit(FIRST_BLOCK_SHINGLES)), F.lit(BLOCK_SHINGLES)))
             .cast("int").alias("all_blocks"),
         )
     )
-    wide = members.drop("blocks").join(reliable_checkpoint(open_), "cluster")
+    wide = members.withColumn("block", spread("blocks")).join(open_, ["cluster", "block"])
     hosts = wide.select("set_id", "cluster", "items", spread("all_blocks").alias("a"), everywhere("left_blocks").alias("b"))
     visitors = wide.join(found.where(left).select(F.col("node").alias("set_id")), "set_id", "left_semi").select(
         "set_id", "cluster", "items", everywhere("all_blocks").alias("a"), spread("left_blocks").alias("b")
