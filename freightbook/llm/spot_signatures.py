@@ -2,14 +2,12 @@
 
 Common words occur all over natural text and seldom in boilerplate, so the chains
 behind them stand for the running text.  A fingerprint is the set of a text's chains,
-as hashes.  Two fingerprints are compared by Jaccard similarity, but only where the
-sizes of their sets allow a similarity worth having.  Only DataFrame functions are used.
+as hashes.  Two fingerprints are compared by Jaccard similarity.  Only DataFrame
+functions are used.
 """
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -23,9 +21,6 @@ ANCHORS = (
 )
 CHAIN_WORDS = 3
 
-#: Below this similarity two fingerprints are as good as unrelated.
-LEAST_SIMILARITY = 0.05
-
 
 def fingerprint(text: Column, anchors: tuple[str, ...] = ANCHORS, chain: int = CHAIN_WORDS) -> Column:
     """The sorted set of a text's chains as 32-bit hashes.
@@ -40,21 +35,11 @@ def fingerprint(text: Column, anchors: tuple[str, ...] = ANCHORS, chain: int = C
     return F.array_sort(F.array_distinct(F.transform(chains, lambda c: F.hash(c))))
 
 
-def size_partition(prints: Column, least: float = LEAST_SIMILARITY) -> Column:
-    """Number of the size class of a fingerprint; sets two classes apart can't reach ``least``."""
-    return F.floor(F.log(F.greatest(F.size(prints), F.lit(1))) / -math.log(least))
-
-
-def likeness(a: Column, b: Column, least: float = LEAST_SIMILARITY) -> Column:
-    """Jaccard similarity of two fingerprints; 0 where their sizes rule out ``least``.  Two empty ones: 1."""
+def likeness(a: Column, b: Column) -> Column:
+    """Jaccard similarity of two fingerprints.  Two empty ones: 1."""
     shared = F.size(F.array_intersect(a, b))
-    larger, smaller = F.greatest(F.size(a), F.size(b)), F.least(F.size(a), F.size(b))
-    far = (F.abs(size_partition(a, least) - size_partition(b, least)) > 1) | (smaller < least * larger)
-    return (
-        F.when(larger == 0, 1.0)
-        .when(far, 0.0)
-        .otherwise(shared / F.greatest(F.size(a) + F.size(b) - shared, F.lit(1)))
-    )
+    either = F.size(a) + F.size(b) - shared
+    return F.when(either == 0, 1.0).otherwise(shared / F.greatest(either, F.lit(1)))
 
 
 def with_next(df: DataFrame, order_col: str, value_col: str, name: str) -> DataFrame:
