@@ -14,9 +14,9 @@ when the Jaccard similarity of their sets reaches the threshold.
 3. Within each cluster the full shingle sets are compared exactly, and only links
    that hold there count.  A search from document to document compares each one
    with those not yet reached, so a tight group costs little more than one pass.
-   A large cluster is dealt out in small blocks, and its first node visits each of
-   them.  What links lead from there to is one group in all blocks; only the nodes
-   that are left are compared with the members of the other blocks.
+   A large cluster is dealt out in small blocks, and a few of its nodes visit each of
+   them, which joins most of the cluster to one group.  Only the nodes that are left
+   are compared with the members of all blocks.
 """
 
 from __future__ import annotations
@@ -236,8 +236,9 @@ def _cluster_links(members: DataFrame, threshold: Fraction) -> DataFrame:
     """Links (``node``, ``other``) that join all nodes of a cluster that exact links connect.
 
     ``members`` has ``set_id``, ``cluster`` (the smallest set_id in it), ``blocks`` and ``items``.  Each node is
-    searched in its block, where the cluster's first node is a guest.  Nodes that it doesn't lead to then meet
-    the members of all blocks: the more are left, the larger the blocks, so both sides are copied about equally.
+    searched in its block, where the cluster's first node and an eighth of a block's nodes are guests.  Links
+    are all known within the largest group that this gives.  Nodes outside it then meet the members of all
+    blocks: the more are left, the larger the blocks, so both sides are copied about equally.
     """
     link, schema = _links(threshold), "node long, other long, cluster long, size long"
 
@@ -247,16 +248,27 @@ def _cluster_links(members: DataFrame, threshold: Fraction) -> DataFrame:
     def everywhere(column: str) -> Column:
         return F.explode(F.sequence(F.lit(0), F.col(column) - 1))
 
-    guest = F.col("set_id") == F.col("cluster")
+    guest = (F.col("set_id") == F.col("cluster")) | (F.pmod(F.xxhash64("set_id", F.lit(1)), 8 * F.col("blocks")) == 0)
     home = members.where(~guest).select("set_id", "cluster", "items", spread("blocks").alias("block"))
     guests = members.where(guest).select("set_id", "cluster", "items", everywhere("blocks").alias("block"))
     found = reliable_checkpoint(home.unionByName(guests).groupBy("cluster", "block").applyInArrow(link, schema))
 
-    left = F.col("other") != F.col("cluster")
-    sizes = found.groupBy("cluster").agg(F.sum("size").alias("all"), F.sum(F.when(left, F.col("size"))).alias("left"))
+    split = members.where("blocks > 1").select("cluster", "blocks").distinct()
+    parts = reliable_checkpoint(found.join(split, "cluster", "left_semi"))
+    groups = connected_components(parts.select("node", "other")).toDF("node", "group")
+    nodes = reliable_checkpoint(
+        parts.groupBy("node").agg(F.min("cluster").alias("cluster"), F.max("size").alias("size"))
+        .join(groups, "node", "left")
+        .select("node", "cluster", "size", F.coalesce("group", "node").alias("group"))
+    )
+    sizes = (
+        nodes.groupBy("cluster", "group").agg(F.sum("size").alias("size"))
+        .groupBy("cluster").agg(F.sum("size").alias("all"), F.max(F.struct("size", "group")).alias("largest"))
+        .select("cluster", "all", (F.col("all") - F.col("largest.size")).alias("left"), F.col("largest.group").alias("group"))
+    )
+    left = nodes.join(sizes.select("cluster", "group"), ["cluster", "group"], "left_anti").select(F.col("node").alias("set_id"))
     open_ = reliable_checkpoint(
-        members.where("blocks > 1").select("cluster", "blocks").distinct()
-        .join(sizes.where("left > 0"), "cluster")
+        split.join(sizes.where("left > 0"), "cluster")
         .select(
             "cluster",
             everywhere("blocks").alias("block"),  # members meet this table block by block, not a whole cluster in one task
@@ -267,7 +279,7 @@ def _cluster_links(members: DataFrame, threshold: Fraction) -> DataFrame:
     )
     wide = members.withColumn("block", spread("blocks")).join(open_, ["cluster", "block"])
     hosts = wide.select("set_id", "cluster", "items", spread("all_blocks").alias("a"), everywhere("left_blocks").alias("b"))
-    visitors = wide.join(found.where(left).select(F.col("node").alias("set_id")), "set_id", "left_semi").select(
+    visitors = wide.join(left, "set_id", "left_semi").select(
         "set_id", "cluster", "items", everywhere("all_blocks").alias("a"), spread("left_blocks").alias("b")
     )
     further = hosts.unionByName(visitors).groupBy("cluster", "a", "b").applyInArrow(link, schema)
