@@ -212,8 +212,8 @@ def linked_groups(sets: list[np.ndarray], threshold: Fraction) -> np.ndarray:
     return root
 
 
-def _links(threshold: Fraction):
-    """Each node of a block with the smallest one that links within the block lead to, and its set's size."""
+def _links(threshold: Fraction, *keep: str):
+    """Each node of a block with the smallest one that links within the block lead to, its set's size and columns to ``keep``."""
 
     def link(table: pa.Table) -> pa.Table:
         ids = table.column("set_id").to_numpy()
@@ -226,6 +226,7 @@ def _links(threshold: Fraction):
                 "other": ids[linked_groups(sets, threshold)],
                 "cluster": table.column("cluster").take(first),
                 "size": np.array([len(s) for s in sets], np.int64),
+                **{name: table.column(name).take(first) for name in keep},
             }
         )
 
@@ -236,9 +237,9 @@ def _cluster_links(members: DataFrame, threshold: Fraction) -> DataFrame:
     """Links (``node``, ``other``) that join all nodes of a cluster that exact links connect.
 
     ``members`` has ``set_id``, ``cluster`` (the smallest set_id in it), ``blocks`` and ``items``.  Each node is
-    searched in its block, where the cluster's first node and an eighth of a block's nodes are guests.  Links
-    are all known within the largest group that this gives.  Nodes outside it then meet the members of all
-    blocks: the more are left, the larger the blocks, so both sides are copied about equally.
+    searched in its block, where the cluster's first node and an eighth of a block's nodes are guests.  Groups
+    that share a guest with the largest one are one group with it.  Nodes outside it then meet the members of
+    all blocks: the more are left, the larger the blocks, so both sides are copied about equally.
     """
     link, schema = _links(threshold), "node long, other long, cluster long, size long"
 
@@ -251,24 +252,19 @@ def _cluster_links(members: DataFrame, threshold: Fraction) -> DataFrame:
     guest = (F.col("set_id") == F.col("cluster")) | (F.pmod(F.xxhash64("set_id", F.lit(1)), 8 * F.col("blocks")) == 0)
     home = members.where(~guest).select("set_id", "cluster", "items", spread("blocks").alias("block"))
     guests = members.where(guest).select("set_id", "cluster", "items", everywhere("blocks").alias("block"))
-    found = reliable_checkpoint(home.unionByName(guests).groupBy("cluster", "block").applyInArrow(link, schema))
+    dealt = home.unionByName(guests).groupBy("cluster", "block")
+    found = reliable_checkpoint(dealt.applyInArrow(_links(threshold, "block"), f"{schema}, block int"))
 
     split = members.where("blocks > 1").select("cluster", "blocks").distinct()
     parts = reliable_checkpoint(found.join(split, "cluster", "left_semi"))
-    groups = connected_components(parts.select("node", "other")).toDF("node", "group")
-    nodes = reliable_checkpoint(
-        parts.groupBy("node").agg(F.min("cluster").alias("cluster"), F.max("size").alias("size"))
-        .join(groups, "node", "left")
-        .select("node", "cluster", "size", F.coalesce("group", "node").alias("group"))
-    )
-    sizes = (
-        nodes.groupBy("cluster", "group").agg(F.sum("size").alias("size"))
-        .groupBy("cluster").agg(F.sum("size").alias("all"), F.max(F.struct("size", "group")).alias("largest"))
-        .select("cluster", "all", (F.col("all") - F.col("largest.size")).alias("left"), F.col("largest.group").alias("group"))
-    )
-    left = nodes.join(sizes.select("cluster", "group"), ["cluster", "group"], "left_anti").select(F.col("node").alias("set_id"))
+    local = ["cluster", "block", "other"]  # a group that links join within a block
+    largest = parts.groupBy(local).agg(F.sum("size").alias("size")).groupBy("cluster").agg(F.max(F.struct("size", "block", "other")).alias("g"))
+    seeds = parts.join(largest.select("cluster", "g.block", "g.other"), local, "left_semi").select("node")
+    joined = parts.join(seeds, "node", "left_semi").select(local).distinct()  # groups that share a guest with the largest
+    left = reliable_checkpoint(parts.join(joined, local, "left_anti").groupBy("cluster", "node").agg(F.max("size").alias("size")))
+    sizes = parts.groupBy("cluster").agg(F.sum("size").alias("all")).join(left.groupBy("cluster").agg(F.sum("size").alias("left")), "cluster")
     open_ = reliable_checkpoint(
-        split.join(sizes.where("left > 0"), "cluster")
+        split.join(sizes, "cluster")
         .select(
             "cluster",
             everywhere("blocks").alias("block"),  # members meet this table block by block, not a whole cluster in one task
@@ -279,11 +275,11 @@ def _cluster_links(members: DataFrame, threshold: Fraction) -> DataFrame:
     )
     wide = members.withColumn("block", spread("blocks")).join(open_, ["cluster", "block"])
     hosts = wide.select("set_id", "cluster", "items", spread("all_blocks").alias("a"), everywhere("left_blocks").alias("b"))
-    visitors = wide.join(left, "set_id", "left_semi").select(
+    visitors = wide.join(left.select(F.col("node").alias("set_id")), "set_id", "left_semi").select(
         "set_id", "cluster", "items", everywhere("all_blocks").alias("a"), spread("left_blocks").alias("b")
     )
     further = hosts.unionByName(visitors).groupBy("cluster", "a", "b").applyInArrow(link, schema)
-    return found.unionByName(further).select("node", "other")
+    return found.select("node", "other").union(further.select("node", "other"))
 
 
 def _dealt(column: str) -> tuple[Column, Column]:
