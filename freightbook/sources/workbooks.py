@@ -2,8 +2,8 @@
 
 * ``list_inputs`` discovers files by case-sensitive name prefix and
   extension with Spark's ``binaryFile`` source (content is not read).
-* ``read_workbooks`` decodes each file's first sheet inside the tasks
-  (``mapInArrow``); one bad file gives an error row and never stops the
+* ``read_workbooks`` decodes each file's first sheet, and those that continue
+  it, inside the tasks (``mapInArrow``); one bad file gives an error row and never stops the
   others.
 * ``write_workbooks`` writes one workbook per group from tasks that stream
   their sorted rows, and returns a manifest of the files written.
@@ -142,7 +142,7 @@ def _decode_batches(batches):
 
 
 def read_workbooks(spark: SparkSession, files: DataFrame) -> DataFrame:
-    """Decode the first sheet of every listed file on the executors.
+    """Decode the first sheet of every listed file, and those that continue it, on the executors.
 
     Returns one status row per file (row_no 0, with ``header`` or ``error``)
     and one row per data row (row_no counted from 1 below the header) with a
@@ -248,7 +248,9 @@ def write_workbooks(
     header: Column | None = None,
     others: Column | None = None,
 ) -> DataFrame:
-    """Write one single-sheet workbook per value of ``group`` and return the manifest.
+    """Write one workbook per value of ``group`` and return the manifest.
+
+    Rows beyond what a sheet holds go on in further sheets of the same workbook.
 
     Rows are hash-partitioned on the group and sorted within each partition,
     so each task streams its groups one after the other into their files.

@@ -5,11 +5,13 @@ from __future__ import annotations
 import io
 import os
 import tempfile
+import zipfile
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from freightbook.sources import xlsx
 from freightbook.sources.workbooks import file_status, list_inputs, read_workbooks, sheet_rows, write_workbooks
 from freightbook.sources.xlsx import SheetWriter, column_index, column_letters, iter_sheet_rows
 
@@ -42,6 +44,18 @@ def test_odd_text_survives():
     assert [r[1][0] if r[1] else None for r in list(iter_sheet_rows(buf.getvalue()))[1:]] == odd
 
 
+def test_rows_beyond_a_full_sheet_continue_on_the_next(monkeypatch):
+    monkeypatch.setattr(xlsx, "MAX_SHEET_ROWS", 4)
+    for n in range(12):
+        buf = io.BytesIO()
+        w = SheetWriter(buf, ["a", "b"])
+        w.write_rows([[str(i), i] for i in range(n)])
+        w.close()
+        assert w.data_rows == n
+        assert list(iter_sheet_rows(buf.getvalue())) == [(1, ["a", "b"]), *((i + 2, [str(i), str(i)]) for i in range(n))]
+        assert sum("worksheets" in name for name in zipfile.ZipFile(buf).namelist()) == max(1, -(-n // 3))
+
+
 def test_column_letters():
     for i in [0, 1, 25, 26, 27, 701, 702, 16383]:
         assert column_index(column_letters(i) + "1") == i
