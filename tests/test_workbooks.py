@@ -56,6 +56,23 @@ def test_rows_beyond_a_full_sheet_continue_on_the_next(monkeypatch):
         assert sum("worksheets" in name for name in zipfile.ZipFile(buf).namelist()) == max(1, -(-n // 3))
 
 
+def test_folder_audit_reads_reports_larger_than_a_sheet(spark, small_dir, monkeypatch):
+    from freightbook.plans.folders import audit_report_folder
+    from freightbook.plans.lookups import standard_rules
+    from freightbook.sources.tables import FreightTables
+
+    monkeypatch.setattr(xlsx, "MAX_SHEET_ROWS", 4)
+    folder = tempfile.mkdtemp(prefix="wb-large-")
+    # A report and a tracker export of ten rows each, made up for the test; only the last trip has the report's plate.
+    rows = spark.range(1, 11).selectExpr("id n", "'1' branch_tax_id", "'A' customer_label", "'VG' note", "100000 + id trip_id", "'AAA1A11' plate")
+    trips = spark.range(1, 11).selectExpr("id n", "cast(100000 + id as string) trip", "if(id = 10, 'AAA1A11', 'BBB2B22') Placa")
+    write_workbooks(rows, folder, F.lit("a"), [F.col("n")], rows.columns[1:], lambda k: "CONSULTA_a.xlsx")
+    write_workbooks(trips.withColumnRenamed("trip", "Id"), folder, F.lit("g"), [F.col("n")], ["Id", "Placa"], lambda k: "Grid_a.xlsx")
+    rules = standard_rules(FreightTables(spark, small_dir))
+    found = audit_report_folder(spark, folder, rules).collect()
+    assert [(r["report_rows"], r["plates_ok"], r["plate_mismatch"]) for r in found] == [(10, 1, 9)]
+
+
 def test_column_letters():
     for i in [0, 1, 25, 26, 27, 701, 702, 16383]:
         assert column_index(column_letters(i) + "1") == i
