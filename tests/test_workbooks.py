@@ -56,8 +56,8 @@ def test_rows_beyond_a_full_sheet_continue_on_the_next(monkeypatch):
         assert sum("worksheets" in name for name in zipfile.ZipFile(buf).namelist()) == max(1, -(-n // 3))
 
 
-def test_folder_audit_reads_reports_larger_than_a_sheet(spark, small_dir, monkeypatch):
-    from freightbook.plans.folders import audit_report_folder
+def test_folder_audit_and_its_rerun_read_reports_larger_than_a_sheet(spark, small_dir, monkeypatch):
+    from freightbook.plans.folders import audit_changed_reports, audit_report_folder
     from freightbook.plans.lookups import standard_rules
     from freightbook.sources.tables import FreightTables
 
@@ -69,8 +69,8 @@ def test_folder_audit_reads_reports_larger_than_a_sheet(spark, small_dir, monkey
     write_workbooks(rows, folder, F.lit("a"), [F.col("n")], rows.columns[1:], lambda k: "CONSULTA_a.xlsx")
     write_workbooks(trips.withColumnRenamed("trip", "Id"), folder, F.lit("g"), [F.col("n")], ["Id", "Placa"], lambda k: "Grid_a.xlsx")
     rules = standard_rules(FreightTables(spark, small_dir))
-    found = audit_report_folder(spark, folder, rules).collect()
-    assert [(r["report_rows"], r["plates_ok"], r["plate_mismatch"]) for r in found] == [(10, 1, 9)]
+    for found in (audit_report_folder(spark, folder, rules), audit_changed_reports(spark, folder, rules, tempfile.mkdtemp(prefix="wb-ledger-"))):
+        assert [(r["report_rows"], r["plates_ok"], r["plate_mismatch"]) for r in found.collect()] == [(10, 1, 9)]
 
 
 def test_column_letters():
