@@ -45,3 +45,9 @@ def test_notes_are_shuffled_twice_at_most(spark, small_dir):
     exchanges = re.findall(r"^\(\d+\) Exchange\nInput \[\d+\]: (.*)$", text, re.M)
     assert len(exchanges) > 5
     assert 1 <= sum("note#" in columns for columns in exchanges) <= 2
+
+
+def test_repeated_charges_are_found_without_a_hash_table(spark, small_dir):
+    from freightbook.plans.analytics import duplicate_charge_components
+
+    assert "HashAggregate" not in plan_text(duplicate_charge_components(spark, small_dir))
