@@ -47,6 +47,13 @@ def test_notes_are_shuffled_twice_at_most(spark, small_dir):
     assert 1 <= sum("note#" in columns for columns in exchanges) <= 2
 
 
+def test_shipments_of_a_component_are_counted_without_a_hash_table_of_them(spark, small_dir):
+    from freightbook.plans.analytics import charge_component_totals
+
+    keys = re.findall(r"HashAggregate\(keys=\[(.*?)\]", plan_text(charge_component_totals(spark, small_dir)))
+    assert keys and not any("shipment_id" in columns for columns in keys)
+
+
 def test_repeated_charges_are_found_without_a_hash_table(spark, small_dir):
     from freightbook.plans.analytics import duplicate_charge_components
 
