@@ -88,8 +88,8 @@ def judge_quality(
     Null and empty texts speak neither for nor against themselves.  Without both labels all are kept.
     """
     labelled = labelled.dropna(subset=["label"]).withColumn("label", F.col("label").cast("double"))
-    labelled = reliable_checkpoint(labelled.select(*dict.fromkeys([id_col, text_col, host_col, path_col, "label"])))
-    examples = bounded_share(labelled, id_col).select(F.col(text_col).alias("text"), "label")
+    # Only the examples' texts are read and stored; all other labelled rows count by their place.
+    examples = reliable_checkpoint(bounded_share(labelled, id_col).select(F.col(text_col).alias("text"), "label"))
     model = fit(_hashed(examples, "text").select("features", "label"), penalty=1e-3)
     if model is None:
         return df.select(id_col, F.lit(1.0).alias("quality"), F.lit(True).alias("keep"))

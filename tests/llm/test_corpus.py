@@ -15,6 +15,7 @@ import plain
 from freightbook.llm.byte_pairs import decode, encode
 from freightbook.operators.components import connected_components
 from freightbook.llm import near_duplicates as near_duplicates_module
+from freightbook.llm import quality as quality_module
 from freightbook.llm.decontamination import benchmark_hits
 from freightbook.llm.languages import identify_language, learn_profiles
 from freightbook.llm.licences import find_licences, licences_of
@@ -401,3 +402,14 @@ def test_digests_of_the_given_tables(spark, odd_dir):
         if r["doc_id"] in once:
             spans = ",".join(f"{k}:{a}:{b}" for a, b, k in plain.base_secrets(texts[r["doc_id"]]))
             assert r["base_sha256"] == hashlib.sha256(spans.encode()).hexdigest()
+
+
+def test_quality_stores_the_texts_of_its_examples_only(spark, monkeypatch):
+    stored = []
+    share, checkpoint = quality_module.bounded_share, quality_module.reliable_checkpoint
+    monkeypatch.setattr(quality_module, "bounded_share", lambda labelled, key: share(labelled, key, 40))
+    monkeypatch.setattr(quality_module, "reliable_checkpoint", lambda df: stored.append(checkpoint(df)) or stored[-1])
+    rows = [(i, "fine words" if i % 2 else "BAD words", f"h{i % 3}", "p", i % 2) for i in range(400)]
+    labelled = spark.createDataFrame(rows, "doc_id long, text string, host string, path string, label int")
+    assert judge_quality(labelled.drop("label"), labelled).count() == 400
+    assert [df.count() < 100 for df in stored if "text" in df.columns] == [True]
