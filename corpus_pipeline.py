@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from freightbook.llm.byte_pairs import decode, encode
+from freightbook.llm.byte_pairs import encode_and_decode
 from freightbook.llm.decontamination import benchmark_hits
 from freightbook.llm.languages import UNKNOWN, identify_language, learn_profiles
 from freightbook.llm.near_duplicates import near_duplicates
@@ -68,8 +68,8 @@ def redact_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Token ids of each document (packed little-endian unsigned 32-bit integers), and the text they stand for."""
-    ids = encode(docs.select("doc_id", "text"), tokenizer_file()).drop("text")
-    return decode(ids, tokenizer_file()).withColumn("n_tokens", F.floor(F.octet_length("token_ids") / 4))
+    rows = encode_and_decode(docs.select("doc_id", "text"), tokenizer_file()).drop("text")
+    return rows.withColumn("n_tokens", F.floor(F.octet_length("token_ids") / 4))
 
 
 STAGES = [

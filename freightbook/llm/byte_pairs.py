@@ -201,22 +201,33 @@ def _shared_definition(df: DataFrame, path: str):
         return df.sparkSession.sparkContext.broadcast(file.read())
 
 
-def _mapped(df: DataFrame, column: str, name: str, kind: T.DataType, arrow: pa.DataType, definition, coder: type, method: str) -> DataFrame:
-    """``df`` with a last column made from ``column`` by a method of ``coder``; one of that name is replaced."""
-    df = df.drop(name)
-    at = df.columns.index(column)
+#: What a pass over texts or ids can add: the type of the new column, for Spark and for Arrow, and how it is made.
+_ENCODE = (T.BinaryType(), pa.binary(), PrefixEncoder, "encode")
+_DECODE = (T.StringType(), pa.string(), TokenTexts, "decode")
+
+
+def _mapped(df: DataFrame, tokenizer_path: str, *steps: tuple[str, str, tuple]) -> DataFrame:
+    """``df`` with a column for each step (source column, new column, what to do), all made in one pass.
+
+    Columns that have the name of a new one are replaced.
+    """
+    df = df.drop(*(name for _, name, _ in steps))
+    definition = _shared_definition(df, tokenizer_path)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        made = _coder(coder, definition.value)
-        call = getattr(made, method)
+        made = [_coder(coder, definition.value) for _, _, (_, _, coder, _) in steps]
         for batch in batches:
             for first in range(0, batch.num_rows, 256):
                 part = batch.slice(first, 256)
-                values = [None if x is None else call(x) for x in part.column(at).to_pylist()]
-                yield pa.RecordBatch.from_arrays([*part.columns, pa.array(values, arrow)], names=[*part.schema.names, name])
-        made.forget()  # the process lives on and runs tasks of other kinds
+                for (source, name, (_, arrow, _, method)), coder in zip(steps, made):
+                    call = getattr(coder, method)
+                    values = [None if x is None else call(x) for x in part.column(source).to_pylist()]
+                    part = pa.RecordBatch.from_arrays([*part.columns, pa.array(values, arrow)], names=[*part.schema.names, name])
+                yield part
+        for coder in made:
+            coder.forget()  # the process lives on and runs tasks of other kinds
 
-    return df.mapInArrow(releasing(run), T.StructType([*df.schema.fields, T.StructField(name, kind)]))
+    return df.mapInArrow(releasing(run), T.StructType([*df.schema.fields, *(T.StructField(name, kind[0]) for _, name, kind in steps)]))
 
 
 def encode(df: DataFrame, tokenizer_path: str, text_col: str = "text", ids_col: str = "token_ids") -> DataFrame:
@@ -225,7 +236,7 @@ def encode(df: DataFrame, tokenizer_path: str, text_col: str = "text", ids_col:
     ``tokenizer_path`` is read on the driver.  A null text gets null, an empty one no bytes.  Special
     tokens are recognised where their text occurs; none are added.  A column ``ids_col`` is replaced.
     """
-    return _mapped(df, text_col, ids_col, T.BinaryType(), pa.binary(), _shared_definition(df, tokenizer_path), PrefixEncoder, "encode")
+    return _mapped(df, tokenizer_path, (text_col, ids_col, _ENCODE))
 
 
 def decode(df: DataFrame, tokenizer_path: str, ids_col: str = "token_ids", text_col: str = "decoded") -> DataFrame:
@@ -233,4 +244,11 @@ def decode(df: DataFrame, tokenizer_path: str, ids_col: str = "token_ids", text_
 
     A column ``text_col`` is replaced.
     """
-    return _mapped(df, ids_col, text_col, T.StringType(), pa.string(), _shared_definition(df, tokenizer_path), TokenTexts, "decode")
+    return _mapped(df, tokenizer_path, (ids_col, text_col, _DECODE))
+
+
+def encode_and_decode(
+    df: DataFrame, tokenizer_path: str, text_col: str = "text", ids_col: str = "token_ids", decoded_col: str = "decoded"
+) -> DataFrame:
+    """Add what ``encode`` and then ``decode`` add, in one Python process for each task instead of two."""
+    return _mapped(df, tokenizer_path, (text_col, ids_col, _ENCODE), (ids_col, decoded_col, _DECODE))

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from freightbook.llm.byte_pairs import decode, encode
+from freightbook.llm.byte_pairs import encode_and_decode
 from freightbook.llm.collocations import collocations
 from freightbook.llm.decontamination import benchmark_hits
 from freightbook.llm.languages import identify_language, learn_profiles
@@ -43,8 +43,7 @@ def tokenizer_file() -> str:
 def token_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Number and digest of each document's token ids, and the digest of the text they decode to."""
     documents = _table(spark, folder, "documents").select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    ids = encode(documents, tokenizer_file()).drop("text")
-    decoded = decode(ids, tokenizer_file())
+    decoded = encode_and_decode(documents, tokenizer_file())
     return decoded.select(
         "doc_id",
         F.floor(F.octet_length("token_ids") / 4).alias("n_tokens"),

@@ -12,7 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import plain
-from freightbook.llm.byte_pairs import decode, encode
+from freightbook.llm.byte_pairs import decode, encode, encode_and_decode
 from freightbook.operators.components import connected_components
 from freightbook.llm import near_duplicates as near_duplicates_module
 from freightbook.llm import quality as quality_module
@@ -413,3 +413,11 @@ def test_quality_stores_the_texts_of_its_examples_only(spark, monkeypatch):
     labelled = spark.createDataFrame(rows, "doc_id long, text string, host string, path string, label int")
     assert judge_quality(labelled.drop("label"), labelled).count() == 400
     assert [df.count() < 100 for df in stored if "text" in df.columns] == [True]
+
+
+def test_encoding_and_decoding_share_one_python_process(spark):
+    texts = table(spark, ["Ba ko  ri!", "", None, "naïve <b> \u4e2d"])
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    both = encode_and_decode(texts, path)
+    assert both._jdf.queryExecution().executedPlan().toString().count("MapInArrow") == 1
+    assert sorted(map(str, both.collect())) == sorted(map(str, decode(encode(texts, path), path).collect()))
