@@ -29,6 +29,6 @@ def format_brl(col) -> Column:
     whole = F.floor(F.when(large, F.lit(0.0)).otherwise(a))
     cents = F.bround((F.when(large, F.lit(0.0)).otherwise(a) - whole).cast("decimal(38,20)"), 2)
     total = F.when(large, a.cast("decimal(38,2)")).otherwise((whole.cast("decimal(38,0)") + cents).cast("decimal(38,2)"))
-    negative = (x < 0) | ((x == 0) & (F.atan2(x, F.lit(-1.0)) < 0))
+    negative = (x < 0) | ((x == 0) & x.cast("string").startswith("-"))
     text = F.format_number(total, 2)
     return F.translate(F.when(negative, F.concat(F.lit("-"), text)).otherwise(text), ",.", ".,")

@@ -123,3 +123,10 @@ def test_money_text_of_very_large_amounts(spark):
     values = {"1e18": "1.000.000.000.000.000.000,00", "2e19": "20.000.000.000.000.000.000,00", "-1e30": "-1" + ".000" * 10 + ",00"}
     df = spark.createDataFrame([(float(v),) for v in values], "v double").select(F.format_number("v", 0), format_brl("v"))
     assert [r[1] for r in df.collect()] == list(values.values())
+
+
+def test_money_text_keeps_the_sign_of_zero(spark):
+    from freightbook.functions import format_brl
+
+    rows = spark.createDataFrame([(1, -0.0), (2, 0.0), (3, -0.001)], "n long, x double").orderBy("n")
+    assert [r[0] for r in rows.select(format_brl("x")).collect()] == ["-0,00", "0,00", "-0,00"]
