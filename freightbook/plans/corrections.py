@@ -26,6 +26,16 @@ def _billable(t: FreightTables) -> DataFrame:
     return t.shipment.filter(status_in("status", BILLABLE_STATUSES))
 
 
+def _dealt_by_shipment(t: FreightTables) -> FreightTables:
+    """The tables with shipments in as many partitions as the session shuffles to, which Spark doesn't merge.
+
+    Ids take far less room in a shuffle than in memory, so partitions merged by their shuffled size
+    would join and count millions of shipments in one task.
+    """
+    partitions = int(t.spark.conf.get("spark.sql.shuffle.partitions"))
+    return t.with_table("shipment", t.shipment.repartition(partitions, "id"))
+
+
 def _total(col: str) -> F.Column:
     return F.coalesce(F.sum(col), F.lit(0)).cast(MONEY_SUM)
 
@@ -84,15 +94,15 @@ def billing_worklist(spark, source_dir) -> DataFrame:
     Only rows with a problem are gathered, as pairs of shipment and problem.
     """
     t = tables_of(spark, source_dir)
-    s = _billable(t)
-    checks = reconciliation_of(t.with_table("shipment", s)).select("shipment_id", "leg_id", "check_code")
+    s, dealt = _billable(t), _dealt_by_shipment(t)
+    checks = reconciliation_of(dealt.with_table("shipment", _billable(dealt))).select("shipment_id", "leg_id", "check_code")
     labels = operations_of(t.with_table("shipment", s)).withColumn("label", posting_label("operation", "note", "_suffix", "_trip_flag"))
     component = F.col("component_id").isin(list(COMPONENTS))
     problems = {
-        "unreported": unreported_shipments(spark, t).select("id"),
+        "unreported": unreported_shipments(spark, dealt).select("id"),
         "no_waybill": waybill_branch_of(t, s.select("id", "waybill_id")).filter("waybill_no is null").select("id"),
         "no_leg": checks.filter("leg_id is null").select("shipment_id"),
-        "no_business_line": legs_without_business_line(spark, t).select("shipment_id"),
+        "no_business_line": legs_without_business_line(spark, dealt).select("shipment_id"),
         "repeated_charge": duplicate_charge_components(spark, t).filter(component).select("shipment_id"),
         "zero_receivable": zero_receivable_conflicts(spark, t).select("id"),
         "no_label": labels.filter((F.col("operation") != UNDEFINED) & (F.col("label") == UNDEFINED)).select("id"),

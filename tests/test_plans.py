@@ -58,3 +58,19 @@ def test_repeated_charges_are_found_without_a_hash_table(spark, small_dir):
     from freightbook.plans.analytics import duplicate_charge_components
 
     assert "HashAggregate" not in plan_text(duplicate_charge_components(spark, small_dir))
+
+
+def test_worklist_keeps_all_partitions_where_it_joins_by_shipment(spark, small_dir):
+    from freightbook.plans.corrections import billing_worklist
+
+    n = spark.conf.get("spark.sql.shuffle.partitions")
+    dealt = re.findall(rf"hashpartitioning\(id#\d+L, {n}\), REPARTITION_BY_NUM", plan_text(billing_worklist(spark, small_dir)))
+    assert len(dealt) >= 3  # legs, business lines and what a report can't list
+
+
+def test_legs_are_counted_for_shipments_without_receivable_only(spark, small_dir):
+    from freightbook.plans.analytics import zero_receivable_conflicts
+
+    plan = plan_text(zero_receivable_conflicts(spark, small_dir))
+    counted = plan[plan.index("partial_count") :]
+    assert "LeftSemi" in counted.split("road_leg")[0]
