@@ -3,7 +3,8 @@
 Every round replaces edges by edges to smaller neighbours; the number of rounds
 grows with the logarithm of the longest path.  Only narrow rows of two longs are
 shuffled, minima are combined before the shuffle, and each round is cut off by a
-reliable checkpoint, so a lost executor costs part of one round.
+reliable checkpoint, so a lost executor costs part of one round.  Tables that have
+become small are kept in few partitions, as every round leaves files for each.
 """
 
 from __future__ import annotations
@@ -13,13 +14,26 @@ from pyspark.sql import functions as F
 
 from freightbook.session import reliable_checkpoint
 
+#: Edges that one partition holds at least (1.6 MB), and of which the minima are broadcast.
+PARTITION_EDGES = 100_000
 
-def _towards_minimum(edges: DataFrame) -> DataFrame:
+
+def _gathered(rows: DataFrame, edges: int) -> DataFrame:
+    """``rows`` in no more partitions than so many ``edges`` need."""
+    return rows.coalesce(max(rows.sparkSession.sparkContext.defaultParallelism, -(-edges // PARTITION_EDGES)))
+
+
+def _stored(rows: DataFrame, edges: int) -> DataFrame:
+    return reliable_checkpoint(_gathered(rows, edges))
+
+
+def _towards_minimum(edges: DataFrame, count: int) -> DataFrame:
     """For each node, its smallest neighbour or itself (``low``).
 
     A table of its own, so that Spark can split a hub's edges in the join that follows.
     """
-    return reliable_checkpoint(edges.groupBy("node").agg(F.least(F.min("other"), F.col("node")).alias("low")))
+    lows = _stored(edges.groupBy("node").agg(F.least(F.min("other"), F.col("node")).alias("low")), count)
+    return F.broadcast(lows) if count <= PARTITION_EDGES else lows
 
 
 def _state(edges: DataFrame) -> tuple:
@@ -38,21 +52,24 @@ def connected_components(edges: DataFrame) -> DataFrame:
     )
     before = _state(edges)
     while before[0]:
+        count = before[0]
+        edges = _gathered(edges, count)
         both = edges.unionByName(edges.select(F.col("other").alias("node"), F.col("node").alias("other")))
         large = (
-            both.join(_towards_minimum(both), "node")
+            both.join(_towards_minimum(both, count), "node")
             .where(F.col("other") > F.col("node"))
             .select(F.col("other").alias("node"), F.col("low").alias("other"))
             .distinct()
         )
-        large = reliable_checkpoint(large)
-        low = _towards_minimum(large)
-        edges = reliable_checkpoint(
+        large = _stored(large, count)
+        low = _towards_minimum(large, count)
+        edges = _stored(
             large.join(low, "node")
             .where(F.col("other") != F.col("low"))
             .select(F.col("other").alias("node"), F.col("low").alias("other"))
             .unionByName(low.select("node", F.col("low").alias("other")))
-            .distinct()
+            .distinct(),
+            count,
         )
         after = _state(edges)
         if after == before:

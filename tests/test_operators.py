@@ -309,3 +309,28 @@ def test_landed_tables_are_a_source_of_the_report(spark, small_dir):
     assert sorted(map(tuple, billing_report(spark, root).collect()), key=str) == sorted(
         map(tuple, billing_report(spark, small_dir).collect()), key=str
     )
+
+
+def test_few_edges_are_kept_in_few_partitions(spark, monkeypatch):
+    from freightbook.operators import components
+
+    stored, store = [], components.reliable_checkpoint
+
+    def counting(df):
+        stored.append(store(df))
+        return stored[-1]
+
+    monkeypatch.setattr(components, "reliable_checkpoint", counting)
+    settings = {"spark.sql.shuffle.partitions": "50", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    before = {name: spark.conf.get(name) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        chain = spark.createDataFrame([(n, n + 1) for n in range(20)] + [(30, 31)], "a long, b long")
+        got = {tuple(r) for r in components.connected_components(chain).collect()}
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+    assert got == {(n, 0) for n in range(21)} | {(30, 30), (31, 30)}
+    assert len(stored) > 4
+    assert max(df.rdd.getNumPartitions() for df in stored[1:]) <= spark.sparkContext.defaultParallelism
