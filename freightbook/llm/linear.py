@@ -6,6 +6,8 @@ from pyspark.ml.classification import LogisticRegression, LogisticRegressionMode
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from freightbook.session import work_dir
+
 #: Labelled rows to fit on; more labels than that are thinned out evenly by a hash of the key.
 FIT_ROWS = 20_000
 
@@ -24,4 +26,8 @@ def fit(examples: DataFrame, penalty: float = 1e-4) -> LogisticRegressionModel |
     if examples.select("label").distinct().count() < 2:
         return None
     examples = examples.repartition(FIT_PARTITIONS)
-    return LogisticRegression(maxIter=40, regParam=penalty, standardization=False).fit(examples)
+    model = LogisticRegression(maxIter=40, regParam=penalty, standardization=False).fit(examples)
+    # A model just fitted refers to its session, which can't be sent to tasks once it has observed a write.
+    path = f"{work_dir(examples.sparkSession, 'regression')}/model"
+    model.save(path)
+    return LogisticRegressionModel.load(path)
