@@ -125,14 +125,14 @@ def audit_report_folder(
     accepted = gate.filter(F.col("reason").isNull()).select("path")
     types = {c: ("long" if c in LONG_REPORT_COLUMNS else "string") for c in REPORT_COLUMNS}
     # Report text is read back as written: empty text stays empty, missing cells are NULL.
-    rows = sheet_rows(decoded.join(accepted, "path", "left_semi"), types, blank_as_null=False, others="other_cells")
+    rows = sheet_rows(decoded.join(F.broadcast(accepted), "path", "left_semi"), types, blank_as_null=False, others="other_cells")
     audited = audit_report(rows.select("source_file", "row_no", *REPORT_COLUMNS, "other_cells"), rules, tracker, names)
     added = F.array(*(F.lit(c) for c in AUDIT_COLUMNS))
     kept = F.array_except("header", F.concat(added, F.array(F.lit(""))))
     headers = gate.filter(F.col("reason").isNull()).select("source_file", kept.alias("kept_header"))
     unchecked = F.when(~F.array_contains("kept_header", "plate"), messages(names)["not_checked"]).otherwise(F.col("plate_check"))
     # Both the files and the summary are made from the audited rows.
-    audited = reliable_checkpoint(audited.join(headers, "source_file").withColumn("plate_check", unchecked))
+    audited = reliable_checkpoint(audited.join(F.broadcast(headers), "source_file").withColumn("plate_check", unchecked))
     out_dir = os.path.join(folder, out_subdir)
     manifest = write_workbooks(
         audited,

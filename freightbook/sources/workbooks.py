@@ -3,8 +3,8 @@
 * ``list_inputs`` discovers files by case-sensitive name prefix and
   extension with Spark's ``binaryFile`` source (content is not read).
 * ``read_workbooks`` decodes each file's first sheet, and those that continue
-  it, inside the tasks (``mapInArrow``); one bad file gives an error row and never stops the
-  others.
+  it, inside the tasks (``mapInArrow``), a large one in many tasks; one bad file gives an error
+  row and never stops the others.
 * ``write_workbooks`` writes one workbook per group from tasks that stream
   their sorted rows, and returns a manifest of the files written.
 
@@ -33,7 +33,7 @@ from pyspark import cloudpickle
 
 from freightbook.session import make_folder, path_exists, reliable_checkpoint
 from freightbook.sources import xlsx
-from freightbook.sources.xlsx import SheetWriter, iter_sheet_rows
+from freightbook.sources.xlsx import SheetPart, SheetWriter, iter_sheet_parts, rows_of_part
 
 WORKBOOK_EXTENSIONS = (".xlsx", ".xls")
 
@@ -48,6 +48,14 @@ DECODED_SCHEMA = T.StructType(
     ]
 )
 
+PARTS_SCHEMA = (
+    "source_file string, path string, header array<string>, error string, "
+    "xml binary, strings map<int, string>, position long, before long, repeats boolean"
+)
+
+#: Bytes of workbooks (compressed) whose rows one task decodes.
+BYTES_PER_TASK = 1 << 20
+
 MANIFEST_SCHEMA = "group_key string, file_name string, row_count long, path string"
 
 
@@ -108,60 +116,103 @@ _DECODED_ARROW = pa.schema(
 )
 
 
-def _decode_batches(batches):
-    """Decode each file's rows; its status row (row_no 0) comes last, after all data rows."""
+_PARTS_ARROW = pa.schema(
+    [
+        ("source_file", pa.string()),
+        ("path", pa.string()),
+        ("header", pa.list_(pa.string())),
+        ("error", pa.string()),
+        ("xml", pa.binary()),
+        ("strings", pa.map_(pa.int32(), pa.string())),
+        ("position", pa.int64()),
+        ("before", pa.int64()),
+        ("repeats", pa.bool_()),
+    ]
+)
+
+
+def _cut_batches(batches):
+    """Cut each file's table into parts; its status, without ``xml``, comes last."""
     for batch in batches:
         for rec in batch.to_pylist():
             path, content = rec["path"], rec["content"]
-            name = path.rsplit("/", 1)[-1]
-            out = []
+            file = {"source_file": path.rsplit("/", 1)[-1], "path": path}
             try:
-                rows = iter_sheet_rows(bytes(content))
-                header_no, header = next(rows, (0, None))
+                header = None
+                for part in iter_sheet_parts(bytes(content)):
+                    if header is None:
+                        header_no, names = next(rows_of_part(part))
+                        header = [h if h is not None else "" for h in names]
+                    # Rows count from 1 below the header.
+                    part = part._replace(before=part.before - header_no, strings=list(part.strings.items()))
+                    out = file | part._asdict() | {"header": header}
+                    yield pa.RecordBatch.from_pylist([out], schema=_PARTS_ARROW)
                 if header is None:
                     raise ValueError("empty sheet")
-                # Blank and repeated header names are not addressable; the first of a name wins.
-                seen: set = set()
-                header = [h if h is not None else "" for h in header]
-                named = []
-                for i, h in enumerate(header):
-                    if h != "" and h not in seen:
-                        seen.add(h)
-                        named.append((i, h))
-                for row_no, values in rows:
-                    cells = [(h, values[i] if i < len(values) else None) for i, h in named]
-                    out.append({"source_file": name, "path": path, "row_no": row_no - header_no, "cells": cells})
+                status = file | {"header": header}
+            except Exception as exc:  # a corrupt file is reported, not raised
+                status = file | {"error": f"{type(exc).__name__}: {exc}"}
+            yield pa.RecordBatch.from_pylist([status], schema=_PARTS_ARROW)
+
+
+def _decode_batches(batches):
+    """Decode the rows of each part, and pass on each file's status as row 0; a part that can't be read gives one too."""
+    for batch in batches:
+        for rec in batch.to_pylist():
+            file = {"source_file": rec["source_file"], "path": rec["path"]}
+            if rec["xml"] is None:
+                yield pa.RecordBatch.from_pylist([file | {"row_no": 0, "header": rec["header"], "error": rec["error"]}], schema=_DECODED_ARROW)
+                continue
+            # Blank and repeated header names are not addressable; the first of a name wins.
+            named: dict[str, int] = {}
+            for i, h in enumerate(rec["header"]):
+                if h != "":
+                    named.setdefault(h, i)
+            out = []
+            try:
+                part = SheetPart(rec["xml"], dict(rec["strings"]), rec["position"], rec["before"], rec["repeats"])
+                for row_no, values in rows_of_part(part):
+                    if row_no <= 0:  # the header
+                        continue
+                    cells = [(h, values[i] if i < len(values) else None) for h, i in named.items()]
+                    out.append(file | {"row_no": row_no, "cells": cells})
                     if len(out) >= 10_000:
                         yield pa.RecordBatch.from_pylist(out, schema=_DECODED_ARROW)
                         out = []
-                status = {"source_file": name, "path": path, "row_no": 0, "header": header}
-            except Exception as exc:  # a corrupt file is reported, not raised
-                status = {"source_file": name, "path": path, "row_no": 0, "error": f"{type(exc).__name__}: {exc}"}
-            out.append(status)
+            except Exception as exc:
+                out.append(file | {"row_no": 0, "error": f"{type(exc).__name__}: {exc}"})
             yield pa.RecordBatch.from_pylist(out, schema=_DECODED_ARROW)
 
 
 def read_workbooks(spark: SparkSession, files: DataFrame) -> DataFrame:
     """Decode the first sheet of every listed file, and those that continue it, on the executors.
 
-    Returns one status row per file (row_no 0, with ``header`` or ``error``)
+    One task reads a file and cuts its table into parts of whole rows; the
+    parts are dealt to as many tasks as the files' sizes ask for.
+
+    Returns status rows (row_no 0, with ``header`` or ``error``), which ``file_status`` reads,
     and one row per data row (row_no counted from 1 below the header) with a
     ``cells`` map from header name to text.  The decoded rows are written to
     the checkpoint folder so files are decoded once; ``sheet_rows`` keeps
     only rows of files that decoded completely.  Only file paths (listing
     metadata) pass through the driver.
     """
-    paths = [r["path"] for r in files.select("path").collect()]
+    listed = files.select("path", "length").collect()
+    paths = [r["path"] for r in listed]
     if not paths:
         return spark.createDataFrame([], DECODED_SCHEMA)
     content = spark.read.format("binaryFile").load(paths).select("path", "content")
     content = content.repartition(max(1, len(paths)), "path")
-    return reliable_checkpoint(content.mapInArrow(_decode_batches, DECODED_SCHEMA))
+    parts = content.mapInArrow(_cut_batches, PARTS_SCHEMA)
+    tasks = len(paths) + sum(r["length"] for r in listed) // BYTES_PER_TASK
+    return reliable_checkpoint(parts.repartition(tasks).mapInArrow(_decode_batches, DECODED_SCHEMA))
 
 
 def file_status(decoded: DataFrame) -> DataFrame:
     """One row per decoded file: (source_file, path, header, error)."""
-    return decoded.filter(F.col("row_no") == 0).select("source_file", "path", "header", "error")
+    status = decoded.filter(F.col("row_no") == 0).groupBy("source_file", "path")
+    found = status.agg(F.max("header").alias("header"), F.min("error").alias("error"))
+    return found.withColumn("header", F.when(F.col("error").isNull(), F.col("header")))
 
 
 def sheet_rows(decoded: DataFrame, columns: dict[str, str], blank_as_null: bool = True, others: str | None = None) -> DataFrame:
@@ -172,8 +223,9 @@ def sheet_rows(decoded: DataFrame, columns: dict[str, str], blank_as_null: bool
     ``blank_as_null`` an empty text cell reads as NULL.  With ``others``, a column of that name
     holds the cells of all further headers as (key, value) texts.
     """
-    ok = decoded.filter((F.col("row_no") == 0) & F.col("error").isNull()).select(F.col("path").alias("_ok_path"))
-    rows = decoded.filter(F.col("row_no") > 0).join(ok, F.col("path") == F.col("_ok_path"), "left_semi")
+    ok = file_status(decoded).filter(F.col("error").isNull()).select(F.col("path").alias("_ok_path"))
+    # One row for each file: joined where the rows are, as all rows of a large file share one path.
+    rows = decoded.filter(F.col("row_no") > 0).join(F.broadcast(ok), F.col("path") == F.col("_ok_path"), "left_semi")
     out = []
     for name, typ in columns.items():
         raw = F.col("cells").getItem(name)

@@ -4,9 +4,11 @@ from __future__ import annotations
 
 import io
 import os
+import re
 import tempfile
 import zipfile
 
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
@@ -232,3 +234,65 @@ def test_report_csv_round_trip(spark, odd_dir):
     root = os.path.join(tempfile.mkdtemp(prefix="csv-report-"), "report")
     write_report_csv(report, root)
     assert Counter(map(tuple, read_report_csv(spark, root).collect())) == Counter(map(tuple, report.collect()))
+
+
+def _workbook(sheet: str, strings: str = "") -> bytes:
+    """A workbook of one sheet, as other programs write it."""
+    ns = 'xmlns="http://schemas.openxmlformats.org/spreadsheetml/2006/main"'
+    buf = io.BytesIO()
+    with zipfile.ZipFile(buf, "w") as z:
+        z.writestr("xl/workbook.xml", f"<workbook {ns}><sheets><sheet name='S' sheetId='1'/></sheets></workbook>")
+        z.writestr("xl/worksheets/sheet1.xml", sheet)
+        z.writestr("xl/sharedStrings.xml", f"<sst {ns}>{strings}</sst>")
+    return buf.getvalue()
+
+
+@pytest.mark.parametrize("prefix", ["", "x:"])
+@pytest.mark.parametrize("hidden", ["", "<!-- </row><row r='9'> -->"])
+def test_parts_of_a_sheet_give_the_rows_of_the_whole(monkeypatch, prefix, hidden):
+    ns = f'xmlns{":x" if prefix else ""}="http://schemas.openxmlformats.org/spreadsheetml/2006/main"'
+    # Every third row has a number of its own, which leaves a gap; the others follow the row before.
+    rows, expected, position = [], [], 0
+    for i in range(200):
+        position += 2 if i % 3 == 0 else 1
+        number = f' r="{position}"' if i % 3 == 0 else ""
+        rows.append(f"<row{number}><c t='s'><v>{i % 7}</v></c><c><v>{i}</v></c></row>{hidden if i == 150 else ''}")
+        expected.append((position, [f"text {i % 7}", str(i)]))
+    sheet = f"<worksheet {ns}><sheetData>{''.join(rows)}</sheetData><rowBreaks/></worksheet>"
+    if prefix:
+        for tag in ("worksheet", "sheetData", "row", "rowBreaks", "c", "v"):
+            sheet = re.sub(rf"<(/?){tag}(?=[ />])", rf"<\1x:{tag}", sheet)
+    content = _workbook(sheet, "".join(f"<si><t>text {i}</t></si>" for i in range(7)))
+    whole = list(iter_sheet_rows(content))
+    monkeypatch.setattr(xlsx, "PART_BYTES", 300)
+    parts = list(xlsx.iter_sheet_parts(content))
+    assert len(parts) > 10
+    assert [row for part in parts for row in xlsx.rows_of_part(part)] == whole == expected
+
+
+def test_large_workbook_is_decoded_by_many_tasks(spark):
+    folder = tempfile.mkdtemp(prefix="wb-large-")
+    rows = spark.range(40_000).select("id", F.sha2(F.col("id").cast("string"), 512).alias("text"))
+    write_workbooks(rows, folder, F.lit("a"), [F.col("id")], ["id", "text"], lambda k: "large.xlsx")
+    decoded = read_workbooks(spark, list_inputs(spark, folder, "large"))
+    found = sheet_rows(decoded, {"id": "long", "text": "string"})
+    assert found.filter(F.col("row_no") == F.col("id") + 1).join(rows, ["id", "text"]).count() == 40_000
+    per_task = found.groupBy(F.spark_partition_id()).count().collect()
+    assert len(per_task) > 1 and max(r["count"] for r in per_task) < 30_000
+
+
+def test_workbook_with_one_unreadable_part_is_rejected_once(spark, monkeypatch):
+    ns = 'xmlns="http://schemas.openxmlformats.org/spreadsheetml/2006/main"'
+    rows = "".join(f"<row r='{i}'><c t='inlineStr'><is><t>v{i}</t></is></c></row>" for i in range(1, 100))
+    folder = tempfile.mkdtemp(prefix="wb-broken-")
+    # A cell with a broken end tag, made up for the test.
+    for name, sheet in (("good", rows), ("bad", rows.replace("v60</t>", "v60</u>"))):
+        with open(os.path.join(folder, f"part_{name}.xlsx"), "wb") as f:
+            f.write(_workbook(f"<worksheet {ns}><sheetData>{sheet}</sheetData></worksheet>"))
+    monkeypatch.setattr(xlsx, "PART_BYTES", 500)
+    decoded = read_workbooks(spark, list_inputs(spark, folder, "part_"))
+    status = {r["source_file"]: r for r in file_status(decoded).collect()}
+    assert file_status(decoded).count() == 2
+    assert status["part_good.xlsx"]["error"] is None and status["part_good.xlsx"]["header"] == ["v1"]
+    assert "ParseError" in status["part_bad.xlsx"]["error"]
+    assert {r["source_file"] for r in sheet_rows(decoded, {"v1": "string"}).collect()} == {"part_good.xlsx"}
