@@ -146,13 +146,14 @@ def reconcile(
 ) -> DataFrame:
     """Add ``check_code`` and ``plate_check`` comparing each row's plate with the tracker's.
 
+    ``tracker`` holds the rows of the tracker's export, or their ``tracker_snapshot``.
     Without a tracker every row is 'not_checked'.  A tracker lacking the trip
     id or plate column raises before any row is checked.
     """
     if tracker is None:
         out = df.withColumn("check_code", F.lit("not_checked"))
         return out.withColumn("plate_check", F.lit(messages(names)["not_checked"]))
-    snap = tracker_snapshot(tracker)
+    snap = tracker if "first_row_no" in tracker.columns else tracker_snapshot(tracker)
     out = lookup_trip(df, snap, trip_col, spread=spread)
     code = check_code(F.col(trip_col), normalize_plate(plate_col), F.col("matched"), F.col("tracker_plate"))
     out = out.withColumn("check_code", code)

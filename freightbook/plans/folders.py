@@ -99,9 +99,12 @@ def audit_report_folder(
     names: SystemNames = SystemNames(),
     out_subdir: str = "audited",
     only: DataFrame | None = None,
+    snapshot: DataFrame | None = None,
 ) -> DataFrame:
     """Audit every report workbook of ``folder``, or those named in ``only`` (``source_file``), and summarise per file.
 
+    With a ``snapshot`` of the tracker export (see ``tracker_snapshot``) the export itself is not read.
+
     Returns (source_file, status, reason, report_rows, trips_found,
     plates_ok, trip_not_in_tracker, trip_not_in_note, plate_missing,
     plate_mismatch, output_file).  Rejected files have zero counts.  A tracker
@@ -110,13 +113,11 @@ def audit_report_folder(
     all columns of their report in order, further ones as text.
     """
     rejected = [(name, "unreadable: empty file") for name in empty_inputs(spark, folder, REPORT_PREFIX)]
-    try:
-        tracker = read_tracker_export(spark, folder)
-    except TrackerExportError as unusable:
-        tracker = None
-        rejected.append((unusable.source_file, unusable.reason))
-    if tracker is not None:
-        tracker = tracker.select("row_no", "trip_id", "plate")
+    if snapshot is None:
+        try:
+            snapshot = tracker_snapshot_of_folder(spark, folder)
+        except TrackerExportError as unusable:
+            rejected.append((unusable.source_file, unusable.reason))
     reports = list_inputs(spark, folder, REPORT_PREFIX)
     if only is not None:
         reports = reports.join(only.select(F.col("source_file").alias("file_name")), "file_name", "left_semi")
@@ -126,7 +127,7 @@ def audit_report_folder(
     types = {c: ("long" if c in LONG_REPORT_COLUMNS else "string") for c in REPORT_COLUMNS}
     # Report text is read back as written: empty text stays empty, missing cells are NULL.
     rows = sheet_rows(decoded.join(F.broadcast(accepted), "path", "left_semi"), types, blank_as_null=False, others="other_cells")
-    audited = audit_report(rows.select("source_file", "row_no", *REPORT_COLUMNS, "other_cells"), rules, tracker, names)
+    audited = audit_report(rows.select("source_file", "row_no", *REPORT_COLUMNS, "other_cells"), rules, snapshot, names)
     added = F.array(*(F.lit(c) for c in AUDIT_COLUMNS))
     kept = F.array_except("header", F.concat(added, F.array(F.lit(""))))
     headers = gate.filter(F.col("reason").isNull()).select("source_file", kept.alias("kept_header"))
@@ -179,14 +180,22 @@ def audit_changed_reports(spark: SparkSession, folder: str, rules: DataFrame, le
     The ledger below ``ledger`` holds, for each run, every file ever seen: its ``digest``, its ``change``
     (``new``, ``changed``, ``unchanged`` by its bytes, or ``removed``), the ``last_run`` that audited or rejected
     it, and what ``audit_report_folder`` said of its latest content.  Workbooks that need no audit are not
-    decoded.  Another tracker export makes every report's audit out of date, so all are audited again.
+    decoded.  Another tracker export makes every report's audit out of date, so all are audited again; the
+    snapshot of each export is kept beside the runs, so an unchanged one is not decoded either.
 
     A tracker export that can't be used raises ``TrackerExportError``, as the ledger would keep reports
     whose plates were not checked.  A stopped run leaves no entry and is simply run again.
     """
-    runs = [int(name.removeprefix("run=")) for name in finished_folders(spark, ledger) if name.startswith("run=")]
+    finished = finished_folders(spark, ledger)
+    runs = [int(name.removeprefix("run=")) for name in finished if name.startswith("run=")]
     run = max(runs, default=0) + 1
     tracker = _digests(spark, folder, TRACKER_PREFIX).agg(F.min(F.struct("source_file", "digest")).getField("digest")).first()[0]
+    snapshot = None
+    if tracker is not None:
+        kept_snapshot = f"_tracker-{tracker}"
+        if kept_snapshot not in finished:
+            tracker_snapshot_of_folder(spark, folder).write.mode("overwrite").parquet(f"{ledger}/{kept_snapshot}")
+        snapshot = spark.read.parquet(f"{ledger}/{kept_snapshot}")
     now = _digests(spark, folder, REPORT_PREFIX).withColumnRenamed("digest", "_digest")
     if runs:
         before = spark.read.parquet(f"{ledger}/run={run - 1}")
@@ -199,10 +208,7 @@ def audit_changed_reports(spark: SparkSession, folder: str, rules: DataFrame, le
     )
     files = reliable_checkpoint(before.join(now, "source_file", "full").withColumn("_change", change))
     stale = F.col("_change").isin("new", "changed") | ((F.col("_change") == "unchanged") & ~F.col("tracker").eqNullSafe(F.lit(tracker)))
-    audited = reliable_checkpoint(audit_report_folder(spark, folder, rules, names, only=files.filter(stale)))
-    unusable = audited.filter(F.col("source_file").startswith(TRACKER_PREFIX)).first()
-    if unusable is not None:
-        raise TrackerExportError(unusable["source_file"], unusable["reason"])
+    audited = audit_report_folder(spark, folder, rules, names, only=files.filter(stale), snapshot=snapshot)
     fresh = files.filter(stale).select("source_file", F.col("_digest").alias("digest"), F.lit(tracker).alias("tracker"), F.col("_change").alias("change"), F.lit(run).alias("last_run"))
     fresh = fresh.join(audited, "source_file")
     kept = files.filter(~stale).withColumn("change", F.col("_change")).drop("_digest", "_change")

@@ -56,6 +56,7 @@ def test_only_new_and_changed_files_are_decoded(spark, small_dir, tmp_path, monk
     found = {r["source_file"]: (r["change"], r["last_run"]) for r in audit_changed_reports(spark, folder, rules, ledger).collect()}
     assert found == {"CONSULTA_a.xlsx": ("unchanged", 1), "CONSULTA_b.xlsx": ("changed", 2), "CONSULTA_c.xlsx": ("removed", 1), "CONSULTA_d.xlsx": ("new", 2)}
     assert [n for n in decoded if n.startswith("CONSULTA")] == ["CONSULTA_d.xlsx"]
+    assert decoded == ["CONSULTA_d.xlsx"]  # nor is the unchanged tracker export
 
     decoded.clear()
     audit_changed_reports(spark, folder, rules, ledger)
